@@ -17,7 +17,6 @@ from loadcast.operators.hourly import MEASURES, SERIES_COLUMNS, with_total
 
 METRICS = ["work_min", "travel_min", "home_travel_min", "total_min"]
 CALENDAR_COLUMNS = ["is_holiday", "is_weekend", "season"]
-ONE_HOUR = F.expr("INTERVAL 1 HOUR")
 
 # Fixed-date splits of the recurrent model: half-open [start, end) ranges.
 DEFAULT_SPLITS = (("train", "2023-01-01", "2023-12-31"),
@@ -50,7 +49,7 @@ def series_bounds(df: DataFrame, key: str = "series_id", ts: str = "ts") -> Data
 
 
 def densify(df: DataFrame, measures=MEASURES, key: str = "series_id", ts: str = "ts",
-            step=ONE_HOUR) -> DataFrame:
+            step_hours: int = 1) -> DataFrame:
     """Add every missing step between each series' own first and last time.
 
     Each present row emits itself and the missing steps up to the next present
@@ -58,10 +57,11 @@ def densify(df: DataFrame, measures=MEASURES, key: str = "series_id", ts: str =
     table or join is needed.  ``present`` is 1 for input rows; measures are
     NULL in added rows.
     """
+    step = F.expr(f"INTERVAL {step_hours} HOURS")
     w = Window.partitionBy(key).orderBy(ts)
-    nxt = F.lead(ts).over(w)
-    stop = F.coalesce(nxt - step, F.col(ts))
-    grid = df.select("*", F.explode(F.sequence(F.col(ts), stop, step)).alias("_t"))
+    with_next = df.withColumn("_next", F.lead(ts).over(w))
+    stop = F.coalesce(F.col("_next") - step, F.col(ts))
+    grid = with_next.select("*", F.explode(F.sequence(F.col(ts), stop, step)).alias("_t"))
     present = F.col("_t") == F.col(ts)
     return grid.select(key, F.col("_t").alias(ts), present.cast("int").alias("present"),
                        *[F.when(present, F.col(m)).alias(m) for m in measures])
@@ -121,10 +121,34 @@ def prepare_hourly_series(exported: DataFrame, calendar: DataFrame) -> DataFrame
     return with_calendar_flags(filled, calendar).select(*SERIES_COLUMNS)
 
 
+def fill_gaps_linear(sparse: DataFrame, measures, key: str = "series_id",
+                     ts: str = "ts") -> DataFrame:
+    """Add the missing hours of series whose present rows have every measure.
+
+    One ``lead`` over the sparse rows pairs each hour with the next present
+    one; ``explode`` then emits the hours in between with values on the
+    straight line joining the two.  The added rows come out of a narrow,
+    code-generated step, so long gaps cost no extra shuffle or window.
+    """
+    w = Window.partitionBy(key).orderBy(ts)
+    parts = int(sparse.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # An explicit count keeps AQE from folding the small sparse input into one
+    # task, which would then generate every added hour on its own.
+    paired = sparse.repartition(parts, key).select(key, ts, *measures, F.lead(ts).over(w).alias("_next"),
+                           *[F.lead(m).over(w).alias(f"_n_{m}") for m in measures])
+    width = F.timestamp_diff("HOUR", F.col(ts), F.col("_next"))
+    offsets = F.sequence(F.lit(0).cast("long"), F.coalesce(width - 1, F.lit(0).cast("long")))
+    grid = paired.select("*", F.explode(offsets).alias("_k"))
+    k, span = F.col("_k").cast("double"), width.cast("double")
+    cols = [F.when(F.col("_k") == 0, F.col(m))
+            .otherwise(F.col(m) + (F.col(f"_n_{m}") - F.col(m)) * k / span).alias(m)
+            for m in measures]
+    return grid.select(key, add_hours(ts, F.col("_k")).alias(ts), *cols)
+
+
 def fill_hourly_gaps(sparse: DataFrame, calendar: DataFrame) -> DataFrame:
     """Gap-free series from sparse hourly workload, interpolating added hours."""
-    dense = densify(sparse.repartition("series_id")).drop("present")
-    filled = with_total(interpolate_linear(dense, MEASURES))
+    filled = with_total(fill_gaps_linear(sparse, MEASURES))
     return with_calendar_flags(filled, calendar).select(*SERIES_COLUMNS)
 
 
@@ -140,8 +164,8 @@ def resample_mean(df: DataFrame, measures=MEASURES, step_hours: int = 1,
                              F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     means = (df.repartition(key).groupBy(key, bucket.alias("bucket_start"))
              .agg(*[F.avg(m).alias(m) for m in measures]))
-    step = F.expr(f"INTERVAL {step_hours} HOURS")
-    return densify(means, measures, key=key, ts="bucket_start", step=step).drop("present")
+    return densify(means, measures, key=key, ts="bucket_start",
+                   step_hours=step_hours).drop("present")
 
 
 def series_to_long(prepared: DataFrame, metrics=METRICS, carry=CALENDAR_COLUMNS) -> DataFrame:
