@@ -113,9 +113,20 @@ def dense_grid(source: str, key: str = "series_id") -> str:
             f"FROM {source} GROUP BY {key}) g LEFT JOIN {source} s ON g.{key} = s.{key} AND g.ts = s.ts")
 
 
+def gaps_filled(source: str, measures: list[str], key: str = "series_id") -> str:
+    """Hours between consecutive present rows of ``source``, on the line joining them."""
+    nexts = ", ".join(f"lead({m}) OVER w AS n_{m}" for m in measures)
+    width = "date_diff('hour', ts, nxt)"
+    vals = ", ".join(f"CASE WHEN k = 0 THEN {m} ELSE {m} + (n_{m} - {m}) * CAST(k AS DOUBLE) / "
+                     f"CAST({width} AS DOUBLE) END AS {m}" for m in measures)
+    return (f"SELECT {key}, ts + k * INTERVAL 1 HOUR AS ts, {vals} FROM ("
+            f"SELECT *, unnest(range(0, coalesce({width}, 1))) AS k FROM ("
+            f"SELECT {key}, ts, {', '.join(measures)}, lead(ts) OVER w AS nxt, {nexts} "
+            f"FROM {source} WINDOW w AS (PARTITION BY {key} ORDER BY ts)))")
+
+
 BUILD_SERIES_CTE = HOURLY_CTE + f""",
-hourly_dense AS ({dense_grid('hourly_sparse')}),
-hourly_filled AS ({interpolated('hourly_dense', ['incidents', 'work_min', 'travel_min', 'home_travel_min'])}),
+hourly_filled AS ({gaps_filled('hourly_sparse', ['incidents', 'work_min', 'travel_min', 'home_travel_min'])}),
 built AS (
   SELECT series_id, ts, incidents, work_min, travel_min, home_travel_min,
          work_min + travel_min + home_travel_min AS total_min, {calendar('ts')}

@@ -1,23 +1,23 @@
-"""Compare a Spark DataFrame with a DuckDB statement over the same Parquet tables."""
+"""Compare a Spark DataFrame with a DuckDB statement over the same Parquet tables.
+
+The Spark result is written to Parquet and both sides are compared inside
+DuckDB with ``EXCEPT ALL`` in both directions, doubles rounded to
+``digits`` decimals, so large results never pass through Python rows.
+"""
 
 from __future__ import annotations
 
-import math
 import os
+import tempfile
 
 import duckdb
-import pandas as pd
 
 TABLES = ["incident_tasks", "hourly_series", "model_registry", "result_files",
           "service_regions", "holiday_calendar"]
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 def tables_dir(scale: str) -> str:
-    return os.path.join(data_root(), scale)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
 def duck(tables: str) -> duckdb.DuckDBPyConnection:
@@ -30,55 +30,31 @@ def duck(tables: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _norm(v, digits: int):
-    if v is None:
-        return None
-    if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return round(v, digits) + 0.0
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x, digits) for x in v.tolist())
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    return v
-
-
-def normalise(rows, digits: int = 6):
-    out = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(x)) for x in r))
-
+def _rounded(con, relation: str, columns, digits: int) -> str:
+    described = con.execute(f"DESCRIBE SELECT {', '.join(columns)} FROM {relation}").fetchall()
+    types = {r[0]: r[1] for r in described}
+    exprs = []
+    for c in columns:
+        t = types[c].upper()
+        if t in ("DOUBLE", "FLOAT", "REAL"):
+            exprs.append(f"CASE WHEN isnan({c}) THEN NULL ELSE round({c}, {digits}) END AS {c}")
+        elif t.startswith("DOUBLE[") or t.startswith("FLOAT["):
+            exprs.append(f"list_transform({c}, lambda x: round(x, {digits})) AS {c}")
+        else:
+            exprs.append(c)
+    return f"SELECT {', '.join(exprs)} FROM {relation}"
 
-def spark_rows(df):
-    return [tuple(r) for r in df.collect()]
 
-
-def duck_rows(con, sql: str, columns):
-    res = con.execute(f"SELECT {', '.join(columns)} FROM ({sql})").fetchall()
-    return [tuple(r) for r in res]
-
-
-def assert_same(df, con, sql: str, digits: int = 6, rel: float = 1e-9):
+def assert_same(df, con, sql: str, digits: int = 6) -> None:
     cols = df.columns
-    got = normalise(spark_rows(df), 12)
-    want = normalise(duck_rows(con, sql, cols), 12)
-    assert len(got) == len(want), f"row count {len(got)} != {len(want)}"
-    mism = 0
-    first = None
-    for a, b in zip(got, want):
-        if not _close(a, b, rel):
-            mism += 1
-            first = first or (a, b)
-    assert mism == 0, f"{mism} rows differ, first: {first}"
-
-
-def _close(a, b, rel):
-    if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
-    if isinstance(a, float) and isinstance(b, (float, int)):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
-    if isinstance(b, float) and isinstance(a, int):
-        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
-    return a == b
+    out = tempfile.mkdtemp(prefix="loadcast-cmp-")
+    df.write.mode("overwrite").parquet(out)
+    con.execute(f"CREATE OR REPLACE TEMP VIEW got AS SELECT {', '.join(cols)} FROM read_parquet('{out}/*.parquet')")
+    con.execute(f"CREATE OR REPLACE TEMP VIEW want AS SELECT {', '.join(cols)} FROM ({sql})")
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want").fetchone()[0]
+    assert n_got == n_want, f"row count {n_got} != {n_want}"
+    g, w = _rounded(con, "got", cols, digits), _rounded(con, "want", cols, digits)
+    extra = con.execute(f"SELECT * FROM ({g} EXCEPT ALL {w}) LIMIT 3").fetchall()
+    missing = con.execute(f"SELECT * FROM ({w} EXCEPT ALL {g}) LIMIT 3").fetchall()
+    assert not extra and not missing, f"unexpected {extra}; missing {missing}"
