@@ -34,22 +34,22 @@ def parse_minutes(c) -> Column:
 
 
 def parse_time(c) -> Column:
-    """A naive timestamp from either accepted layout; impossible dates give NULL."""
+    """A naive timestamp from either accepted layout; impossible dates give NULL.
+
+    Each layout is recognised by one pattern test; the fields then sit at
+    fixed positions, so they are cut out with ``substr`` instead of one
+    regular-expression extraction per field.
+    """
     text = F.trim(_col(c))
 
-    def part(pattern: str, idx: int) -> Column:
-        return F.regexp_extract(text, pattern, idx)
-
-    iso = F.try_make_timestamp_ntz(
-        part(ISO_TIME_PATTERN, 1).cast("int"), part(ISO_TIME_PATTERN, 2).cast("int"),
-        part(ISO_TIME_PATTERN, 3).cast("int"), part(ISO_TIME_PATTERN, 4).cast("int"),
-        part(ISO_TIME_PATTERN, 5).cast("int"), part(ISO_TIME_PATTERN, 6).cast("decimal(8,6)"))
-    dotted = F.try_make_timestamp_ntz(
-        part(DOTTED_TIME_PATTERN, 3).cast("int"), part(DOTTED_TIME_PATTERN, 2).cast("int"),
-        part(DOTTED_TIME_PATTERN, 1).cast("int"), part(DOTTED_TIME_PATTERN, 4).cast("int"),
-        part(DOTTED_TIME_PATTERN, 5).cast("int"), F.lit(0).cast("decimal(8,6)"))
-    seconds_ok = part(ISO_TIME_PATTERN, 6).cast("decimal(8,6)") < 60
-    return (F.when(text.rlike(ISO_TIME_PATTERN) & seconds_ok, iso)
+    def num(pos: int, length: int, kind: str = "int") -> Column:
+        return F.substring(text, pos, length).cast(kind)
+
+    seconds = F.substring(text, 18, 9).cast("decimal(8,6)")
+    iso = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), seconds)
+    dotted = F.try_make_timestamp_ntz(num(7, 4), num(4, 2), num(1, 2), num(12, 2), num(15, 2),
+                                      F.lit(0).cast("decimal(8,6)"))
+    return (F.when(text.rlike(ISO_TIME_PATTERN) & (seconds < 60), iso)
             .when(text.rlike(DOTTED_TIME_PATTERN), dotted))
 
 

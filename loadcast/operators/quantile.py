@@ -19,29 +19,15 @@ from pyspark.sql import functions as F
 INF = float("inf")
 
 
-def _value_at_rank(values: DataFrame, k: int, max_local: int, splits: int) -> float:
-    """The value with 0-based rank ``k`` in column ``v`` of ``values``."""
+def _refine(values: DataFrame, k: int, stats, max_local: int, splits: int) -> tuple:
+    """Shrink ``[lo, hi)`` until it holds rank ``k`` among at most ``max_local`` values."""
     lo, hi, below = -INF, INF, 0
-    while True:
-        window = values
-        if lo > -INF:
-            window = window.where(F.col("v") >= lo)
-        if hi < INF:
-            window = window.where(F.col("v") < hi)
-        stats = window.agg(F.count("v").alias("m"), F.min("v").alias("lo"),
-                           F.max("v").alias("hi")).first()
-        if stats["lo"] == stats["hi"]:
-            return float(stats["lo"])
-        if stats["m"] <= max_local:
-            ranked = window.agg(F.element_at(F.sort_array(F.collect_list("v")),
-                                             F.lit(k - below + 1)).alias("x")).first()
-            return float(ranked["x"])
+    while stats["m"] > max_local and stats["lo"] != stats["hi"]:
+        window = _between(values, lo, hi)
         probs = [i / splits for i in range(1, splits)]
         cuts = window.agg(F.percentile_approx("v", probs, 10_000).alias("c")).first()["c"]
         edges = sorted({float(stats["lo"]), *map(float, cuts)})
         edges = [-INF] + [e for e in edges if e > stats["lo"]] + [INF]
-        if len(edges) == 2:
-            edges = [-INF, float(stats["hi"]), INF]
         bucketed = Bucketizer(splits=edges, inputCol="v", outputCol="b").transform(window)
         counts = sorted((int(r["b"]), int(r["n"])) for r in
                         bucketed.groupBy("b").agg(F.count("*").alias("n")).collect())
@@ -51,22 +37,50 @@ def _value_at_rank(values: DataFrame, k: int, max_local: int, splits: int) -> fl
                 lo, hi, below = max(edges[b], lo), min(edges[b + 1], hi), running
                 break
             running += n
+        stats = _between(values, lo, hi).agg(F.count("v").alias("m"), F.min("v").alias("lo"),
+                                             F.max("v").alias("hi")).first()
+    return lo, hi, below, stats
+
+
+def _between(values: DataFrame, lo: float, hi: float) -> DataFrame:
+    window = values
+    if lo > -INF:
+        window = window.where(F.col("v") >= lo)
+    if hi < INF:
+        window = window.where(F.col("v") < hi)
+    return window
+
+
+def _ranks(values: DataFrame, ranks: list[int], stats, max_local: int, splits: int) -> list[float]:
+    """Values at the 0-based ``ranks``; one sorted pass when the column is small."""
+    if stats["m"] <= max_local or stats["lo"] == stats["hi"]:
+        if stats["lo"] == stats["hi"]:
+            return [float(stats["lo"])] * len(ranks)
+        arr = F.sort_array(F.collect_list("v"))
+        row = values.agg(*[F.element_at(arr, F.lit(r + 1)).alias(f"x{i}")
+                           for i, r in enumerate(ranks)]).first()
+        return [float(row[f"x{i}"]) for i in range(len(ranks))]
+    out = []
+    for r in ranks:
+        lo, hi, below, sub = _refine(values, r, stats, max_local, splits)
+        out += _ranks(_between(values, lo, hi), [r - below], sub, max_local, splits)
+    return out
 
 
 def exact_quantile(df: DataFrame, column: str, q: float, max_local: int = 2_000_000,
                    splits: int = 1024) -> tuple[int, float | None]:
     """``(n, value)``: count of non-null values and their exact ``q`` quantile."""
     values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = values.count()
+    stats = values.agg(F.count("v").alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+    n = stats["m"]
     if n == 0:
         return 0, None
     h = (n - 1) * q
     k = math.floor(h)
     frac = h - k
-    x0 = _value_at_rank(values, k, max_local, splits)
     if frac == 0 or k + 1 >= n:
-        return n, x0
-    x1 = _value_at_rank(values, k + 1, max_local, splits)
+        return n, _ranks(values, [k], stats, max_local, splits)[0]
+    x0, x1 = _ranks(values, [k, k + 1], stats, max_local, splits)
     return n, x0 + frac * (x1 - x0)
 
 
