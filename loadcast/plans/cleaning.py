@@ -114,3 +114,20 @@ def round_to_hour(spark: SparkSession, tables: str) -> DataFrame:
     """Creation time of each clean incident rounded to the nearest hour, half to even."""
     return clean_incidents(spark, tables).select(
         "task_id", "source_file", "created_at", round_hour("created_at").alias("rounded_hour"))
+
+
+def clean_incidents_incremental(spark: SparkSession, tables: str,
+                                files_per_run: int = 12) -> DataFrame:
+    """Incremental cleaning over export files, stopped after two runs and resumed.
+
+    The second cleaner starts from the state folder alone, as a restarted
+    process would; the final table equals the full cleaning job.
+    """
+    from loadcast.streaming.incremental_clean import IncrementalCleaner
+
+    raw, cal = _inputs(spark, tables)
+    state = run_dir(spark, "clean_incidents_incremental")
+    IncrementalCleaner(spark, state, cal, files_per_run).run_all(raw, max_runs=2)
+    resumed = IncrementalCleaner(spark, state, cal, files_per_run)
+    resumed.run_all(raw)
+    return resumed.clean_table()
