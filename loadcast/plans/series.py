@@ -168,3 +168,9 @@ def floor_nonpositive(spark: SparkSession, tables: str) -> DataFrame:
 
 def lag_features(spark: SparkSession, tables: str) -> DataFrame:
     return SE.lag_features(long_series(spark, tables))
+
+
+def interpolate_cubic_work(spark: SparkSession, tables: str) -> DataFrame:
+    """Zero work minutes of each prepared series refilled by a cubic spline."""
+    from loadcast.operators.spline import interpolate_cubic
+    return interpolate_cubic(prepared_series(spark, tables).select("series_id", "ts", "work_min"))
