@@ -1,0 +1,435 @@
+"""Seasonal ARIMA with optional regressors, fitted per series inside grouped jobs.
+
+Model: ``phi(B) Phi(B^s) (1-B)^d (1-B^s)^D (y_t - x_t beta) = c + theta(B) Theta(B^s) e_t``.
+
+Fitting is the Hannan-Rissanen two-stage regression: a long autoregression
+estimates the innovations, then one least-squares regression of the
+differenced series on its AR lags, the lagged innovations and the
+regressors gives all coefficients.  The fit is scored by the conditional sum
+of squares of its residuals (AIC, BIC, HQIC), and forecasts carry bands from
+the psi weights, ``sigma^2 * sum psi_j^2``.  This is a regression estimator,
+not exact maximum likelihood, so coefficients and criteria are close to,
+not equal to, a state-space fit.
+
+Spark fans the work out: ``fit_candidates`` runs one grouped task per
+series, metric and batch of candidate orders, and the best order is picked
+with ``min_by`` over the candidate rows.
+"""
+
+from __future__ import annotations
+
+import math
+import time
+from dataclasses import dataclass
+from statistics import NormalDist
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadcast.session import ship_package
+
+KEYS = ["series_id", "metric"]
+PERIOD = 24
+EXOG = ["is_holiday", "is_weekend", "season"]
+Z95 = 1.959963984540054
+
+
+@dataclass(frozen=True)
+class Order:
+    p: int
+    d: int
+    q: int
+    sp: int
+    sd: int
+    sq: int
+    period: int = PERIOD
+
+
+def grid_orders(d: int, period: int = PERIOD) -> list[Order]:
+    """The 72-candidate grid: p, q in 0-2; P, D, Q in 0-1."""
+    return [Order(p, d, q, sp, sd, sq, period) for p in range(3) for q in range(3)
+            for sp in range(2) for sd in range(2) for sq in range(2)]
+
+
+def poly_mul(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return np.convolve(a, b)
+
+
+def lag_poly(coefs, step: int) -> np.ndarray:
+    """``1 + c1 B^step + c2 B^(2 step) + ...`` as a coefficient array."""
+    out = np.zeros(step * len(coefs) + 1)
+    out[0] = 1.0
+    for i, c in enumerate(coefs, start=1):
+        out[i * step] = c
+    return out
+
+
+def difference(y: np.ndarray, d: int, sd: int, period: int) -> np.ndarray:
+    w = y.copy()
+    for _ in range(d):
+        w = w[1:] - w[:-1]
+    for _ in range(sd):
+        w = w[period:] - w[:-period]
+    return w
+
+
+def _lagged(v: np.ndarray, lag: int) -> np.ndarray:
+    out = np.full(v.size, np.nan)
+    if lag < v.size:
+        out[lag:] = v[:v.size - lag]
+    return out
+
+
+def _residuals(u: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Invert the MA polynomial ``1 + b1 B + ...``: e_t = u_t - sum b_j e_{t-j}."""
+    lags = np.nonzero(b[1:])[0] + 1
+    if lags.size == 0:
+        return u.copy()
+    coef = b[lags]
+    e = np.zeros(u.size)
+    for t in range(u.size):
+        acc = u[t]
+        for j, c in zip(lags, coef):
+            if t >= j:
+                acc -= c * e[t - j]
+        e[t] = acc
+    return e
+
+
+@dataclass
+class Fit:
+    order: Order
+    names: list
+    params: np.ndarray
+    stderr: np.ndarray
+    beta: np.ndarray
+    ar_levels: np.ndarray
+    ma: np.ndarray
+    const: float
+    sigma2: float
+    nobs: int
+    resid: np.ndarray
+    aic: float
+    bic: float
+    hqic: float
+
+
+def fit(y: np.ndarray, order: Order, x: np.ndarray | None = None) -> Fit:
+    """Hannan-Rissanen fit of a seasonal ARIMA (with regressors ``x``) to ``y``."""
+    s = order.period
+    x = np.zeros((y.size, 0)) if x is None else x
+    w = difference(y, order.d, order.sd, s)
+    xw = np.column_stack([difference(x[:, j], order.d, order.sd, s) for j in range(x.shape[1])]) \
+        if x.shape[1] else np.zeros((w.size, 0))
+    if w.size < 3 * (s * max(order.sp, order.sq) + max(order.p, order.q) + 2):
+        raise ValueError(f"series too short ({w.size} rows) for order {order}")
+    beta0 = np.linalg.lstsq(np.column_stack([np.ones(w.size), xw]), w, rcond=None)[0][1:] \
+        if xw.shape[1] else np.zeros(0)
+    z = w - xw @ beta0
+    ma_terms = order.q + order.sq
+    ehat = np.zeros(w.size)
+    if ma_terms:
+        m = min(w.size // 3, max(order.p + order.q, s * max(order.sp, order.sq)) + 8)
+        cols = np.column_stack([np.ones(w.size)] + [_lagged(z, k) for k in range(1, m + 1)])
+        ok = ~np.isnan(cols).any(axis=1)
+        coef = np.linalg.lstsq(cols[ok], z[ok], rcond=None)[0]
+        ehat = np.where(ok, z - np.nan_to_num(cols) @ coef, 0.0)
+    names, cols = ["const"], [np.ones(w.size)]
+    for i in range(1, order.p + 1):
+        names.append(f"ar.L{i}"), cols.append(_lagged(w, i))
+    for k in range(1, order.sp + 1):
+        names.append(f"ar.S.L{k * s}"), cols.append(_lagged(w, k * s))
+    for j in range(1, order.q + 1):
+        names.append(f"ma.L{j}"), cols.append(_lagged(ehat, j))
+    for k in range(1, order.sq + 1):
+        names.append(f"ma.S.L{k * s}"), cols.append(_lagged(ehat, k * s))
+    for j in range(xw.shape[1]):
+        names.append(f"x{j}"), cols.append(xw[:, j])
+    design = np.column_stack(cols)
+    ok = ~np.isnan(design).any(axis=1)
+    if ma_terms:
+        ok &= np.arange(w.size) >= min(w.size // 3, max(order.p + order.q, s * max(order.sp, order.sq)) + 8)
+    params, *_ = np.linalg.lstsq(design[ok], w[ok], rcond=None)
+    fitted = design[ok] @ params
+    dof = max(int(ok.sum()) - len(params), 1)
+    s2 = float(np.sum((w[ok] - fitted) ** 2)) / dof
+    stderr = np.sqrt(np.clip(np.diag(s2 * np.linalg.pinv(design[ok].T @ design[ok])), 0, None))
+    p = dict(zip(names, params))
+    phi = [p[f"ar.L{i}"] for i in range(1, order.p + 1)]
+    sphi = [p[f"ar.S.L{k * s}"] for k in range(1, order.sp + 1)]
+    theta = [p[f"ma.L{j}"] for j in range(1, order.q + 1)]
+    stheta = [p[f"ma.S.L{k * s}"] for k in range(1, order.sq + 1)]
+    beta = np.array([p[f"x{j}"] for j in range(xw.shape[1])])
+    ar = poly_mul(lag_poly([-c for c in phi], 1), lag_poly([-c for c in sphi], s))
+    ma = poly_mul(lag_poly(theta, 1), lag_poly(stheta, s))
+    integ = np.array([1.0])
+    for _ in range(order.d):
+        integ = poly_mul(integ, np.array([1.0, -1.0]))
+    for _ in range(order.sd):
+        integ = poly_mul(integ, lag_poly([-1.0], s))
+    ar_levels = poly_mul(ar, integ)
+    # Conditional residuals on the differenced regression errors.
+    u = w - xw @ beta if beta.size else w
+    start = ar.size - 1
+    lhs = np.array([float(np.dot(ar, u[t - np.arange(ar.size)])) for t in range(start, u.size)]) \
+        if start else u.copy()
+    resid = _residuals(lhs - p["const"], ma)
+    burn = min(ma.size - 1, resid.size // 2)
+    used = resid[burn:]
+    nobs = used.size
+    sigma2 = float(np.mean(used ** 2))
+    k = len(params) + 1
+    ll = -0.5 * nobs * (math.log(2 * math.pi * sigma2) + 1)
+    return Fit(order, names, params, stderr, beta, ar_levels, ma, float(p["const"]), sigma2, nobs,
+               resid, -2 * ll + 2 * k, -2 * ll + k * math.log(nobs),
+               -2 * ll + 2 * k * math.log(math.log(nobs)))
+
+
+def psi_weights(ar_levels: np.ndarray, ma: np.ndarray, h: int) -> np.ndarray:
+    a = -ar_levels[1:]
+    psi = np.zeros(h)
+    psi[0] = 1.0
+    for j in range(1, h):
+        acc = ma[j] if j < ma.size else 0.0
+        for i in range(1, min(j, a.size) + 1):
+            acc += a[i - 1] * psi[j - i]
+        psi[j] = acc
+    return psi
+
+
+def forecast(f: Fit, y: np.ndarray, x: np.ndarray | None, x_future: np.ndarray | None,
+             h: int, z: float = Z95) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``h``-step forecasts of the levels with ``z``-sigma bounds."""
+    u = y - (x @ f.beta if f.beta.size else 0.0)
+    a = -f.ar_levels[1:]
+    e_hist = np.concatenate([np.zeros(max(u.size - f.resid.size, 0)), f.resid])[-u.size:]
+    hist_u, hist_e = list(u), list(e_hist)
+    # The constant acts on the differenced series; carry it through the integration.
+    out = []
+    for step in range(h):
+        t = len(hist_u)
+        val = f.const
+        for i, c in enumerate(a, start=1):
+            val += c * hist_u[t - i]
+        for j in range(1, f.ma.size):
+            if f.ma[j] and t - j < len(hist_e) and step < j:
+                val += f.ma[j] * hist_e[t - j]
+        hist_u.append(val)
+        hist_e.append(0.0)
+        out.append(val)
+    mean = np.array(out) + (x_future @ f.beta if f.beta.size else 0.0)
+    se = np.sqrt(f.sigma2 * np.cumsum(psi_weights(f.ar_levels, f.ma, h) ** 2))
+    return mean, mean - z * se, mean + z * se
+
+
+def seasonal_strength(y: np.ndarray, period: int = PERIOD) -> float:
+    """Strength of the period-``period`` pattern after removing a moving-average trend (0-1)."""
+    if y.size < 3 * period:
+        return 0.0
+    kern = np.r_[0.5, np.ones(period - 1), 0.5] / period if period % 2 == 0 else np.ones(period) / period
+    trend = np.convolve(y, kern, mode="valid")
+    off = (kern.size - 1) // 2
+    detr = y[off:off + trend.size] - trend
+    phase = (np.arange(detr.size) + off) % period
+    means = np.array([detr[phase == j].mean() for j in range(period)])
+    rem = detr - means[phase]
+    var_dr = np.var(detr)
+    return 0.0 if var_dr == 0 else max(0.0, 1.0 - np.var(rem) / var_dr)
+
+
+def stepwise_search(y: np.ndarray, d: int, x: np.ndarray | None, period: int = PERIOD,
+                    max_p: int = 5, max_q: int = 5, max_sp: int = 2, max_sq: int = 2,
+                    max_fits: int = 40) -> tuple[Fit | None, int, list[str]]:
+    """Hyndman-Khandakar stepwise search by AIC; failed fits are skipped."""
+    sd = 1 if seasonal_strength(y, period) > 0.64 else 0
+    errors, tried, fits = [], {}, 0
+
+    def attempt(o: Order):
+        nonlocal fits
+        if o in tried:
+            return tried[o]
+        fits += 1
+        try:
+            tried[o] = fit(y, o, x)
+        except Exception as exc:
+            tried[o] = None
+            errors.append(f"{o}: {exc}")
+        return tried[o]
+
+    starts = [Order(2, d, 2, 1, sd, 1, period), Order(0, d, 0, 0, sd, 0, period),
+              Order(1, d, 0, 1, sd, 0, period), Order(0, d, 1, 0, sd, 1, period)]
+    best = None
+    for o in starts:
+        f = attempt(o)
+        if f is not None and np.isfinite(f.aic) and (best is None or f.aic < best.aic):
+            best = f
+    improved = best is not None
+    while improved and fits < max_fits:
+        improved = False
+        o = best.order
+        for dp, dq, dsp, dsq in [(1, 0, 0, 0), (-1, 0, 0, 0), (0, 1, 0, 0), (0, -1, 0, 0),
+                                 (1, 1, 0, 0), (-1, -1, 0, 0), (0, 0, 1, 0), (0, 0, -1, 0),
+                                 (0, 0, 0, 1), (0, 0, 0, -1)]:
+            cand = Order(o.p + dp, d, o.q + dq, o.sp + dsp, sd, o.sq + dsq, period)
+            if not (0 <= cand.p <= max_p and 0 <= cand.q <= max_q and 0 <= cand.sp <= max_sp
+                    and 0 <= cand.sq <= max_sq) or fits >= max_fits:
+                continue
+            f = attempt(cand)
+            if f is not None and np.isfinite(f.aic) and f.aic < best.aic:
+                best, improved = f, True
+                break
+    return best, fits, errors
+
+
+# ------------------------------------------------------------------ Spark jobs
+
+CANDIDATE_SCHEMA = (
+    "series_id string, metric string, model string, candidate int, p int, d int, q int, sp int, "
+    "sd int, sq int, period int, status string, error string, aic double, bic double, hqic double, "
+    "sigma2 double, nobs long, coef_names array<string>, coef array<double>, coef_se array<double>, "
+    "yhat array<double>, lower array<double>, upper array<double>, resid array<double>, n_fits int")
+
+
+def _design(pdf: pd.DataFrame, exog: list[str]) -> tuple[np.ndarray, np.ndarray | None, list[str]]:
+    y = pdf["y"].to_numpy(dtype=float)
+    if not exog:
+        return y, None, []
+    x = pdf[exog].to_numpy(dtype=float)
+    keep = [j for j in range(x.shape[1]) if np.ptp(x[:, j]) > 0]
+    return y, (x[:, keep] if keep else None), [exog[j] for j in keep]
+
+
+def _row(key, model, cand, o: Order | None, f: Fit | None, fc, status, error, names, n_fits,
+         keep_resid):
+    base = {"series_id": key[0], "metric": key[1], "model": model, "candidate": cand,
+            "p": None, "d": None, "q": None, "sp": None, "sd": None, "sq": None, "period": None,
+            "status": status, "error": error, "aic": None, "bic": None, "hqic": None,
+            "sigma2": None, "nobs": None, "coef_names": None, "coef": None, "coef_se": None,
+            "yhat": None, "lower": None, "upper": None, "resid": None, "n_fits": n_fits}
+    if o is not None:
+        base.update(p=o.p, d=o.d, q=o.q, sp=o.sp, sd=o.sd, sq=o.sq, period=o.period)
+    if f is not None:
+        coef_names = [n if not n.startswith("x") else names[int(n[1:])] for n in f.names]
+        base.update(aic=f.aic, bic=f.bic, hqic=f.hqic, sigma2=f.sigma2, nobs=f.nobs,
+                    coef_names=coef_names, coef=f.params.tolist(), coef_se=f.stderr.tolist(),
+                    resid=f.resid.tolist() if keep_resid else None)
+    if fc is not None:
+        base.update(yhat=fc[0].tolist(), lower=fc[1].tolist(), upper=fc[2].tolist())
+    return base
+
+
+def _split(pdf: pd.DataFrame):
+    pdf = pdf.sort_values("ts")
+    train = pdf[pdf["segment"] == "train"]
+    future = pdf[pdf["segment"] != "train"]
+    return train, future
+
+
+def make_candidate_fitter(model: str, exog: list[str], horizon: int, keep_resid: bool = False):
+    """Grouped function: fit each candidate order of the group and forecast its future rows."""
+
+    def run(pdf: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+        if pdf.empty or cands.empty:
+            return pd.DataFrame([], columns=[f.split(" ")[0] for f in CANDIDATE_SCHEMA.split(", ")])
+        key = (pdf["series_id"].iloc[0], pdf["metric"].iloc[0])
+        train, future = _split(pdf)
+        y, x, names = _design(train, exog)
+        xf = future[names].to_numpy(dtype=float) if names else None
+        h = len(future) if len(future) else horizon
+        rows = []
+        for c in cands.sort_values("candidate").itertuples(index=False):
+            o = Order(int(c.p), int(c.d), int(c.q), int(c.sp), int(c.sd), int(c.sq), int(c.period))
+            try:
+                f = fit(y, o, x)
+                fc = forecast(f, y, x, xf, h)
+                rows.append(_row(key, model, int(c.candidate), o, f, fc, "ok", None, names, 1, keep_resid))
+            except Exception as exc:  # a failed candidate is recorded, not fatal
+                rows.append(_row(key, model, int(c.candidate), o, None, None, "failed",
+                                 f"{type(exc).__name__}: {exc}", names, 1, keep_resid))
+        return pd.DataFrame(rows)
+
+    return run
+
+
+def make_stepwise_fitter(model: str, exog: list[str], horizon: int):
+    """Grouped function: stepwise order search on one series, then forecast its future rows."""
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        key = (pdf["series_id"].iloc[0], pdf["metric"].iloc[0])
+        train, future = _split(pdf)
+        y, x, names = _design(train, exog)
+        xf = future[names].to_numpy(dtype=float) if names else None
+        d = int(pdf["d"].iloc[0])
+        try:
+            best, n_fits, errors = stepwise_search(y, d, x)
+            if best is None:
+                raise ValueError("; ".join(errors[:3]) or "no candidate could be fitted")
+            fc = forecast(best, y, x, xf, len(future) if len(future) else horizon)
+            return pd.DataFrame([_row(key, model, 0, best.order, best, fc, "ok", None, names,
+                                      n_fits, False)])
+        except Exception as exc:
+            return pd.DataFrame([_row(key, model, 0, None, None, None, "failed",
+                                      f"{type(exc).__name__}: {exc}", names, 0, False)])
+
+    return run
+
+
+def fit_candidates(data: DataFrame, candidates: DataFrame, model: str, exog: list[str],
+                   horizon: int = 96, batches: int = 8, keep_resid: bool = False) -> DataFrame:
+    """One row per series, metric and candidate order with fit criteria and forecasts.
+
+    ``data`` holds ``(series_id, metric, ts, segment, y, regressors…)`` with
+    segment ``train`` rows to fit and later rows to forecast; ``candidates``
+    holds ``(series_id, metric, candidate, p, d, q, sp, sd, sq, period)``.
+    Candidates are dealt into ``batches`` groups per series and co-grouped
+    with the series rows, so a series is copied ``batches`` times rather
+    than once per candidate, and each task fits its share of the orders.
+    """
+    ship_package(data.sparkSession)
+    dealt = candidates.withColumn("batch", F.pmod(F.col("candidate"), F.lit(batches)).cast("int"))
+    pairs = candidates.select(*KEYS, F.pmod(F.col("candidate"), F.lit(batches)).cast("int")
+                              .alias("batch")).distinct()
+    copies = data.join(pairs, KEYS)
+    parts = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fitter = make_candidate_fitter(model, exog, horizon, keep_resid)
+    left = copies.repartition(parts, *KEYS, "batch").groupBy(*KEYS, "batch")
+    right = dealt.repartition(parts, *KEYS, "batch").groupBy(*KEYS, "batch")
+    return left.cogroup(right).applyInPandas(fitter, CANDIDATE_SCHEMA)
+
+
+def stepwise_fit(data: DataFrame, d_table: DataFrame, model: str, exog: list[str],
+                 horizon: int = 96) -> DataFrame:
+    """Stepwise search per series and metric, sequential within a series."""
+    ship_package(data.sparkSession)
+    joined = data.join(d_table.select(*KEYS, "d"), KEYS)
+    parts = int(data.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (joined.repartition(parts, *KEYS).groupBy(*KEYS)
+            .applyInPandas(make_stepwise_fitter(model, exog, horizon), CANDIDATE_SCHEMA))
+
+
+def best_candidates(fits: DataFrame) -> DataFrame:
+    """Lowest finite AIC per series and metric; the first candidate wins ties."""
+    ok = fits.where((F.col("status") == "ok") & F.col("aic").isNotNull() & ~F.isnan("aic"))
+    counts = fits.groupBy(*KEYS).agg(F.count("*").alias("n_candidates"),
+                                     F.count_if(F.col("status") != "ok").alias("n_failed"))
+    best = ok.groupBy(*KEYS).agg(F.min_by(F.struct(*[c for c in fits.columns if c not in KEYS]),
+                                          F.struct("aic", "candidate")).alias("b"))
+    return best.select(*KEYS, "b.*").join(counts, KEYS)
+
+
+def forecast_rows(fits: DataFrame, future: DataFrame) -> DataFrame:
+    """Explode forecast arrays into ``(…, ts, step, y, yhat, lower, upper)`` rows."""
+    steps = fits.select(*KEYS, "model", F.posexplode(F.arrays_zip("yhat", "lower", "upper")).alias("i", "f"))
+    steps = steps.select(*KEYS, "model", (F.col("i") + 1).cast("int").alias("step"),
+                         "f.yhat", "f.lower", "f.upper")
+    return future.join(steps, [*KEYS, "step"])
+
+
+def normal_quantile(p: float) -> float:
+    return NormalDist().inv_cdf(p)
+
+
+def timestamp() -> float:
+    return time.time()

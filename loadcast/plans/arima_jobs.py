@@ -1,0 +1,282 @@
+"""Seasonal ARIMA jobs: grid and stepwise order searches, refits at saved
+orders, forecasts from saved models, and residual checks.
+
+All jobs share one input: the long prepared series with the standard
+holdout (training from 2023-01-01, last 96 hours as test) and the calendar
+regressors, and one output shape per fitted series and metric.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from statistics import NormalDist
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from loadcast.operators import arima as A
+from loadcast.operators import diagnostics as D
+from loadcast.operators import evaluate as E
+from loadcast.operators import registry as R
+from loadcast.operators import series as SE
+from loadcast.plans.series import long_series, prepared_series
+from loadcast.sources import tables as T
+from loadcast.sources.registry import RegistryStore
+from loadcast.workspace import cut_lineage, run_dir
+
+KEYS = A.KEYS
+HORIZON = 96
+
+
+def holdout_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Training and test rows with regressors and a 1-based test ``step``."""
+    split = SE.holdout_split(long_series(spark, tables))
+    step = F.row_number().over(Window.partitionBy(*KEYS, "segment").orderBy("ts"))
+    return split.withColumn("step", F.when(F.col("segment") == "test", step).cast("int"))
+
+
+def d_orders(data: DataFrame) -> DataFrame:
+    """Differencing order per series and metric, chosen on training rows only."""
+    return D.differencing_order(D.stationarity_tests(data.where(F.col("segment") == "train")))
+
+
+def _grid(spark: SparkSession) -> DataFrame:
+    rows = [(i, o.p, o.q, o.sp, o.sd, o.sq, o.period) for i, o in enumerate(A.grid_orders(0))]
+    return spark.createDataFrame(rows, "candidate int, p int, q int, sp int, sd int, sq int, period int")
+
+
+def _scores(fits: DataFrame, data: DataFrame) -> DataFrame:
+    test = data.where(F.col("segment") == "test").select(*KEYS, "ts", "step", "y")
+    rows = A.forecast_rows(fits, test)
+    return rows.groupBy("model", *KEYS).agg(E.mae().alias("mae"), E.mape().alias("mape"),
+                                            F.count("*").alias("n_test"))
+
+
+def _records(best: DataFrame, model: str) -> DataFrame:
+    now = dt.datetime.now().replace(microsecond=0)
+    return best.select(
+        F.monotonically_increasing_id().alias("registry_id"), F.lit(model).alias("model"),
+        *KEYS, "status", "p", "d", "q", "sp", "sd", "sq", "period",
+        F.lit(None).cast("array<int>").alias("lstm_units"),
+        F.lit(None).cast("array<int>").alias("dense_units"), F.lit(None).cast("double").alias("dropout"),
+        F.lit(None).cast("int").alias("batch_size"), F.lit(None).cast("int").alias("epochs"),
+        F.col("aic").alias("score"), F.lit(now).cast("timestamp_ntz").alias("saved_at"))
+
+
+_RESULT = [*KEYS, "model", "status", "p", "d", "q", "sp", "sd", "sq", "period", "aic", "mae",
+           "mape", "n_test"]
+
+
+def grid_search(spark: SparkSession, tables: str, exog: bool) -> DataFrame:
+    """All 72 candidates per series and metric; the lowest AIC is scored and saved."""
+    model = "manual_sarimax" if exog else "manual_sarima"
+    data = cut_lineage(holdout_data(spark, tables))
+    d = d_orders(data).where(F.col("status") == "ok").select(*KEYS, "d")
+    candidates = d.crossJoin(F.broadcast(_grid(spark)))
+    fits = cut_lineage(A.fit_candidates(data, candidates, model, A.EXOG if exog else []))
+    best = A.best_candidates(fits)
+    scored = best.join(_scores(best, data).drop("model"), KEYS, "left")
+    out = run_dir(spark, model)
+    RegistryStore(spark, f"{out}/registry").append(_records(best, model))
+    scored.select(*_RESULT, "n_candidates", "n_failed").write.mode("overwrite").parquet(f"{out}/best")
+    return spark.read.parquet(f"{out}/best")
+
+
+def grid_search_sarima(spark: SparkSession, tables: str) -> DataFrame:
+    return grid_search(spark, tables, exog=False)
+
+
+def grid_search_sarimax(spark: SparkSession, tables: str) -> DataFrame:
+    return grid_search(spark, tables, exog=True)
+
+
+def auto_search(spark: SparkSession, tables: str, exog: bool, store: RegistryStore | None = None) -> DataFrame:
+    """Stepwise search for every series and metric not yet fitted in ``store``.
+
+    Finished keys (a successful record in the store) are skipped, so a
+    restarted run only fits what is left; results are appended to the store.
+    """
+    model = "sarimax" if exog else "sarima"
+    out = run_dir(spark, f"auto_{model}")
+    store = store or RegistryStore(spark, f"{out}/registry")
+    data = cut_lineage(holdout_data(spark, tables))
+    d = d_orders(data).where(F.col("status") == "ok").select(*KEYS, "d")
+    try:
+        done = store.records().where((F.col("model") == model) & (F.col("status") == "ok")).select(*KEYS)
+        d = d.join(done, KEYS, "left_anti")
+    except Exception:  # an empty store has no files yet
+        pass
+    fits = cut_lineage(A.stepwise_fit(data, d, model, A.EXOG if exog else []))
+    scored = fits.withColumn("n_candidates", F.col("n_fits")).join(
+        _scores(fits.where(F.col("status") == "ok"), data).drop("model"), KEYS, "left")
+    store.append(_records(fits, model))
+    scored.select(*_RESULT, "n_fits").write.mode("overwrite").parquet(f"{out}/result")
+    return spark.read.parquet(f"{out}/result")
+
+
+def auto_sarima_job(spark: SparkSession, tables: str) -> DataFrame:
+    return auto_search(spark, tables, exog=False)
+
+
+def auto_sarimax_job(spark: SparkSession, tables: str) -> DataFrame:
+    return auto_search(spark, tables, exog=True)
+
+
+def _saved_candidates(spark: SparkSession, tables: str, model: str) -> DataFrame:
+    tasks = R.task_grid(T.hourly_series(spark, tables), models=[model])
+    attached = R.attach_orders(tasks, T.model_registry(spark, tables).select(*R.REGISTRY_COLUMNS))
+    return attached.where(F.col("status") == "ready").select(
+        *KEYS, F.lit(0).alias("candidate"), "p", "d", "q", "sp", "sd", "sq", "period",
+        F.col("registry_id").alias("saved_registry_id"))
+
+
+def _refit(spark: SparkSession, tables: str, model: str, keep_resid: bool = False):
+    data = cut_lineage(holdout_data(spark, tables))
+    cands = _saved_candidates(spark, tables, model)
+    exog = A.EXOG if model.endswith("x") else []
+    fits = cut_lineage(A.fit_candidates(data, cands.drop("saved_registry_id"), model, exog,
+                                        keep_resid=keep_resid))
+    return data, cands, fits
+
+
+def refit(spark: SparkSession, tables: str, model: str) -> DataFrame:
+    """Refit at each key's saved orders; new AIC and holdout errors beside the saved score."""
+    data, cands, fits = _refit(spark, tables, model)
+    saved = T.model_registry(spark, tables).select(F.col("registry_id").alias("saved_registry_id"),
+                                                   F.col("score").alias("saved_aic"))
+    scored = fits.join(_scores(fits.where(F.col("status") == "ok"), data).drop("model"), KEYS, "left")
+    return (scored.join(cands.select(*KEYS, "saved_registry_id"), KEYS)
+            .join(saved, "saved_registry_id", "left")
+            .select(*KEYS, "model", "status", "error", "p", "d", "q", "sp", "sd", "sq", "period",
+                    "saved_registry_id", "saved_aic", F.col("aic").alias("new_aic"), "mae", "mape",
+                    "n_test"))
+
+
+def refit_sarima(spark: SparkSession, tables: str) -> DataFrame:
+    return refit(spark, tables, "sarima")
+
+
+def refit_sarimax(spark: SparkSession, tables: str) -> DataFrame:
+    return refit(spark, tables, "sarimax")
+
+
+def sarima_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """96-hour forecasts past the end of each series from the saved orders, 95% bounds.
+
+    Models with regressors get their future calendar flags from the holiday
+    calendar; every model is fitted on all hours of its series.
+    """
+    cal = T.holiday_calendar(spark, tables)
+    long = long_series(spark, tables)
+    history = long.select(*KEYS, "ts", F.lit("train").alias("segment"), "y", *A.EXOG,
+                          F.lit(None).cast("int").alias("step"))
+    metrics = long.select(*KEYS).distinct()
+    future = SE.future_frame(prepared_series(spark, tables), cal).join(metrics, "series_id").select(
+        *KEYS, "ts", F.lit("future").alias("segment"), F.lit(None).cast("double").alias("y"),
+        *A.EXOG, "step")
+    data = cut_lineage(history.unionByName(future))
+    parts = []
+    for model in ("sarima", "sarimax"):
+        cands = _saved_candidates(spark, tables, model).drop("saved_registry_id")
+        fits = A.fit_candidates(data, cands, model, A.EXOG if model == "sarimax" else [])
+        parts.append(A.forecast_rows(fits.where(F.col("status") == "ok"),
+                                     future.select(*KEYS, "ts", "step")))
+    return parts[0].unionByName(parts[1]).select("model", *KEYS, "ts", "step", "yhat", "lower", "upper")
+
+
+@F.pandas_udf("double")
+def _normal_quantile(p: pd.Series) -> pd.Series:
+    dist = NormalDist()
+    return p.map(lambda v: dist.inv_cdf(v))
+
+
+@F.pandas_udf("double")
+def _chi2_sf(x: pd.Series, k: pd.Series) -> pd.Series:
+    """Chi-square upper tail by the Wilson-Hilferty normal approximation."""
+    dist = NormalDist()
+    out = []
+    for xv, kv in zip(x, k):
+        if pd.isna(xv) or pd.isna(kv) or kv <= 0:
+            out.append(None)
+            continue
+        z = ((xv / kv) ** (1 / 3) - (1 - 2 / (9 * kv))) / (2 / (9 * kv)) ** 0.5
+        out.append(1 - dist.cdf(z))
+    return pd.Series(out, dtype="float64")
+
+
+def _residual_rows(spark: SparkSession, tables: str) -> DataFrame:
+    parts = []
+    for model in ("sarima", "sarimax"):
+        _, _, fits = _refit(spark, tables, model, keep_resid=True)
+        parts.append(fits.where(F.col("status") == "ok"))
+    fits = parts[0].unionByName(parts[1])
+    res = fits.select("model", *KEYS, F.posexplode("resid").alias("t", "e"))
+    w = Window.partitionBy("model", *KEYS)
+    return res.withColumn("z", (F.col("e") - F.avg("e").over(w)) / F.stddev_pop("e").over(w)), fits
+
+
+def residual_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
+    """Standardised residuals as histogram, density, normal Q-Q pairs and a 10-lag correlogram.
+
+    Rows ``(model, series_id, metric, kind, x, value)``: ``histogram`` counts
+    over 20 bins of [-4, 4]; ``density`` a Gaussian kernel estimate on 41
+    points; ``qq`` normal quantile against the sorted residual (one per
+    percentile); ``acf`` the residual autocorrelation at lags 1-10.
+    """
+    res, _ = _residual_rows(spark, tables)
+    res = cut_lineage(res)
+    keys = ["model", *KEYS]
+    hist = (res.withColumn("bin", F.least(F.greatest(F.floor((F.col("z") + 4) / 0.4), F.lit(0)), F.lit(19)))
+            .groupBy(*keys, "bin").agg(F.count("*").cast("double").alias("value"))
+            .select(*keys, F.lit("histogram").alias("kind"), (F.col("bin") * 0.4 - 3.8).alias("x"), "value"))
+    grid = spark.range(41).select((F.col("id") * 0.2 - 4).alias("x"))
+    n = F.count("*").over(Window.partitionBy(*keys))
+    bw = res.withColumn("bw", 1.06 * F.pow(n, F.lit(-0.2)))
+    dens = (bw.crossJoin(F.broadcast(grid))
+            .groupBy(*keys, "x").agg((F.sum(F.exp(-0.5 * F.pow((F.col("x") - F.col("z")) / F.col("bw"), 2)))
+                                      / (F.count("*") * F.first("bw") * (2 * 3.141592653589793) ** 0.5)).alias("value"))
+            .select(*keys, F.lit("density").alias("kind"), "x", "value"))
+    pct = F.percent_rank().over(Window.partitionBy(*keys).orderBy("z"))
+    rank = res.withColumn("pr", pct).withColumn("cell", F.floor(F.col("pr") * 100))
+    qq = (rank.groupBy(*keys, "cell").agg(F.min("z").alias("value"), F.min("pr").alias("pr"))
+          .where((F.col("pr") > 0) & (F.col("pr") < 1))
+          .select(*keys, F.lit("qq").alias("kind"), _normal_quantile("pr").alias("x"), "value"))
+    series_like = res.select(F.concat_ws("|", "model", "series_id", "metric").alias("series_id"),
+                             F.lit("resid").alias("metric"),
+                             F.timestamp_add("HOUR", F.col("t"), F.lit(dt.datetime(2000, 1, 1)).cast("timestamp_ntz")).alias("ts"),
+                             F.col("e").alias("y"))
+    acf = D.autocorrelation(series_like, max_lag=10).where((F.col("lag") >= 1) & (F.col("lag") <= 10))
+    parts3 = F.split("series_id", r"\|")
+    acf = acf.select(parts3[0].alias("model"), parts3[1].alias("series_id"), parts3[2].alias("metric"),
+                     F.lit("acf").alias("kind"), F.col("lag").cast("double").alias("x"), F.col("acf").alias("value"))
+    return hist.unionByName(dens).unionByName(qq).unionByName(acf)
+
+
+def model_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Coefficients with standard errors, information criteria and residual tests per model."""
+    res, fits = _residual_rows(spark, tables)
+    keys = ["model", *KEYS]
+    moments = res.groupBy(*keys).agg(F.count("e").alias("n"), F.skewness("e").alias("skew"),
+                                     (F.kurtosis("e") + 3).alias("kurtosis"))
+    third = F.floor(F.col("n") / 3)
+    tn = res.join(moments.select(*keys, "n"), keys).groupBy(*keys).agg(
+        (F.variance(F.when(F.col("t") >= F.col("n") - third, F.col("e")))
+         / F.variance(F.when(F.col("t") < third, F.col("e")))).alias("variance_ratio"))
+    series_like = res.select(F.concat_ws("|", *keys).alias("series_id"), F.lit("resid").alias("metric"),
+                             F.timestamp_add("HOUR", F.col("t"), F.lit(dt.datetime(2000, 1, 1)).cast("timestamp_ntz")).alias("ts"),
+                             F.col("e").alias("y"))
+    acf = D.autocorrelation(series_like, max_lag=10).where((F.col("lag") >= 1) & (F.col("lag") <= 10))
+    lb = acf.groupBy("series_id").agg(
+        (F.first("n") * (F.first("n") + 2) * F.sum(F.col("acf") * F.col("acf") / (F.col("n") - F.col("lag"))))
+        .alias("ljung_box"), F.count("*").alias("lb_lags"))
+    p3 = F.split("series_id", r"\|")
+    lb = lb.select(p3[0].alias("model"), p3[1].alias("series_id"), p3[2].alias("metric"), "ljung_box",
+                   _chi2_sf("ljung_box", F.col("lb_lags").cast("double")).alias("ljung_box_pvalue"))
+    jb = F.col("n") / 6 * (F.pow("skew", 2) + F.pow(F.col("kurtosis") - 3, 2) / 4)
+    stats = moments.join(tn, keys).join(lb, keys, "left").withColumn("jarque_bera", jb) \
+        .withColumn("jarque_bera_pvalue", F.exp(-F.col("jarque_bera") / 2))
+    coefs = fits.select(*keys, "p", "d", "q", "sp", "sd", "sq", "period", "aic", "bic", "hqic", "sigma2",
+                        F.map_from_arrays("coef_names", "coef").alias("coefficients"),
+                        F.map_from_arrays("coef_names", "coef_se").alias("std_errors"))
+    return coefs.join(stats, keys, "left")
