@@ -1,0 +1,258 @@
+"""Recurrent-network forecaster on lagged features, trained per series in grouped tasks.
+
+Inputs are the five lags of a series (1, 24, 48, 72 and 96 hours) seen as a
+sequence of length one.  With a zero initial state an LSTM layer then
+reduces to ``h = sigmoid(o) * tanh(sigmoid(i) * tanh(g))`` with the gates
+linear in the layer input, so the network is trained directly with NumPy:
+LSTM layers each followed by dropout, ReLU dense layers and a linear output,
+Adam on mean squared error, early stopping on validation loss that restores
+the best weights.  Inputs and target are standardised on the training rows.
+Each run is seeded from a stable hash of series, metric and candidate, so
+reruns repeat exactly.
+"""
+
+from __future__ import annotations
+
+import zlib
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadcast.session import ship_package
+
+KEYS = ["series_id", "metric"]
+PATIENCE = 10
+LEARNING_RATE = 1e-3
+
+# Candidate shapes: LSTM units, dense units, batch size, maximum epochs.
+SHAPES = (
+    ((50,), (10,), 32, 200),
+    ((50, 50), (10, 10), 32, 250),
+    ((100,), (10, 10), 64, 300),
+    ((100, 50), (20, 10), 64, 350),
+    ((100, 100, 50), (20, 20, 10), 64, 400),
+    ((150,), (20, 20), 128, 500),
+    ((150, 100), (30, 20, 10), 128, 600),
+    ((150, 150, 100), (40, 30, 20, 10), 128, 700),
+)
+DROPOUTS = (0.1, 0.2, 0.3, 0.4, 0.5)
+
+
+@dataclass(frozen=True)
+class Candidate:
+    index: int
+    lstm_units: tuple
+    dense_units: tuple
+    dropout: float
+    batch_size: int
+    epochs: int
+
+
+def candidate_grid() -> list[Candidate]:
+    """The 40 candidates: every dropout rate with every shape."""
+    out = []
+    for d in DROPOUTS:
+        for units, dense, batch, epochs in SHAPES:
+            out.append(Candidate(len(out), units, dense, d, batch, epochs))
+    return out
+
+
+def _sigmoid(x):
+    return 1.0 / (1.0 + np.exp(-np.clip(x, -50, 50)))
+
+
+class Network:
+    def __init__(self, n_in: int, cand: Candidate, rng: np.random.Generator):
+        self.cand = cand
+        self.params = []
+        d = n_in
+        for u in cand.lstm_units:
+            lim = np.sqrt(6.0 / (d + 3 * u))
+            self.params += [rng.uniform(-lim, lim, (d, 3 * u)), np.zeros(3 * u)]
+            d = u
+        for u in cand.dense_units:
+            lim = np.sqrt(6.0 / (d + u))
+            self.params += [rng.uniform(-lim, lim, (d, u)), np.zeros(u)]
+            d = u
+        lim = np.sqrt(6.0 / (d + 1))
+        self.params += [rng.uniform(-lim, lim, (d, 1)), np.zeros(1)]
+
+    def forward(self, x: np.ndarray, rng: np.random.Generator | None = None):
+        cache, a, k = [], x, 0
+        for u in self.cand.lstm_units:
+            w, b = self.params[k], self.params[k + 1]
+            z = a @ w + b
+            i, g, o = _sigmoid(z[:, :u]), np.tanh(z[:, u:2 * u]), _sigmoid(z[:, 2 * u:])
+            tc = np.tanh(i * g)
+            h = o * tc
+            mask = None
+            if rng is not None and self.cand.dropout > 0:
+                mask = (rng.random(h.shape) >= self.cand.dropout) / (1.0 - self.cand.dropout)
+                h = h * mask
+            cache.append(("lstm", a, i, g, o, tc, mask))
+            a, k = h, k + 2
+        for _ in self.cand.dense_units:
+            z = a @ self.params[k] + self.params[k + 1]
+            cache.append(("dense", a, z))
+            a, k = np.maximum(z, 0.0), k + 2
+        cache.append(("out", a))
+        return (a @ self.params[k] + self.params[k + 1])[:, 0], cache
+
+    def backward(self, cache, dout: np.ndarray) -> list:
+        grads = [None] * len(self.params)
+        k = len(self.params) - 2
+        _, a = cache[-1]
+        d = dout[:, None]
+        grads[k], grads[k + 1] = a.T @ d, d.sum(axis=0)
+        da = d @ self.params[k].T
+        for entry in reversed(cache[:-1]):
+            k -= 2
+            if entry[0] == "dense":
+                _, a, z = entry
+                dz = da * (z > 0)
+            else:
+                _, a, i, g, o, tc, mask = entry
+                if mask is not None:
+                    da = da * mask
+                dc = da * o * (1 - tc ** 2)
+                dz = np.concatenate([dc * g * i * (1 - i), dc * i * (1 - g ** 2), da * tc * o * (1 - o)], axis=1)
+            grads[k], grads[k + 1] = a.T @ dz, dz.sum(axis=0)
+            da = dz @ self.params[k].T
+        return grads
+
+
+def seed_for(series_id: str, metric: str, index: int) -> int:
+    return zlib.crc32(f"{series_id}|{metric}|{index}".encode())
+
+
+def train(x_tr, y_tr, x_va, y_va, cand: Candidate, seed: int, y_scale: float):
+    """Adam with early stopping; returns the best network and its validation MSE (original units)."""
+    rng = np.random.default_rng(seed)
+    net = Network(x_tr.shape[1], cand, rng)
+    m = [np.zeros_like(p) for p in net.params]
+    v = [np.zeros_like(p) for p in net.params]
+    b1, b2, eps, step = 0.9, 0.999, 1e-7, 0
+    best, best_params, waited, epochs_run = np.inf, [p.copy() for p in net.params], 0, 0
+    for epoch in range(cand.epochs):
+        order = rng.permutation(len(y_tr))
+        for s in range(0, len(order), cand.batch_size):
+            idx = order[s:s + cand.batch_size]
+            pred, cache = net.forward(x_tr[idx], rng)
+            grads = net.backward(cache, 2.0 * (pred - y_tr[idx]) / len(idx))
+            step += 1
+            for j, gr in enumerate(grads):
+                m[j] = b1 * m[j] + (1 - b1) * gr
+                v[j] = b2 * v[j] + (1 - b2) * gr * gr
+                net.params[j] -= LEARNING_RATE * (m[j] / (1 - b1 ** step)) / (np.sqrt(v[j] / (1 - b2 ** step)) + eps)
+        epochs_run = epoch + 1
+        val = float(np.mean((net.forward(x_va)[0] - y_va) ** 2)) * y_scale ** 2
+        if val < best:
+            best, best_params, waited = val, [p.copy() for p in net.params], 0
+        else:
+            waited += 1
+            if waited >= PATIENCE:
+                break
+    net.params = best_params
+    return net, best, epochs_run
+
+
+def flatten(params) -> list:
+    return np.concatenate([p.ravel() for p in params]).tolist()
+
+
+def unflatten(net: Network, flat) -> None:
+    flat, k = np.asarray(flat, dtype=float), 0
+    for j, p in enumerate(net.params):
+        net.params[j] = flat[k:k + p.size].reshape(p.shape)
+        k += p.size
+
+
+SEARCH_SCHEMA = ("series_id string, metric string, candidate int, lstm_units array<int>, "
+                 "dense_units array<int>, dropout double, batch_size int, epochs int, epochs_run int, "
+                 "val_loss double, x_mean array<double>, x_std array<double>, y_mean double, "
+                 "y_std double, weights array<double>, status string, error string")
+
+
+def _standardise(pdf: pd.DataFrame):
+    tr = pdf[pdf["split"] == "train"]
+    x = np.vstack(pdf["features"].to_numpy()).astype(float)
+    x_tr = np.vstack(tr["features"].to_numpy()).astype(float)
+    xm, xs = x_tr.mean(axis=0), x_tr.std(axis=0)
+    xs[xs == 0] = 1.0
+    ym, ys = float(tr["y"].mean()), float(tr["y"].std(ddof=0)) or 1.0
+    return (x - xm) / xs, (pdf["y"].to_numpy(dtype=float) - ym) / ys, xm, xs, ym, ys
+
+
+def _search_group(pdf: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+    if pdf.empty or cands.empty:
+        return pd.DataFrame([], columns=[f.split(" ")[0] for f in SEARCH_SCHEMA.split(", ")])
+    pdf = pdf.sort_values("ts")
+    sid, met = pdf["series_id"].iloc[0], pdf["metric"].iloc[0]
+    grid = {c.index: c for c in candidate_grid()}
+    rows = []
+    x, y, xm, xs, ym, ys = _standardise(pdf) if (pdf["split"] == "train").sum() > 1 else (None,) * 6
+    tr, va = (pdf["split"] == "train").to_numpy(), (pdf["split"] == "validation").to_numpy()
+    for ci in sorted(cands["candidate"].astype(int)):
+        c = grid[ci]
+        row = {"series_id": sid, "metric": met, "candidate": ci, "lstm_units": list(c.lstm_units),
+               "dense_units": list(c.dense_units), "dropout": c.dropout, "batch_size": c.batch_size,
+               "epochs": c.epochs, "epochs_run": None, "val_loss": None, "x_mean": None, "x_std": None,
+               "y_mean": None, "y_std": None, "weights": None, "status": "ok", "error": None}
+        try:
+            if x is None or tr.sum() < 10 or va.sum() < 1:
+                raise ValueError("too few training or validation rows")
+            net, val, ran = train(x[tr], y[tr], x[va], y[va], c, seed_for(sid, met, ci), ys)
+            row.update(epochs_run=ran, val_loss=val, x_mean=xm.tolist(), x_std=xs.tolist(),
+                       y_mean=ym, y_std=ys, weights=flatten(net.params))
+        except Exception as exc:  # one failed candidate is recorded; the rest continue
+            row.update(status="failed", error=f"{type(exc).__name__}: {exc}")
+        rows.append(row)
+    return pd.DataFrame(rows)
+
+
+def search(features: DataFrame, tasks: DataFrame, batches: int = 8) -> DataFrame:
+    """Train the given ``(series_id, metric, candidate)`` tasks; one row per candidate.
+
+    Candidates are dealt into ``batches`` groups per series and co-grouped
+    with that series' lag features, so each task trains its share in turn.
+    """
+    ship_package(features.sparkSession)
+    parts = int(features.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Fresh key columns, so the task side never shares lineage with the features.
+    tasks = tasks.select(*[F.col(k).alias(k) for k in KEYS], "candidate")
+    dealt = tasks.withColumn("batch", F.pmod(F.col("candidate"), F.lit(batches)).cast("int"))
+    pairs = tasks.select(*KEYS, F.pmod(F.col("candidate"), F.lit(batches)).cast("int").alias("batch")).distinct()
+    data = features.where(F.col("split").isin("train", "validation")).join(pairs, KEYS)
+    left = data.repartition(parts, *KEYS, "batch").groupBy(*KEYS, "batch")
+    right = dealt.repartition(parts, *KEYS, "batch").groupBy(*KEYS, "batch")
+    return left.cogroup(right).applyInPandas(_search_group, SEARCH_SCHEMA)
+
+
+SCORE_SCHEMA = "series_id string, metric string, ts timestamp_ntz, split string, y double, yhat double"
+
+
+def _score_group(pdf: pd.DataFrame, model: pd.DataFrame) -> pd.DataFrame:
+    if pdf.empty or model.empty:
+        return pd.DataFrame([], columns=["series_id", "metric", "ts", "split", "y", "yhat"])
+    m = model.iloc[0]
+    grid = {c.index: c for c in candidate_grid()}
+    net = Network(5, grid[int(m["candidate"])], np.random.default_rng(0))
+    unflatten(net, m["weights"])
+    x = np.vstack(pdf["features"].to_numpy()).astype(float)
+    x = (x - np.asarray(m["x_mean"])) / np.asarray(m["x_std"])
+    yhat = net.forward(x)[0] * m["y_std"] + m["y_mean"]
+    return pd.DataFrame({"series_id": pdf["series_id"].to_numpy(), "metric": pdf["metric"].to_numpy(),
+                         "ts": pdf["ts"].to_numpy(), "split": pdf["split"].to_numpy(),
+                         "y": pdf["y"].to_numpy(dtype=float), "yhat": yhat})
+
+
+def predict(features: DataFrame, models: DataFrame) -> DataFrame:
+    """One-step-ahead predictions from saved weights for every feature row."""
+    ship_package(features.sparkSession)
+    left = features.groupBy(*KEYS)
+    right = models.select(*[F.col(k).alias(k) for k in KEYS],
+                          *[c for c in models.columns if c not in KEYS]).groupBy(*KEYS)
+    return left.cogroup(right).applyInPandas(_score_group, SCORE_SCHEMA)
