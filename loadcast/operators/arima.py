@@ -4,8 +4,9 @@ Model: ``phi(B) Phi(B^s) (1-B)^d (1-B^s)^D (y_t - x_t beta) = c + theta(B) Theta
 
 Fitting is the Hannan-Rissanen two-stage regression: a long autoregression
 estimates the innovations, then one least-squares regression of the
-differenced series on its AR lags, the lagged innovations and the
-regressors gives all coefficients.  The fit is scored by the conditional sum
+differenced series on the lags of the expanded AR and MA polynomials (cross
+lags included), the lagged innovations and the regressors gives all
+coefficients.  The fit is scored by the conditional sum
 of squares of its residuals (AIC, BIC, HQIC), and forecasts carry bands from
 the psi weights, ``sigma^2 * sum psi_j^2``.  This is a regression estimator,
 not exact maximum likelihood, so coefficients and criteria are close to,
@@ -136,15 +137,20 @@ def fit(y: np.ndarray, order: Order, x: np.ndarray | None = None) -> Fit:
         ok = ~np.isnan(cols).any(axis=1)
         coef = np.linalg.lstsq(cols[ok], z[ok], rcond=None)[0]
         ehat = np.where(ok, z - np.nan_to_num(cols) @ coef, 0.0)
-    names, cols = ["const"], [np.ones(w.size)]
-    for i in range(1, order.p + 1):
-        names.append(f"ar.L{i}"), cols.append(_lagged(w, i))
-    for k in range(1, order.sp + 1):
-        names.append(f"ar.S.L{k * s}"), cols.append(_lagged(w, k * s))
-    for j in range(1, order.q + 1):
-        names.append(f"ma.L{j}"), cols.append(_lagged(ehat, j))
-    for k in range(1, order.sq + 1):
-        names.append(f"ma.S.L{k * s}"), cols.append(_lagged(ehat, k * s))
+    # Regressors of stage 2: every lag of the expanded multiplicative polynomials,
+    # including the cross lags i + s*k that the product of the factors implies.
+    names, cols, ar_lags, ma_lags = ["const"], [np.ones(w.size)], [], []
+    for kind, lags, slags, src in (("ar", order.p, order.sp, w), ("ma", order.q, order.sq, ehat)):
+        for k in range(0, slags + 1):
+            for i in range(0, lags + 1):
+                if i == 0 and k == 0:
+                    continue
+                lag = i + k * s
+                name = (f"{kind}.L{i}" if k == 0 else f"{kind}.S.L{k * s}" if i == 0
+                        else f"{kind}.L{i}.S.L{k * s}")
+                names.append(name)
+                cols.append(_lagged(src, lag))
+                (ar_lags if kind == "ar" else ma_lags).append((name, lag))
     for j in range(xw.shape[1]):
         names.append(f"x{j}"), cols.append(xw[:, j])
     design = np.column_stack(cols)
@@ -157,13 +163,15 @@ def fit(y: np.ndarray, order: Order, x: np.ndarray | None = None) -> Fit:
     s2 = float(np.sum((w[ok] - fitted) ** 2)) / dof
     stderr = np.sqrt(np.clip(np.diag(s2 * np.linalg.pinv(design[ok].T @ design[ok])), 0, None))
     p = dict(zip(names, params))
-    phi = [p[f"ar.L{i}"] for i in range(1, order.p + 1)]
-    sphi = [p[f"ar.S.L{k * s}"] for k in range(1, order.sp + 1)]
-    theta = [p[f"ma.L{j}"] for j in range(1, order.q + 1)]
-    stheta = [p[f"ma.S.L{k * s}"] for k in range(1, order.sq + 1)]
     beta = np.array([p[f"x{j}"] for j in range(xw.shape[1])])
-    ar = poly_mul(lag_poly([-c for c in phi], 1), lag_poly([-c for c in sphi], s))
-    ma = poly_mul(lag_poly(theta, 1), lag_poly(stheta, s))
+    ar = np.zeros(max([lag for _, lag in ar_lags], default=0) + 1)
+    ar[0] = 1.0
+    for name, lag in ar_lags:
+        ar[lag] = -p[name]
+    ma = np.zeros(max([lag for _, lag in ma_lags], default=0) + 1)
+    ma[0] = 1.0
+    for name, lag in ma_lags:
+        ma[lag] = p[name]
     integ = np.array([1.0])
     for _ in range(order.d):
         integ = poly_mul(integ, np.array([1.0, -1.0]))
@@ -180,7 +188,7 @@ def fit(y: np.ndarray, order: Order, x: np.ndarray | None = None) -> Fit:
     used = resid[burn:]
     nobs = used.size
     sigma2 = float(np.mean(used ** 2))
-    k = len(params) + 1
+    k = 2 + order.p + order.q + order.sp + order.sq + beta.size
     ll = -0.5 * nobs * (math.log(2 * math.pi * sigma2) + 1)
     return Fit(order, names, params, stderr, beta, ar_levels, ma, float(p["const"]), sigma2, nobs,
                resid, -2 * ll + 2 * k, -2 * ll + k * math.log(nobs),
