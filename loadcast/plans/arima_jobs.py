@@ -14,6 +14,7 @@ from statistics import NormalDist
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from loadcast.operators import arima as A
 from loadcast.operators import diagnostics as D
@@ -185,13 +186,13 @@ def sarima_forecast(spark: SparkSession, tables: str) -> DataFrame:
     return parts[0].unionByName(parts[1]).select("model", *KEYS, "ts", "step", "yhat", "lower", "upper")
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _normal_quantile(p: pd.Series) -> pd.Series:
     dist = NormalDist()
     return p.map(lambda v: dist.inv_cdf(v))
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _chi2_sf(x: pd.Series, k: pd.Series) -> pd.Series:
     """Chi-square upper tail by the Wilson-Hilferty normal approximation."""
     dist = NormalDist()
