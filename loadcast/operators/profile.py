@@ -65,10 +65,13 @@ def numeric_profile(values: DataFrame, exact: bool = True) -> DataFrame:
     else:
         quart = [F.percentile_approx("value", q, 10_000).cast("double").alias(n)
                  for q, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
+    # The sum is taken in exact decimal arithmetic, so the mean and sum do not
+    # depend on the order rows arrive in.
+    exact = F.sum(F.col("value").cast("decimal(38,12)")).cast("double")
     return values.groupBy("dataset", "column_name").agg(
-        F.count("value").alias("n"), F.avg("value").alias("mean"),
+        F.count("value").alias("n"), (exact / F.count("value")).alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), *quart,
-        F.max("value").alias("max"), F.sum("value").alias("sum"))
+        F.max("value").alias("max"), exact.alias("sum"))
 
 
 def correlation_pairs(df: DataFrame, cols, dataset: str | None = None,

@@ -41,9 +41,11 @@ vals AS (""" + _values_sql("clean", INCIDENT_NUMERIC, "'incidents'") + "\nUNION
                    + _values_sql("prepared", SERIES_NUMERIC, "series_id") + ")")
 
 NUMERIC_PROFILE_SQL = _PROFILE_VALUES + """
-SELECT dataset, column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS std,
+SELECT dataset, column_name, count(value) AS n,
+       CAST(sum(CAST(value AS DECIMAL(38, 12))) AS DOUBLE) / count(value) AS mean, stddev_samp(value) AS std,
        min(value) AS min, quantile_cont(value, 0.25) AS q25, quantile_cont(value, 0.5) AS q50,
-       quantile_cont(value, 0.75) AS q75, max(value) AS max, sum(value) AS sum
+       quantile_cont(value, 0.75) AS q75, max(value) AS max,
+       CAST(sum(CAST(value AS DECIMAL(38, 12))) AS DOUBLE) AS sum
 FROM vals GROUP BY dataset, column_name"""
 
 

@@ -7,6 +7,7 @@ DuckDB with ``EXCEPT ALL`` in both directions, doubles rounded to
 
 from __future__ import annotations
 
+import math
 import os
 import tempfile
 
@@ -57,4 +58,24 @@ def assert_same(df, con, sql: str, digits: int = 6) -> None:
     g, w = _rounded(con, "got", cols, digits), _rounded(con, "want", cols, digits)
     extra = con.execute(f"SELECT * FROM ({g} EXCEPT ALL {w}) LIMIT 3").fetchall()
     missing = con.execute(f"SELECT * FROM ({w} EXCEPT ALL {g}) LIMIT 3").fetchall()
+    if (extra or missing) and n_got <= 500_000:
+        # Rounding can split two values a hair apart; compare those with a tolerance.
+        order = ", ".join(f"{c} NULLS FIRST" for c in cols)
+        a = con.execute(f"SELECT * FROM got ORDER BY {order}").fetchall()
+        b = con.execute(f"SELECT * FROM want ORDER BY {order}").fetchall()
+        bad = [(x, y) for x, y in zip(a, b) if not _close(x, y)]
+        assert not bad, f"{len(bad)} rows differ, first {bad[0]}"
+        return
     assert not extra and not missing, f"unexpected {extra}; missing {missing}"
+
+
+def _close(a, b, rel: float = 1e-9) -> bool:
+    if isinstance(a, (tuple, list)) and isinstance(b, (tuple, list)):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is None and b is None
+        if math.isnan(a) and math.isnan(b):
+            return True
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
