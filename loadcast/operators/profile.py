@@ -18,6 +18,18 @@ PROFILED_FROM = "2020-01-01 00:00:00"
 PROFILED_TO = "2024-04-30 00:00:00"
 
 
+def numeric_columns(df: DataFrame, exclude=()) -> list[str]:
+    """Names of the numeric columns of ``df`` (booleans are not numeric)."""
+    from pyspark.sql.types import NumericType
+    return [f.name for f in df.schema.fields
+            if isinstance(f.dataType, NumericType) and f.name not in exclude]
+
+
+def drop_incomplete(df: DataFrame, cols) -> DataFrame:
+    """Rows with a value in every one of ``cols``."""
+    return df.dropna(how="any", subset=list(cols))
+
+
 def in_profiled_period(df: DataFrame, ts: str = "created_at", start: str = PROFILED_FROM,
                        end: str = PROFILED_TO) -> DataFrame:
     """Closed range ``[start, end]`` on ``ts``."""
@@ -78,26 +90,27 @@ def correlation_pairs(df: DataFrame, cols, dataset: str | None = None,
                       dataset_col: str | None = None) -> DataFrame:
     """Pearson r for every ordered pair of ``cols`` over pairwise-complete rows.
 
-    One aggregation computes all pairs with ``regr_sxy / sqrt(regr_sxx *
-    regr_syy)``; the ``regr_*`` family skips incomplete pairs and gives NULL
-    rather than failing on a constant column.
+    Each row emits one ``(col_a, col_b, x, y)`` entry per unordered pair and
+    one aggregate per pair computes ``regr_sxy / sqrt(regr_sxx * regr_syy)``.
+    The entries are combined map-side, so only one row per dataset and pair
+    is shuffled; ``regr_*`` skips incomplete pairs and gives NULL rather than
+    failing on a constant column.
     """
     ds = _dataset(dataset, dataset_col)
     pairs = [(a, b) for a, b in product(cols, cols) if a <= b]
-    aggs = []
-    for i, (a, b) in enumerate(pairs):
-        ya, yb = F.col(a).cast("double"), F.col(b).cast("double")
-        aggs += [F.regr_sxy(ya, yb).alias(f"sxy{i}"), F.regr_sxx(ya, yb).alias(f"sxx{i}"),
-                 F.regr_syy(ya, yb).alias(f"syy{i}"), F.regr_count(ya, yb).alias(f"n{i}")]
-    sums = df.groupBy(ds.alias("dataset")).agg(*aggs)
-    rows = []
-    for i, (a, b) in enumerate(pairs):
-        den = F.col(f"sxx{i}") * F.col(f"syy{i}")
-        r = F.when((F.col(f"n{i}") >= 2) & (den > 0), F.col(f"sxy{i}") / F.sqrt(den))
-        rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), r.alias("r")))
-        if a != b:
-            rows.append(F.struct(F.lit(b).alias("col_a"), F.lit(a).alias("col_b"), r.alias("r")))
-    return sums.select("dataset", F.inline(F.array(*rows)))
+    entries = F.array(*[F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
+                                 F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"))
+                        for a, b in pairs])
+    long = df.select(ds.alias("dataset"), F.inline(entries))
+    sums = long.groupBy("dataset", "col_a", "col_b").agg(
+        F.regr_sxy("x", "y").alias("sxy"), F.regr_sxx("x", "y").alias("sxx"),
+        F.regr_syy("x", "y").alias("syy"), F.regr_count("x", "y").alias("n"))
+    den = F.col("sxx") * F.col("syy")
+    r = F.when((F.col("n") >= 2) & (den > 0), F.col("sxy") / F.sqrt(den))
+    both = sums.select("dataset", "col_a", "col_b", r.alias("r"))
+    mirror = both.where(F.col("col_a") != F.col("col_b")).select(
+        "dataset", F.col("col_b").alias("col_a"), F.col("col_a").alias("col_b"), "r")
+    return both.unionByName(mirror)
 
 
 def category_dictionary(df: DataFrame, cols) -> DataFrame:

@@ -151,3 +151,11 @@ def test_error_metrics(spark):
     assert r["rmse"] == pytest.approx(2.160247, abs=1e-6)
     assert r["r2"] == pytest.approx(0.93)
     assert r["band"] == pytest.approx(4.234084, abs=1e-6)
+
+
+def test_numeric_columns_skip_text_and_booleans(spark):
+    from loadcast.operators.profile import drop_incomplete, numeric_columns
+    df = spark.createDataFrame([(1, 2.0, "a", True), (None, 3.0, "b", False)],
+                               "a int, b double, c string, d boolean")
+    assert numeric_columns(df) == ["a", "b"]
+    assert drop_incomplete(df, numeric_columns(df)).count() == 1
