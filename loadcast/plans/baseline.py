@@ -114,3 +114,33 @@ def baseline_error_metrics(spark: SparkSession, tables: str) -> DataFrame:
 def baseline_timeline(spark: SparkSession, tables: str) -> DataFrame:
     split = _baseline_split(spark, tables)
     return B.timeline(split, B.seasonal_mean_forecast(split))
+
+
+BASELINE_SHIFT_COMPARISON_SQL = "WITH " + _HOLDOUT + """,
+shifted AS (
+  SELECT t.series_id, t.metric, t.ts, t.y, m.yhat
+  FROM base_split t
+  LEFT JOIN (SELECT series_id, metric, hour_of_day, avg(y) AS yhat FROM slots GROUP BY ALL) m
+    ON t.series_id = m.series_id AND t.metric = m.metric AND (hour(t.ts) + 23) % 24 = m.hour_of_day
+  WHERE t.segment = 'test'),
+s0 AS (SELECT series_id, metric, avg(abs(y - yhat)) AS mae,
+              avg(abs(CASE WHEN y = 0 THEN 0.1 ELSE y END - yhat) / abs(CASE WHEN y = 0 THEN 0.1 ELSE y END)) AS mape
+       FROM forecast WHERE yhat IS NOT NULL GROUP BY ALL),
+s1 AS (SELECT series_id, metric, avg(abs(y - yhat)) AS mae,
+              avg(abs(CASE WHEN y = 0 THEN 0.1 ELSE y END - yhat) / abs(CASE WHEN y = 0 THEN 0.1 ELSE y END)) AS mape
+       FROM shifted WHERE yhat IS NOT NULL GROUP BY ALL)
+SELECT series_id, metric, s0.mae AS mae_aligned, s1.mae AS mae_shifted, s0.mape AS mape_aligned,
+       s1.mape AS mape_shifted
+FROM s0 JOIN s1 USING (series_id, metric)"""
+
+
+def baseline_shift_comparison(spark: SparkSession, tables: str) -> DataFrame:
+    """Baseline errors with each test hour matched to its own hour of day, and
+    shifted by one hour as some earlier saved results were, side by side."""
+    split = _baseline_split(spark, tables)
+    aligned = E.scores(B.seasonal_mean_forecast(split)).select(
+        "series_id", "metric", F.col("mae").alias("mae_aligned"), F.col("mape").alias("mape_aligned"))
+    shifted = E.scores(B.seasonal_mean_forecast(split, slot_offset=1)).select(
+        "series_id", "metric", F.col("mae").alias("mae_shifted"), F.col("mape").alias("mape_shifted"))
+    return aligned.join(shifted, ["series_id", "metric"]).select(
+        "series_id", "metric", "mae_aligned", "mae_shifted", "mape_aligned", "mape_shifted")
