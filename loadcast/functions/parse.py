@@ -36,21 +36,17 @@ def parse_minutes(c) -> Column:
 def parse_time(c) -> Column:
     """A naive timestamp from either accepted layout; impossible dates give NULL.
 
-    Each layout is recognised by one pattern test; the fields then sit at
-    fixed positions, so they are cut out with ``substr`` instead of one
-    regular-expression extraction per field.
+    The strict pattern decides the layout; the text is then rewritten to
+    ``yyyy-MM-dd HH:mm:ss[.ffffff]`` and cast, which uses Spark's own
+    timestamp reader instead of assembling the value field by field.  The
+    cast rejects impossible dates and times (30 February, second 60).
     """
     text = F.trim(_col(c))
-
-    def num(pos: int, length: int, kind: str = "int") -> Column:
-        return F.substring(text, pos, length).cast(kind)
-
-    seconds = F.substring(text, 18, 9).cast("decimal(8,6)")
-    iso = F.try_make_timestamp_ntz(num(1, 4), num(6, 2), num(9, 2), num(12, 2), num(15, 2), seconds)
-    dotted = F.try_make_timestamp_ntz(num(7, 4), num(4, 2), num(1, 2), num(12, 2), num(15, 2),
-                                      F.lit(0).cast("decimal(8,6)"))
-    return (F.when(text.rlike(ISO_TIME_PATTERN) & (seconds < 60), iso)
-            .when(text.rlike(DOTTED_TIME_PATTERN), dotted))
+    iso = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 15))
+    dotted = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"),
+                      F.substring(text, 1, 2), F.lit(" "), F.substring(text, 12, 5), F.lit(":00"))
+    return (F.when(text.rlike(ISO_TIME_PATTERN), iso.try_cast("timestamp_ntz"))
+            .when(text.rlike(DOTTED_TIME_PATTERN), dotted.try_cast("timestamp_ntz")))
 
 
 def is_missing_text(c) -> Column:

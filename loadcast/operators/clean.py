@@ -17,7 +17,7 @@ the four columns it needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.functions.calendar import minutes_between, with_calendar_flags
@@ -51,12 +51,23 @@ def _parser(kind: str):
     return parse_time if kind == "time" else parse_minutes
 
 
+def parse_once(raw: DataFrame, *columns: Column) -> DataFrame:
+    """``raw.select(*columns)``, with each parse evaluated once per row.
+
+    The cleaning rules filter on parsed values; left alone, Catalyst pushes
+    those filters below the projection and copies the regular expressions
+    into every condition.  A one-element ``inline`` is a generator that
+    filters on its output cannot pass, so each text is parsed once.
+    """
+    return raw.select(F.inline(F.array(F.struct(*columns))))
+
+
 def parse_tasks(raw: DataFrame) -> DataFrame:
     """Typed columns from the raw text; unparseable values become NULL."""
     typed = [F.col(c) for c in ["task_id", "source_file", "region_id", *CATEGORY_COLUMNS]]
     parsed = [_parser(kind)(src).alias(dst) for src, (dst, kind) in PARSED_TEXT_COLUMNS.items()]
     forwarded = (~is_blank("forwarded_time")).alias("is_forwarded")
-    return raw.select(*typed, *parsed, forwarded)
+    return parse_once(raw, *typed, *parsed, forwarded)
 
 
 def drop_forwarded(df: DataFrame) -> DataFrame:
@@ -87,15 +98,11 @@ def range_checked(raw: DataFrame) -> DataFrame:
 
 def work_threshold(raw: DataFrame, q: float = TRIM_QUANTILE) -> tuple[int, float | None]:
     """``(n, threshold)``: the exact ``q`` quantile of work minutes after rules 1-4."""
-    needed = raw.select("forwarded_time", "measured_work_time", "measured_start_work_time",
-                        "measured_end_work_time")
     rows = keep_range(impute_work_minutes(drop_all_missing(
-        needed.select(
-            (~is_blank("forwarded_time")).alias("is_forwarded"),
-            parse_minutes("measured_work_time").alias("work_min"),
-            parse_time("measured_start_work_time").alias("work_start"),
-            parse_time("measured_end_work_time").alias("work_end"))
-        .where(~F.col("is_forwarded")))))
+        parse_once(raw.where(is_blank("forwarded_time")),
+                   parse_minutes("measured_work_time").alias("work_min"),
+                   parse_time("measured_start_work_time").alias("work_start"),
+                   parse_time("measured_end_work_time").alias("work_end")))))
     return exact_quantile(rows, "work_min", q)
 
 
