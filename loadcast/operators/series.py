@@ -122,23 +122,33 @@ def prepare_hourly_series(exported: DataFrame, calendar: DataFrame) -> DataFrame
 
 
 def fill_gaps_linear(sparse: DataFrame, measures, key: str = "series_id",
-                     ts: str = "ts") -> DataFrame:
+                     ts: str = "ts", chunk_hours: int = 8760) -> DataFrame:
     """Add the missing hours of series whose present rows have every measure.
 
     One ``lead`` over the sparse rows pairs each hour with the next present
-    one; ``explode`` then emits the hours in between with values on the
-    straight line joining the two.  The added rows come out of a narrow,
-    code-generated step, so long gaps cost no extra shuffle or window.
+    one; the hours in between get values on the straight line joining the
+    two.  A gap can be decades long, so each row's run of hours is first cut
+    into chunks of at most ``chunk_hours`` and the chunks are spread over
+    tasks by series and calendar bucket; every task then expands at most
+    ``chunk_hours`` per chunk in a narrow, code-generated step.  A series
+    holding most of the hours is therefore split over many tasks instead of
+    landing in one.
     """
     w = Window.partitionBy(key).orderBy(ts)
     parts = int(sparse.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # An explicit count keeps AQE from folding the small sparse input into one
+    # Explicit counts keep AQE from folding the small sparse input into one
     # task, which would then generate every added hour on its own.
     paired = sparse.repartition(parts, key).select(key, ts, *measures, F.lead(ts).over(w).alias("_next"),
                            *[F.lead(m).over(w).alias(f"_n_{m}") for m in measures])
     width = F.timestamp_diff("HOUR", F.col(ts), F.col("_next"))
-    offsets = F.sequence(F.lit(0).cast("long"), F.coalesce(width - 1, F.lit(0).cast("long")))
-    grid = paired.select("*", F.explode(offsets).alias("_k"))
+    run = F.coalesce(width, F.lit(1).cast("long"))
+    step = F.lit(chunk_hours).cast("long")
+    chunked = paired.select("*", F.explode(F.sequence(F.lit(0).cast("long"), run - 1, step)).alias("_c"))
+    bucket = F.floor((F.unix_micros(F.col(ts).cast("timestamp")) / 3_600_000_000 + F.col("_c"))
+                     / chunk_hours)
+    spread = chunked.repartition(parts, F.col(key), bucket)
+    offsets = F.sequence(F.col("_c"), F.least(F.col("_c") + step, run) - 1)
+    grid = spread.select("*", F.explode(offsets).alias("_k"))
     k, span = F.col("_k").cast("double"), width.cast("double")
     cols = [F.when(F.col("_k") == 0, F.col(m))
             .otherwise(F.col(m) + (F.col(f"_n_{m}") - F.col(m)) * k / span).alias(m)

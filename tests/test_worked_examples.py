@@ -90,6 +90,19 @@ def test_gap_fill_matches_window_interpolation(spark):
     assert ys(fast)[1] == pytest.approx(3.0)
 
 
+def test_gap_fill_chunks_give_the_same_rows(spark):
+    # Gaps of 1, 2, 4, 5 and 11 hours, a second short series and a series of one row.
+    hours = {"a": [(0, 1), (1, 5), (3, 7), (7, 2), (12, 12), (23, 0)], "b": [(2, 4), (4, 6)],
+             "c": [(5, 9)]}
+    rows = [(k, T0 + dt.timedelta(hours=h), float(v)) for k, hv in hours.items() for h, v in hv]
+    sparse = spark.createDataFrame(rows, "series_id string, ts timestamp_ntz, y double")
+    whole = SE.fill_gaps_linear(sparse, ["y"]).orderBy("series_id", "ts").collect()
+    for chunk in (1, 2, 3):
+        split = SE.fill_gaps_linear(sparse, ["y"], chunk_hours=chunk).orderBy("series_id", "ts")
+        assert split.collect() == whole
+    assert len(whole) == 24 + 3 + 1
+
+
 def test_round_hour_half_to_even(spark):
     df = spark.createDataFrame([(T0 + dt.timedelta(minutes=30),), (T0 + dt.timedelta(minutes=90),),
                                 (T0 + dt.timedelta(minutes=89),)], "t timestamp_ntz")
