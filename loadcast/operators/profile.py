@@ -2,9 +2,9 @@
 
 Statistics for many columns are computed in one aggregation over a long
 ``(dataset, column_name, value)`` layout, so adding columns adds rows, not
-passes.  Quartiles are exact by default (``percentile``); pass
-``exact=False`` for sketch quartiles when a single key holds billions of
-distinct values.
+passes.  Quartiles are exact by default, found by a sketch-guided range
+count that never gathers a column in one task; ``exact=False`` reads them
+from the sketch alone.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from itertools import product
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcast.operators.quantile import group_quantiles
+
 PROFILED_FROM = "2020-01-01 00:00:00"
 PROFILED_TO = "2024-04-30 00:00:00"
 
@@ -71,19 +73,31 @@ def to_values(df: DataFrame, cols, dataset: str | None = None,
 
 
 def numeric_profile(values: DataFrame, exact: bool = True) -> DataFrame:
-    """Count, mean, sample std, min, quartiles, max and sum per dataset and column."""
-    if exact:
-        quart = [F.percentile("value", q).alias(n) for q, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
-    else:
-        quart = [F.percentile_approx("value", q, 10_000).cast("double").alias(n)
-                 for q, n in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
+    """Count, mean, sample std, min, quartiles, max and sum per dataset and column.
+
+    Exact quartiles come from ``group_quantiles``, which never holds a whole
+    column in one task; ``exact=False`` reads them off one sketch instead.
+    """
+    keys = ["dataset", "column_name"]
+    quartiles = ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))
     # The sum is taken in exact decimal arithmetic, so the mean and sum do not
     # depend on the order rows arrive in.
-    exact = F.sum(F.col("value").cast("decimal(38,12)")).cast("double")
-    return values.groupBy("dataset", "column_name").agg(
-        F.count("value").alias("n"), (exact / F.count("value")).alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), *quart,
-        F.max("value").alias("max"), exact.alias("sum"))
+    total = F.sum(F.col("value").cast("decimal(38,12)")).cast("double")
+    stats = [F.count("value").alias("n"), (total / F.count("value")).alias("mean"),
+             F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
+             F.max("value").alias("max"), total.alias("sum")]
+    if not exact:
+        sketch = [F.percentile_approx("value", q, 10_000).cast("double").alias(n) for q, n in quartiles]
+        return values.groupBy(*keys).agg(*stats, *sketch).select(*keys, *PROFILE_COLUMNS)
+    found = group_quantiles(values, keys, [q for q, _ in quartiles])
+    wide = found.groupBy(*keys).agg(*[F.max(F.when(F.col("q") == q, F.col("quantile"))).alias(n)
+                                      for q, n in quartiles])
+    # One row per dataset and column on both sides.
+    return (values.groupBy(*keys).agg(*stats).join(wide, keys, "left")
+            .select(*keys, *PROFILE_COLUMNS))
+
+
+PROFILE_COLUMNS = ["n", "mean", "std", "min", "q25", "q50", "q75", "max", "sum"]
 
 
 def correlation_pairs(df: DataFrame, cols, dataset: str | None = None,

@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 INF = float("inf")
@@ -93,3 +93,98 @@ def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000
     return df.agg(F.count(column).alias("n_values"),
                   F.percentile_approx(F.col(column).cast("double"), q, accuracy)
                   .cast("double").alias("threshold"))
+
+
+def group_quantiles(values: DataFrame, keys: list[str], probs: list[float], value: str = "value",
+                    max_bracket: int = 1_000_000) -> DataFrame:
+    """Exact linearly interpolated quantiles of ``value`` for every group of ``keys``.
+
+    Returns ``(*keys, q, quantile)`` with the value at position ``(n - 1) * q``
+    of each group's sorted non-null values, as Spark's ``percentile`` does,
+    but without holding any group in one task:
+
+    1. the largest group size sets the sketch accuracy, so that the rank
+       error of ``percentile_approx`` is a small fraction of ``max_bracket``;
+    2. one sketch per group gives, for each ``q``, a value range that holds
+       the two wanted ranks (a group of at most ``max_bracket`` values uses
+       its whole range);
+    3. one pass counts the values below each range and the occurrences of
+       each distinct value inside it (map-side combined), and a running sum
+       over those few rows finds the exact values at the two ranks.
+
+    Every range is checked (values below it at most rank ``k``, values up to
+    its top at least ``k + 2``); ranges that fail are widened and recounted,
+    so the answer is exact whatever the sketch returns.
+    """
+    from loadcast.operators.joins import broadcast_if_small
+    from loadcast.workspace import cut_lineage
+
+    v = values.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    sizes = v.groupBy(*keys).agg(F.count("*").alias("_n"))
+    n_max = sizes.agg(F.max("_n")).first()[0]
+    if not n_max:
+        return values.sparkSession.createDataFrame(
+            [], values.select(*keys).schema.add("q", "double").add("quantile", "double"))
+    accuracy = int(min(max(10_000, math.ceil(8 * n_max / max_bracket)), 10_000_000))
+    margin = 4.0 / accuracy
+    done = None
+    pending = list(range(len(probs)))
+    todo = None
+    while True:
+        lows = [max(0.0, probs[i] - margin) for i in pending]
+        highs = [min(1.0, probs[i] + margin) for i in pending]
+        sketch = v.groupBy(*keys).agg(
+            F.count("*").alias("_n"),
+            F.percentile_approx("_v", lows + highs, accuracy).alias("_edges"))
+        per_q = F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(float(probs[i])).alias("q"),
+                                   F.lit(j).alias("_j")) for j, i in enumerate(pending)])
+        brackets = sketch.select(*keys, "_n", "_edges", F.inline(per_q))
+        if todo is not None:
+            brackets = brackets.join(todo, [*keys, "_qi"], "left_semi")
+        pos = (F.col("_n") - 1) * F.col("q")
+        width = len(pending)
+        # A group of at most max_bracket values is its own range.
+        small = F.col("_n") <= max_bracket
+        brackets = brackets.select(
+            *keys, "_qi", "q", "_n", F.floor(pos).cast("long").alias("_k"),
+            (pos - F.floor(pos)).alias("_frac"),
+            F.element_at("_edges", F.col("_j") + 1).alias("_lo"),
+            F.element_at("_edges", F.col("_j") + width + 1).alias("_hi"))
+        brackets = brackets.select(
+            *keys, "_qi", "q", "_n", "_k", "_frac",
+            F.when(small | (F.lit(margin) >= F.col("q")), F.lit(float("-inf")))
+            .otherwise(F.col("_lo")).alias("_lo"),
+            F.when(small | (F.col("q") + F.lit(margin) >= 1), F.lit(float("inf")))
+            .otherwise(F.col("_hi")).alias("_hi"))
+        # One row per group and wanted quantile; broadcast while that is small.
+        ranges = broadcast_if_small(brackets, 200_000)
+        counted = (v.join(ranges, keys).where(F.col("_v") <= F.col("_hi"))
+                   .groupBy(*keys, "_qi", "q", "_n", "_k", "_frac",
+                            F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv"))
+                   .agg(F.count("*").alias("_c")))
+        group = [*keys, "_qi"]
+        below = (counted.where(F.col("_bv").isNull())
+                 .select(*group, F.col("_c").alias("_below")))
+        inside = counted.where(F.col("_bv").isNotNull()).join(below, group, "left")
+        w = Window.partitionBy(*group).orderBy("_bv").rowsBetween(Window.unboundedPreceding, 0)
+        inside = inside.select("*", (F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_c").over(w))
+                               .alias("_cum"))
+        found = inside.groupBy(*keys, "_qi", "q", "_n", "_k", "_frac").agg(
+            F.max(F.coalesce(F.col("_below"), F.lit(0))).alias("_below"),
+            F.max("_cum").alias("_upto"),
+            F.min(F.when(F.col("_cum") >= F.col("_k") + 1, F.col("_bv"))).alias("_x0"),
+            F.min(F.when(F.col("_cum") >= F.col("_k") + 2, F.col("_bv"))).alias("_x1"))
+        ok = ((F.col("_below") <= F.col("_k"))
+              & (F.col("_upto") >= F.least(F.col("_k") + 2, F.col("_n"))))
+        found = cut_lineage(found.select("*", ok.alias("_ok")))
+        good = found.where("_ok").select(
+            *keys, "q", (F.col("_x0") + F.col("_frac") * (F.coalesce("_x1", "_x0") - F.col("_x0")))
+            .alias("quantile"))
+        done = good if done is None else done.unionByName(good)
+        # Groups whose range missed a rank (not found at all, or found and failed).
+        missed = (brackets.select(*group).join(found.where("_ok").select(*group), group, "left_anti"))
+        if margin >= 1.0 or missed.isEmpty():
+            return done
+        todo = cut_lineage(missed)
+        pending = sorted(r[0] for r in todo.select("_qi").distinct().collect())
+        margin *= 4
