@@ -86,13 +86,25 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """One folder per value of ``by``; each task writes only its own keys."""
-    df.repartition(*by).write.mode("overwrite").partitionBy(*by).parquet(path)
+def write_partitioned(df: DataFrame, path: str, by: list[str], tasks_per_key: int = 8) -> None:
+    """One folder per value of ``by``.
+
+    Rows go to tasks by key and by a hash of the whole row, so a key holding
+    most of the rows is written by up to ``tasks_per_key`` tasks instead of
+    one, and a retried task sends every row where the first attempt did.
+    """
+    salt = F.pmod(F.xxhash64(*df.columns), F.lit(tasks_per_key))
+    (df.repartition(*[F.col(c) for c in by], salt)
+     .write.mode("overwrite").partitionBy(*by).parquet(path))
 
 
 def write_results(df: DataFrame, path: str, keys: list[str], order: str, fields: list[str]) -> None:
-    """JSON records per key with the rows of each key as an array ordered by ``order``."""
+    """JSON records per key with the rows of each key as an array ordered by ``order``.
+
+    Meant for result sets of bounded size per key, such as one forecast
+    horizon per model, series and metric; raw rows belong in
+    ``write_partitioned``.
+    """
     rows = F.array_sort(F.collect_list(F.struct(order, *fields)))
     df.groupBy(*keys).agg(rows.alias("rows")).write.mode("overwrite").json(path)
 
