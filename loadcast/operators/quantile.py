@@ -96,7 +96,7 @@ def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000
 
 
 def group_quantiles(values: DataFrame, keys: list[str], probs: list[float], value: str = "value",
-                    max_bracket: int = 1_000_000) -> DataFrame:
+                    max_bracket: int = 100_000) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` for every group of ``keys``.
 
     Returns ``(*keys, q, quantile)`` with the value at position ``(n - 1) * q``
@@ -125,7 +125,7 @@ def group_quantiles(values: DataFrame, keys: list[str], probs: list[float], valu
     if not n_max:
         return values.sparkSession.createDataFrame(
             [], values.select(*keys).schema.add("q", "double").add("quantile", "double"))
-    accuracy = int(min(max(10_000, math.ceil(8 * n_max / max_bracket)), 10_000_000))
+    accuracy = int(min(max(10_000, math.ceil(8 * n_max / max_bracket)), 1_000_000))
     margin = 4.0 / accuracy
     done = None
     pending = list(range(len(probs)))

@@ -100,10 +100,10 @@ def numeric_profile(spark: SparkSession, tables: str) -> DataFrame:
     """Statistics with exact quartiles per dataset and numeric column.
 
     The exact quartiles read the values several times, so the long value
-    table is checkpointed once instead of re-parsing the exports per pass.
+    table is written once instead of re-parsing the exports per pass.
     """
-    from loadcast.workspace import cut_lineage
-    return P.numeric_profile(cut_lineage(_profile_values(spark, tables))).select(
+    from loadcast.workspace import materialize
+    return P.numeric_profile(materialize(_profile_values(spark, tables), "profile_values")).select(
         "dataset", "column_name", F.col("n").cast("long"), "mean", "std", "min", "q25", "q50",
         "q75", "max", "sum")
 
