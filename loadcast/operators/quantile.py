@@ -119,8 +119,10 @@ def group_quantiles(values: DataFrame, keys: list[str], probs: list[float], valu
     from loadcast.operators.joins import broadcast_if_small
     from loadcast.workspace import cut_lineage
 
-    v = values.select(*keys, F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    sizes = v.groupBy(*keys).agg(F.count("*").alias("_n"))
+    # The group is one struct column: joins on it match NULL key fields too.
+    v = values.select(F.struct(*keys).alias("_g"), F.col(value).cast("double").alias("_v")) \
+        .where(F.col("_v").isNotNull())
+    sizes = v.groupBy("_g").agg(F.count("*").alias("_n"))
     n_max = sizes.agg(F.max("_n")).first()[0]
     if not n_max:
         return values.sparkSession.createDataFrame(
@@ -133,43 +135,43 @@ def group_quantiles(values: DataFrame, keys: list[str], probs: list[float], valu
     while True:
         lows = [max(0.0, probs[i] - margin) for i in pending]
         highs = [min(1.0, probs[i] + margin) for i in pending]
-        sketch = v.groupBy(*keys).agg(
+        sketch = v.groupBy("_g").agg(
             F.count("*").alias("_n"),
             F.percentile_approx("_v", lows + highs, accuracy).alias("_edges"))
         per_q = F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(float(probs[i])).alias("q"),
                                    F.lit(j).alias("_j")) for j, i in enumerate(pending)])
-        brackets = sketch.select(*keys, "_n", "_edges", F.inline(per_q))
+        brackets = sketch.select("_g", "_n", "_edges", F.inline(per_q))
         if todo is not None:
-            brackets = brackets.join(todo, [*keys, "_qi"], "left_semi")
+            brackets = brackets.join(todo, ["_g", "_qi"], "left_semi")
         pos = (F.col("_n") - 1) * F.col("q")
         width = len(pending)
         # A group of at most max_bracket values is its own range.
         small = F.col("_n") <= max_bracket
         brackets = brackets.select(
-            *keys, "_qi", "q", "_n", F.floor(pos).cast("long").alias("_k"),
+            "_g", "_qi", "q", "_n", F.floor(pos).cast("long").alias("_k"),
             (pos - F.floor(pos)).alias("_frac"),
             F.element_at("_edges", F.col("_j") + 1).alias("_lo"),
             F.element_at("_edges", F.col("_j") + width + 1).alias("_hi"))
         brackets = brackets.select(
-            *keys, "_qi", "q", "_n", "_k", "_frac",
+            "_g", "_qi", "q", "_n", "_k", "_frac",
             F.when(small | (F.lit(margin) >= F.col("q")), F.lit(float("-inf")))
             .otherwise(F.col("_lo")).alias("_lo"),
             F.when(small | (F.col("q") + F.lit(margin) >= 1), F.lit(float("inf")))
             .otherwise(F.col("_hi")).alias("_hi"))
         # One row per group and wanted quantile; broadcast while that is small.
         ranges = broadcast_if_small(brackets, 200_000)
-        counted = (v.join(ranges, keys).where(F.col("_v") <= F.col("_hi"))
-                   .groupBy(*keys, "_qi", "q", "_n", "_k", "_frac",
+        counted = (v.join(ranges, "_g").where(F.col("_v") <= F.col("_hi"))
+                   .groupBy("_g", "_qi", "q", "_n", "_k", "_frac",
                             F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv"))
                    .agg(F.count("*").alias("_c")))
-        group = [*keys, "_qi"]
+        group = ["_g", "_qi"]
         below = (counted.where(F.col("_bv").isNull())
                  .select(*group, F.col("_c").alias("_below")))
         inside = counted.where(F.col("_bv").isNotNull()).join(below, group, "left")
         w = Window.partitionBy(*group).orderBy("_bv").rowsBetween(Window.unboundedPreceding, 0)
         inside = inside.select("*", (F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_c").over(w))
                                .alias("_cum"))
-        found = inside.groupBy(*keys, "_qi", "q", "_n", "_k", "_frac").agg(
+        found = inside.groupBy("_g", "_qi", "q", "_n", "_k", "_frac").agg(
             F.max(F.coalesce(F.col("_below"), F.lit(0))).alias("_below"),
             F.max("_cum").alias("_upto"),
             F.min(F.when(F.col("_cum") >= F.col("_k") + 1, F.col("_bv"))).alias("_x0"),
@@ -177,9 +179,9 @@ def group_quantiles(values: DataFrame, keys: list[str], probs: list[float], valu
         ok = ((F.col("_below") <= F.col("_k"))
               & (F.col("_upto") >= F.least(F.col("_k") + 2, F.col("_n"))))
         found = cut_lineage(found.select("*", ok.alias("_ok")))
-        good = found.where("_ok").select(
-            *keys, "q", (F.col("_x0") + F.col("_frac") * (F.coalesce("_x1", "_x0") - F.col("_x0")))
-            .alias("quantile"))
+        between = F.col("_x0") + F.col("_frac") * (F.coalesce("_x1", "_x0") - F.col("_x0"))
+        good = found.where("_ok").select(*[F.col("_g")[k].alias(k) for k in keys], "q",
+                                         between.alias("quantile"))
         done = good if done is None else done.unionByName(good)
         # Groups whose range missed a rank (not found at all, or found and failed).
         missed = (brackets.select(*group).join(found.where("_ok").select(*group), group, "left_anti"))

@@ -13,11 +13,12 @@ def values(spark):
     rnd = random.Random(7)
     rows = []
     # Groups of one, two and seven values, a large group heavy with ties, a
-    # group of three repeated values, and a group holding only NULL.
+    # group of three repeated values, a group holding only NULL and a group
+    # whose key is NULL.
     for g, n in [("one", 1), ("two", 2), ("seven", 7), ("ties", 4000)]:
         rows += [(g, float(rnd.choice([0, 0, 0, 1, 2.5, rnd.random() * 100]))) for _ in range(n)]
     rows += [("cycle", float(i % 3)) for i in range(3000)]
-    rows += [("empty", None), ("seven", None)]
+    rows += [("empty", None), ("seven", None), (None, 3.0), (None, 1.0), (None, 2.0)]
     return spark.createDataFrame(rows, "g string, value double")
 
 
