@@ -158,8 +158,9 @@ def group_quantiles(values: DataFrame, keys: list[str], probs: list[float], valu
             .otherwise(F.col("_lo")).alias("_lo"),
             F.when(small | (F.col("q") + F.lit(margin) >= 1), F.lit(float("inf")))
             .otherwise(F.col("_hi")).alias("_hi"))
-        # One row per group and wanted quantile; broadcast while that is small.
-        ranges = broadcast_if_small(brackets, 200_000)
+        # One row per group and wanted quantile, kept so the sketch pass runs
+        # once; broadcast while that is small.
+        ranges = broadcast_if_small(cut_lineage(brackets), 200_000)
         counted = (v.join(ranges, "_g").where(F.col("_v") <= F.col("_hi"))
                    .groupBy("_g", "_qi", "q", "_n", "_k", "_frac",
                             F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv"))
@@ -184,7 +185,7 @@ def group_quantiles(values: DataFrame, keys: list[str], probs: list[float], valu
                                          between.alias("quantile"))
         done = good if done is None else done.unionByName(good)
         # Groups whose range missed a rank (not found at all, or found and failed).
-        missed = (brackets.select(*group).join(found.where("_ok").select(*group), group, "left_anti"))
+        missed = ranges.select(*group).join(found.where("_ok").select(*group), group, "left_anti")
         if margin >= 1.0 or missed.isEmpty():
             return done
         todo = cut_lineage(missed)
