@@ -48,6 +48,22 @@ def series_bounds(df: DataFrame, key: str = "series_id", ts: str = "ts") -> Data
                     (F.col("n_rows") - F.col("n_hours")).cast("long").alias("n_repeated"))
 
 
+def fill_coverage(sparse: DataFrame, key: str = "series_id", ts: str = "ts") -> DataFrame:
+    """Span, present hours and interpolated share of the gap-free series built from ``sparse``.
+
+    The gap-free series has one row per hour from a series' first to its
+    last present hour, so its filler is read from the sparse rows with one
+    aggregate per series, without generating the added hours.
+    """
+    b = sparse.groupBy(key).agg(F.min(ts).alias("first_ts"), F.max(ts).alias("last_ts"),
+                                F.count_distinct(ts).alias("n_present_hours"))
+    span = (F.timestamp_diff("HOUR", F.col("first_ts"), F.col("last_ts")) + 1).cast("long")
+    filled = span - F.col("n_present_hours")
+    return b.select(key, "first_ts", "last_ts", span.alias("n_hours"),
+                    F.col("n_present_hours").cast("long"), filled.cast("long").alias("n_filled_hours"),
+                    (filled / span).cast("double").alias("filled_share"))
+
+
 def densify(df: DataFrame, measures=MEASURES, key: str = "series_id", ts: str = "ts",
             step_hours: int = 1) -> DataFrame:
     """Add every missing step between each series' own first and last time.

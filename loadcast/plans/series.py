@@ -34,6 +34,16 @@ SELECT series_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_rows,
        count(*) - count(DISTINCT ts) AS n_repeated
 FROM hourly_series GROUP BY series_id"""
 
+HOURLY_SERIES_COVERAGE_SQL = "WITH " + S.HOURLY_CTE + """,
+spans AS (
+  SELECT series_id, min(ts) AS first_ts, max(ts) AS last_ts,
+         date_diff('hour', min(ts), max(ts)) + 1 AS n_hours, count(DISTINCT ts) AS n_present_hours
+  FROM hourly_sparse GROUP BY series_id)
+SELECT series_id, first_ts, last_ts, n_hours, n_present_hours,
+       n_hours - n_present_hours AS n_filled_hours,
+       CAST(n_hours - n_present_hours AS DOUBLE) / n_hours AS filled_share
+FROM spans"""
+
 DENSIFY_HOURS_SQL = "WITH " + S.PREPARED_CTE + """
 SELECT series_id, ts, present, incidents, work_min, travel_min, home_travel_min FROM dense"""
 
@@ -96,6 +106,17 @@ def hourly_workload_by_region(spark: SparkSession, tables: str) -> DataFrame:
                                        T.holiday_calendar(spark, tables))
 
 
+def hourly_series_coverage(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of each gap-free hourly series is interpolated filler.
+
+    Per series: first and last hour, hour count, hours with incidents and
+    the share of added hours, computed from the sparse hourly workload, so
+    a series stretched by a stray 1970 or 2099 creation time shows up
+    before anyone builds or models it.
+    """
+    return SE.fill_coverage(H.hourly_workload(clean_incidents(spark, tables)))
+
+
 def _built_series(spark: SparkSession, tables: str) -> DataFrame:
     cal = T.holiday_calendar(spark, tables)
     sparse = H.hourly_workload(clean_incidents(spark, tables))

@@ -19,6 +19,7 @@ CASES = [
     (series.build_hourly_series, series.BUILD_HOURLY_SERIES_SQL),
     (series.split_hourly_series, series.SPLIT_HOURLY_SERIES_SQL),
     (series.series_bounds, series.SERIES_BOUNDS_SQL),
+    (series.hourly_series_coverage, series.HOURLY_SERIES_COVERAGE_SQL),
     (series.densify_hours, series.DENSIFY_HOURS_SQL),
     (series.prepare_hourly_series, series.PREPARE_HOURLY_SERIES_SQL),
     (series.series_to_long, series.SERIES_TO_LONG_SQL),

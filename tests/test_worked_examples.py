@@ -103,6 +103,18 @@ def test_gap_fill_chunks_give_the_same_rows(spark):
     assert len(whole) == 24 + 3 + 1
 
 
+def test_fill_coverage_counts_the_rows_gap_filling_adds(spark):
+    hours = {"a": [(0, 1), (3, 7), (4, 2), (9, 12)], "b": [(5, 1)]}
+    rows = [(k, T0 + dt.timedelta(hours=h), float(v)) for k, hv in hours.items() for h, v in hv]
+    sparse = spark.createDataFrame(rows, "series_id string, ts timestamp_ntz, y double")
+    cov = {r["series_id"]: r for r in SE.fill_coverage(sparse).collect()}
+    built = {r["series_id"]: r["count"]
+             for r in SE.fill_gaps_linear(sparse, ["y"]).groupBy("series_id").count().collect()}
+    assert {k: r["n_hours"] for k, r in cov.items()} == built == {"a": 10, "b": 1}
+    assert cov["a"]["n_filled_hours"] == 6 and cov["a"]["filled_share"] == pytest.approx(0.6)
+    assert cov["b"]["filled_share"] == 0.0
+
+
 def test_round_hour_half_to_even(spark):
     df = spark.createDataFrame([(T0 + dt.timedelta(minutes=30),), (T0 + dt.timedelta(minutes=90),),
                                 (T0 + dt.timedelta(minutes=89),)], "t timestamp_ntz")
