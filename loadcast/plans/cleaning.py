@@ -9,7 +9,8 @@ from loadcast.functions.calendar import round_hour
 from loadcast.operators import clean as C
 from loadcast.plans import sql_parts as S
 from loadcast.sources import tables as T
-from loadcast.workspace import run_dir
+from loadcast.operators.quantile import exact_quantile
+from loadcast.workspace import materialize, run_dir
 
 CLEAN_INCIDENTS_SQL = "WITH " + S.CLEAN_CTE + "\nSELECT * FROM clean"
 
@@ -71,7 +72,12 @@ def build_clean_incidents(spark: SparkSession, tables: str) -> DataFrame:
     the jobs that continue from it.
     """
     raw, cal = _inputs(spark, tables)
-    clean, _ = C.clean_incidents(raw, cal)
+    # Rules 1-4 are per row; their typed output is written once, so the raw
+    # text is read and parsed a single time and the threshold passes read
+    # one Parquet column instead of the exports.
+    checked = materialize(C.range_checked(raw), "clean_incidents_checked")
+    _, threshold = exact_quantile(checked, "work_min", C.TRIM_QUANTILE)
+    clean = C.finish_clean(checked, threshold, cal)
     out = run_dir(spark, "clean_incidents")
     clean.write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*C.CLEAN_COLUMNS)
