@@ -6,6 +6,11 @@ range holds more than ``max_local`` values it is cut into ``splits`` buckets
 by an approximate sketch, the buckets are counted (a tiny aggregate), and
 the range shrinks to the bucket holding the wanted rank.  Only a range of at
 most ``max_local`` values is ever sorted in one task.
+
+``group_quantiles`` does the same for many groups at once (one column per
+group in the numeric profile): a sketch per group brackets the wanted ranks
+and one counting pass reads the exact values, in a fixed number of passes
+whatever the number of groups.
 """
 
 from __future__ import annotations
