@@ -86,16 +86,15 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
         writer.parquet(path)
 
 
-def write_partitioned(df: DataFrame, path: str, by: list[str], tasks_per_key: int = 8) -> None:
+def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
     """One folder per value of ``by``.
 
-    Rows go to tasks by key and by a hash of the whole row, so a key holding
-    most of the rows is written by up to ``tasks_per_key`` tasks instead of
-    one, and a retried task sends every row where the first attempt did.
+    The ``rebalance`` hint groups rows by key and lets adaptive execution
+    size the writer tasks from the measured shuffle: a key holding a third
+    of the rows is split over as many tasks as its size needs, and small
+    keys share tasks instead of leaving many tiny files.
     """
-    salt = F.pmod(F.xxhash64(*df.columns), F.lit(tasks_per_key))
-    (df.repartition(*[F.col(c) for c in by], salt)
-     .write.mode("overwrite").partitionBy(*by).parquet(path))
+    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
 
 
 def write_results(df: DataFrame, path: str, keys: list[str], order: str, fields: list[str]) -> None:

@@ -61,3 +61,22 @@ def test_result_files_from_folders(spark):
     assert metrics["sarima"]["mae"] == 2.5 and metrics["lstm"]["mae"] == 3.0
     assert metrics["lstm"]["mape"] is None and metrics["lstm"]["valid"]
     assert len(metrics) == 2
+
+
+def test_partitioned_write_spreads_a_hot_key(spark):
+    # One key holds nearly every row, with repeated rows among them.
+    rows = [("hot", i % 500, float(i)) for i in range(2000)] + [("hot", 1, 1.0)] * 3 + [("cold", 0, 0.0)]
+    df = spark.createDataFrame(rows, "series_id string, k int, v double")
+    out = os.path.join(tempfile.mkdtemp(prefix="loadcast-part-"), "out")
+    # A tiny target task size makes this small key count as oversized.
+    key = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2k")
+    try:
+        X.write_partitioned(df.repartition(8), out, ["series_id"])
+    finally:
+        spark.conf.set(key, before)
+    back = spark.read.parquet(out)
+    assert sorted(tuple(r) for r in back.select("series_id", "k", "v").collect()) == sorted(rows)
+    files = [f for f in os.listdir(os.path.join(out, "series_id=hot")) if f.endswith(".parquet")]
+    assert len(files) > 1
