@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcast.operators.joins import with_each
+
 RESULT_MODELS = ["sarima", "sarimax", "fb_prophet", "algorithmic_approach", "lstm"]
 # plots/<model>/params/<series>.csv_<measure>_params.json; the series ends at the first ".csv_".
 PATH_PATTERN = r"^plots/([^/]+)/params/(.*?)[.]csv_(.*)_params[.]json$"
@@ -49,9 +51,8 @@ def score_grid(metrics: DataFrame, models=RESULT_MODELS, fill_zero: bool = False
 
     ``fill_zero=True`` turns missing scores into 0, as an older leaderboard did.
     """
-    spark = metrics.sparkSession
-    model_df = spark.createDataFrame([(m,) for m in models], "model string")
-    cells = metrics.select(*GRID_KEY).distinct().crossJoin(F.broadcast(model_df))
+    cells = with_each(metrics.select(*GRID_KEY).distinct(), [{"model": m} for m in models],
+                      {"model": "string"})
     joined = cells.join(metrics.select("model", *GRID_KEY, "mae", "mape"),
                         ["model", *GRID_KEY], "left")
     mae, mape = F.col("mae"), F.col("mape")

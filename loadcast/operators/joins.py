@@ -16,3 +16,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def with_each(df: DataFrame, entries: list[dict], types: dict[str, str]) -> DataFrame:
+    """``df`` with every row repeated once per entry of a fixed parameter list.
+
+    For fanning tasks out over a model grid or a set of evaluation points:
+    the entries are a literal array that ``inline`` expands inside each
+    task, so there is no join, no broadcast and no shuffle, and the output
+    grows only by the (fixed) number of entries.
+    """
+    structs = [F.struct(*[F.lit(e[name]).cast(kind).alias(name) for name, kind in types.items()])
+               for e in entries]
+    return df.select("*", F.inline(F.array(*structs)))

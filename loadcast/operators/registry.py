@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadcast.operators.joins import with_each
+
 
 KEY = ["model", "series_id", "metric"]
 MODELS = ["sarima", "sarimax", "manual_sarima", "manual_sarimax", "lstm"]
@@ -41,12 +43,12 @@ def best_candidate(registry: DataFrame, key=KEY) -> DataFrame:
 def task_grid(series: DataFrame, models=MODELS, metrics=METRICS) -> DataFrame:
     """Every series times every metric and model.
 
-    The model-metric grid has a fixed size, so crossing it with the series
-    is a broadcast nested loop, one output row per task.
+    The model-metric grid has a fixed size, so each series row is expanded
+    in place, one output row per task.
     """
-    grid = series.sparkSession.createDataFrame(
-        [(m, x) for m in models for x in metrics], "model string, metric string")
-    return series.select("series_id").distinct().crossJoin(F.broadcast(grid))
+    grid = [{"model": m, "metric": x} for m in models for x in metrics]
+    return with_each(series.select("series_id").distinct(), grid,
+                     {"model": "string", "metric": "string"})
 
 
 def pending(tasks: DataFrame, registry: DataFrame, key=KEY) -> DataFrame:

@@ -21,6 +21,7 @@ from loadcast.operators import diagnostics as D
 from loadcast.operators import evaluate as E
 from loadcast.operators import registry as R
 from loadcast.operators import series as SE
+from loadcast.operators.joins import with_each
 from loadcast.plans.series import long_series, prepared_series
 from loadcast.sources import tables as T
 from loadcast.sources.registry import RegistryStore
@@ -42,9 +43,14 @@ def d_orders(data: DataFrame) -> DataFrame:
     return D.differencing_order(D.stationarity_tests(data.where(F.col("segment") == "train")))
 
 
-def _grid(spark: SparkSession) -> DataFrame:
-    rows = [(i, o.p, o.q, o.sp, o.sd, o.sq, o.period) for i, o in enumerate(A.grid_orders(0))]
-    return spark.createDataFrame(rows, "candidate int, p int, q int, sp int, sd int, sq int, period int")
+_GRID_TYPES = {name: "int" for name in ("candidate", "p", "q", "sp", "sd", "sq", "period")}
+
+
+def _with_grid(df: DataFrame) -> DataFrame:
+    """Each row once per candidate order of the 72-order grid."""
+    entries = [{"candidate": i, "p": o.p, "q": o.q, "sp": o.sp, "sd": o.sd, "sq": o.sq, "period": o.period}
+               for i, o in enumerate(A.grid_orders(0))]
+    return with_each(df, entries, _GRID_TYPES)
 
 
 def _scores(fits: DataFrame, data: DataFrame) -> DataFrame:
@@ -74,7 +80,7 @@ def grid_search(spark: SparkSession, tables: str, exog: bool) -> DataFrame:
     model = "manual_sarimax" if exog else "manual_sarima"
     data = cut_lineage(holdout_data(spark, tables))
     d = d_orders(data).where(F.col("status") == "ok").select(*KEYS, "d")
-    candidates = d.crossJoin(F.broadcast(_grid(spark)))
+    candidates = _with_grid(d)
     fits = cut_lineage(A.fit_candidates(data, candidates, model, A.EXOG if exog else []))
     best = A.best_candidates(fits)
     scored = best.join(_scores(best, data).drop("model"), KEYS, "left")
@@ -231,10 +237,11 @@ def residual_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
     hist = (res.withColumn("bin", F.least(F.greatest(F.floor((F.col("z") + 4) / 0.4), F.lit(0)), F.lit(19)))
             .groupBy(*keys, "bin").agg(F.count("*").cast("double").alias("value"))
             .select(*keys, F.lit("histogram").alias("kind"), (F.col("bin") * 0.4 - 3.8).alias("x"), "value"))
-    grid = spark.range(41).select((F.col("id") * 0.2 - 4).alias("x"))
     n = F.count("*").over(Window.partitionBy(*keys))
     bw = res.withColumn("bw", 1.06 * F.pow(n, F.lit(-0.2)))
-    dens = (bw.crossJoin(F.broadcast(grid))
+    # 41 evaluation points from -4 to 4 in steps of 0.2.
+    points = [{"x": i * 0.2 - 4} for i in range(41)]
+    dens = (with_each(bw, points, {"x": "double"})
             .groupBy(*keys, "x").agg((F.sum(F.exp(-0.5 * F.pow((F.col("x") - F.col("z")) / F.col("bw"), 2)))
                                       / (F.count("*") * F.first("bw") * (2 * 3.141592653589793) ** 0.5)).alias("value"))
             .select(*keys, F.lit("density").alias("kind"), "x", "value"))

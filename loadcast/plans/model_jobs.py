@@ -9,6 +9,7 @@ from loadcast.operators import additive as AD
 from loadcast.operators import baseline as B
 from loadcast.operators import evaluate as E
 from loadcast.operators import series as SE
+from loadcast.operators.joins import with_each
 from loadcast.plans.series import long_series
 from loadcast.workspace import cut_lineage, run_dir
 
@@ -86,8 +87,7 @@ def lstm_search(spark: SparkSession, tables: str, store: str | None = None) -> D
     store = store or _lstm_store(spark, tables)
     features = cut_lineage(SE.lag_features(long_series(spark, tables)))
     keys = features.select(*KEYS).distinct()
-    grid = spark.createDataFrame([(c.index,) for c in L.candidate_grid()], "candidate int")
-    tasks = keys.crossJoin(F.broadcast(grid))
+    tasks = with_each(keys, [{"candidate": c.index} for c in L.candidate_grid()], {"candidate": "int"})
     try:
         done = spark.read.parquet(store).select(*KEYS, "candidate")
         tasks = tasks.join(done, [*KEYS, "candidate"], "left_anti")
