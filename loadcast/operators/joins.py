@@ -26,6 +26,9 @@ def with_each(df: DataFrame, entries: list[dict], types: dict[str, str]) -> Data
     task, so there is no join, no broadcast and no shuffle, and the output
     grows only by the (fixed) number of entries.
     """
+    if not entries:
+        # Like a join with an empty side: no rows, the same columns.
+        return df.select("*", *[F.lit(None).cast(kind).alias(name) for name, kind in types.items()]).limit(0)
     structs = [F.struct(*[F.lit(e[name]).cast(kind).alias(name) for name, kind in types.items()])
                for e in entries]
     return df.select("*", F.inline(F.array(*structs)))

@@ -184,3 +184,13 @@ def test_numeric_columns_skip_text_and_booleans(spark):
                                "a int, b double, c string, d boolean")
     assert numeric_columns(df) == ["a", "b"]
     assert drop_incomplete(df, numeric_columns(df)).count() == 1
+
+
+def test_with_each_repeats_rows_per_entry(spark):
+    from loadcast.operators.joins import with_each
+    df = spark.createDataFrame([("a",), ("b",), ("b",)], "k string")
+    out = with_each(df, [{"m": "x", "i": 1}, {"m": "y", "i": 2}], {"m": "string", "i": "int"})
+    assert sorted(tuple(r) for r in out.collect()) == sorted(
+        [(k, m, i) for k in ("a", "b", "b") for m, i in (("x", 1), ("y", 2))])
+    empty = with_each(df, [], {"m": "string", "i": "int"})
+    assert empty.columns == ["k", "m", "i"] and empty.count() == 0
