@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.llm.components import connected_components
-from loadcast.llm.shingles import BASE, linked_groups, mixed, shingle_sets
+from loadcast.llm.set_links import confirmed_links, key_groups
+from loadcast.llm.shingles import BASE, mixed, shingle_sets
 from loadcast.llm.text_batches import slices
 from loadcast.session import ship_package
 from loadcast.sources.tables import read_table
@@ -25,8 +26,6 @@ from loadcast.workspace import materialize
 
 CHUNKS, CHUNK_SLOTS = 6, 5
 SLOTS = CHUNKS * CHUNK_SLOTS
-#: Shingles of one block in the exact comparison (8 bytes each).
-BLOCK_SHINGLES = 200_000
 _FACTORS = mixed(np.arange(1, SLOTS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -68,42 +67,19 @@ def _candidate_groups(classes: DataFrame) -> DataFrame:
                 found = chunk_keys(np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint16).reshape(-1, SLOTS))
                 yield pa.RecordBatch.from_arrays([pa.array(found.reshape(-1)), pa.array(np.repeat(batch.column("node").to_numpy(), SLOTS))], ["key", "node"])
 
-    keyed = classes.select("node", "signature").mapInArrow(keys, "key long, node long")
-    # Every member is tied to the first one under its key: as many links as members, not pairs.
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last").select("key", "b")
-    return connected_components(keyed.join(hubs, "key").select(F.col("node").alias("a"), "b"))
+    return key_groups(classes.select("node", "signature").mapInArrow(keys, "key long, node long"))
 
 
-def _confirmed_links(docs: DataFrame, groups: DataFrame, sizes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links (a, b) that join all documents of a group which full sets connect.
-
-    Large groups are dealt out in blocks, and every two blocks meet in one
-    task, so no task holds more than two blocks however large a group is.
-    """
-    members = groups.join(sizes, "node")
-    blocks = members.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    placed = members.join(blocks, "component").select(F.col("node").alias("doc_id"), "component", "blocks", own.alias("own"))
-
+def _full_sets(docs: DataFrame, groups: DataFrame, words: int) -> DataFrame:
+    """The shingle sets of the grouped documents, from their whole texts."""
     def sets(batches):
         for batch in slices(batches):
             found = shingle_sets(batch.column("text").to_pylist(), words)
-            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("doc_id", "component", "blocks", "own")), pa.array([s.tobytes() for s in found], pa.binary())],
-                                             ["doc_id", "component", "blocks", "own", "shingles"])
-
-    full = docs.select("doc_id", "text").join(placed, "doc_id").mapInArrow(sets, "doc_id long, component long, blocks int, own int, shingles binary")
-    other = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x <> own))"))
-    met = full.select("*", other.alias("other")).select("doc_id", "component", "shingles", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-
-    def compare(table: pa.Table) -> pa.Table:
-        ids = table["doc_id"].to_numpy()
-        order = np.argsort(ids, kind="stable")
-        stored = table["shingles"].to_pylist()
-        group = linked_groups([np.frombuffer(stored[k], np.uint64) for k in order], percent)
-        linked = np.flatnonzero(group != np.arange(len(group)))
-        return pa.table({"a": pa.array(ids[order][linked], pa.int64()), "b": pa.array(ids[order][group[linked]], pa.int64())})
+            yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("component"), pa.array([s.tobytes() for s in found], pa.binary())],
+                                             ["node", "component", "shingles"])
 
-    return met.groupBy("component", "low", "high").applyInArrow(compare, "a long, b long")
+    return (docs.select(F.col("doc_id").alias("node"), "text").join(groups, "node").select("node", "component", "text")
+            .mapInArrow(sets, "node long, component long, shingles binary"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -121,7 +97,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
         F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
     groups = _candidate_groups(classes)
     sizes = classes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
-    found = connected_components(_confirmed_links(docs, groups, sizes, words, percent))
+    found = connected_components(confirmed_links(_full_sets(docs, groups, words), groups.join(sizes, "node"), percent))
     placed = classes.select("digest", "node").join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
     component = F.coalesce("class_id", "doc_id")
     return (described.join(placed, "digest", "left")

@@ -45,32 +45,31 @@ def range_hashes(prefixes: np.ndarray, starts: np.ndarray, ends: np.ndarray) ->
     return (prefixes[ends] - prefixes[starts]) * powers(len(prefixes))[1][starts]
 
 
-def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
-    """The sorted distinct shingles of each text."""
+def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the position of each text's first word (and the end)."""
     blobs = [(text or "").encode() for text in texts]
     data = np.frombuffer(b"\n".join([*blobs, b""]).lower(), np.uint8)
-    ends_of_text = np.cumsum([len(blob) + 1 for blob in blobs])
-    space = _SPACE[data]
-    edges = np.flatnonzero(np.diff(space, prepend=True))
+    text_ends = np.cumsum([0, *(len(blob) + 1 for blob in blobs)])
+    edges = np.flatnonzero(np.diff(_SPACE[data], prepend=True))
     starts, ends = edges[::2], edges[1::2]
-    if not len(starts):
-        return [np.zeros(0, np.uint64) for _ in texts]
-    word = mixed(range_hashes(prefix_hashes(data), starts, ends))
+    return mixed(range_hashes(prefix_hashes(data), starts, ends)), np.searchsorted(starts, text_ends)
+
+
+def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
+    """The sorted distinct shingles of each text."""
+    word, bounds = word_hashes(texts)
     gram = word.copy()
-    for n in range(1, words):
-        gram[:-n] = mixed(gram[:-n] * BASE + word[n:]) if n < len(word) else gram[:-n]
-    first = np.searchsorted(starts, np.concatenate([[0], ends_of_text]))
+    for n in range(1, min(words, len(word))):
+        gram[:-n] = mixed(gram[:-n] * BASE + word[n:])
     out = []
-    for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+    for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
         if b - a >= words:
             out.append(np.unique(gram[a:b - words + 1]))
-        elif b > a:
-            whole = word[a:a + 1]
+        else:
+            whole = word[a:min(b, a + 1)]
             for n in range(a + 1, b):
                 whole = mixed(whole * BASE + word[n])
             out.append(whole)
-        else:
-            out.append(np.zeros(0, np.uint64))
     return out
 
 
