@@ -27,9 +27,13 @@ def json_number(body, key: str) -> F.Column:
 
 
 def json_valid(body) -> F.Column:
-    """True when the text parses as a JSON object or array (NaN literals allowed)."""
-    return (F.from_json(body, "map<string,string>").isNotNull()
-            | F.from_json(body, "array<string>").isNotNull())
+    """True when the whole text is one JSON object or array (NaN literals allowed).
+
+    Between brackets it must be an array of one element, which rules out text
+    after the closing bracket.
+    """
+    whole = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<string>", {"allowSingleQuotes": "false"})
+    return F.coalesce(body.rlike(r"^\s*[{\[]") & (F.size(whole) == 1) & whole[0].isNotNull(), F.lit(False))
 
 
 def result_metrics(files: DataFrame, models=RESULT_MODELS) -> DataFrame:

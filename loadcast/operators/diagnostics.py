@@ -102,17 +102,17 @@ def autocorrelation(long: DataFrame, keys=KEYS, max_lag: int | None = None) -> D
     w_all = Window.partitionBy(*keys)
     w = Window.partitionBy(*keys).orderBy("ts")
     d = long.where(F.col("y").isNotNull()).withColumn("_d", F.col("y") - F.avg("y").over(w_all))
-    prods = d.select(*keys, "_d", *[(F.col("_d") * F.lag("_d", k).over(w)).alias(f"_p{k}")
+    prods = d.select(*keys, "y", "_d", *[(F.col("_d") * F.lag("_d", k).over(w)).alias(f"_p{k}")
                                     for k in range(1, max_lag + 1)])
-    sums = prods.groupBy(*keys).agg(F.count("_d").alias("n"),
+    sums = prods.groupBy(*keys).agg(F.count("_d").alias("n"), (F.min("y") < F.max("y")).alias("_varies"),
                                     F.sum(F.col("_d") * F.col("_d")).alias("_p0"),
                                     *[F.sum(f"_p{k}").alias(f"_p{k}") for k in range(1, max_lag + 1)])
     rows = F.array(*[F.struct(F.lit(k).alias("lag"), F.col(f"_p{k}").alias("_num"))
                      for k in range(0, max_lag + 1)])
     kmax = F.least(F.ceil(10 * F.log10("n")), F.col("n") - 1)
-    acf = (sums.select(*keys, "n", "_p0", F.inline(rows))
+    acf = (sums.select(*keys, "n", "_varies", "_p0", F.inline(rows))
            .where(F.col("lag") <= kmax)
-           .withColumn("acf", F.when(F.col("_p0") > 0, F.coalesce(F.col("_num"), F.lit(0.0)) / F.col("_p0"))))
+           .withColumn("acf", F.when(F.col("_varies"), F.coalesce(F.col("_num"), F.lit(0.0)) / F.col("_p0"))))
     wk = Window.partitionBy(*keys).orderBy("lag").rowsBetween(Window.unboundedPreceding, -1)
     prior = F.coalesce(F.sum(F.when(F.col("lag") > 0, F.col("acf") * F.col("acf"))).over(wk), F.lit(0.0))
     half = F.lit(BAND_Z) * F.sqrt((1 + 2 * prior) / F.col("n"))
@@ -254,7 +254,7 @@ STATIONARITY_SCHEMA = ("series_id string, metric string, n long, adf_stat double
                        "status string, error string")
 
 
-def _stationarity_group(pdf: pd.DataFrame) -> pd.DataFrame:
+def _stationarity_group(pdf: pd.DataFrame, tests: tuple[str, ...]) -> pd.DataFrame:
     x = pdf.sort_values("ts")["y"].dropna().to_numpy(dtype=float)
     row = {"series_id": pdf["series_id"].iloc[0], "metric": pdf["metric"].iloc[0], "n": x.size,
            "adf_stat": None, "adf_lag": None, "adf_pvalue": None, "kpss_stat": None,
@@ -262,18 +262,26 @@ def _stationarity_group(pdf: pd.DataFrame) -> pd.DataFrame:
     try:
         if x.size < 8 or np.ptp(x) == 0:
             raise ValueError("series too short or constant")
-        row["adf_stat"], row["adf_lag"], row["adf_pvalue"] = adf(x)
-        row["kpss_stat"], row["kpss_lags"], row["kpss_pvalue"] = kpss(x)
+        if "adf" in tests:
+            row["adf_stat"], row["adf_lag"], row["adf_pvalue"] = adf(x)
+        if "kpss" in tests:
+            row["kpss_stat"], row["kpss_lags"], row["kpss_pvalue"] = kpss(x)
     except Exception as exc:  # a bad series gets a status row; the others go on
         row["status"], row["error"] = "failed", f"{type(exc).__name__}: {exc}"
     return pd.DataFrame([row])
 
 
-def stationarity_tests(long: DataFrame, keys=KEYS) -> DataFrame:
-    """ADF and KPSS per series in one grouped pass; failures become status rows."""
-    ship_package(long.sparkSession)
-    return (long.select(*keys, "ts", "y").groupBy(*keys)
-            .applyInPandas(_stationarity_group, STATIONARITY_SCHEMA))
+def stationarity_tests(long: DataFrame, keys=KEYS, tests: tuple[str, ...] = ("adf", "kpss")) -> DataFrame:
+    """The named tests per series in one grouped pass; failures become status rows.
+
+    The number of partitions is given, so that adaptive execution does not
+    merge the small but slow series into one task.
+    """
+    spark = long.sparkSession
+    ship_package(spark)
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 2 * spark.sparkContext.defaultParallelism)
+    return (long.select(*keys, "ts", "y").repartition(tasks, *keys).groupBy(*keys)
+            .applyInPandas(lambda pdf: _stationarity_group(pdf, tests), STATIONARITY_SCHEMA))
 
 
 def differencing_order(tests: DataFrame, alpha: float = 0.05) -> DataFrame:

@@ -45,9 +45,9 @@ def error_metrics(pairs: DataFrame, keys=("series_id", "metric"), z: float = BAN
         F.avg(F.col("_e") * F.col("_e")).alias("mse"),
         F.sum(F.col("_e") * F.col("_e")).alias("_sse"),
         F.sum((F.col("y") - F.col("_ybar")) * (F.col("y") - F.col("_ybar"))).alias("_sst"),
-        F.stddev_pop("_e").alias("_sd"))
+        (F.min("y") < F.max("y")).alias("_varies"), F.stddev_pop("_e").alias("_sd"))
     return agg.select(*keys, "mae", "mape", "mse", F.sqrt("mse").alias("rmse"),
-                      F.when(F.col("_sst") > 0, 1 - F.col("_sse") / F.col("_sst")).alias("r2"),
+                      F.when(F.col("_varies"), 1 - F.col("_sse") / F.col("_sst")).alias("r2"),
                       (F.lit(z) * F.col("_sd")).alias("band"))
 
 

@@ -80,9 +80,7 @@ def numeric_profile(values: DataFrame, exact: bool = True) -> DataFrame:
     """
     keys = ["dataset", "column_name"]
     quartiles = ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))
-    # The sum is taken in exact decimal arithmetic, so the mean and sum do not
-    # depend on the order rows arrive in.
-    total = F.sum(F.col("value").cast("decimal(38,12)")).cast("double")
+    total = F.sum("value")
     stats = [F.count("value").alias("n"), (total / F.count("value")).alias("mean"),
              F.stddev_samp("value").alias("std"), F.min("value").alias("min"),
              F.max("value").alias("max"), total.alias("sum")]

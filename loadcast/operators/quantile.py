@@ -1,92 +1,19 @@
-"""Exact and approximate quantiles over a column of any size.
-
-``exact_quantile`` returns the linearly interpolated quantile at position
-``(n - 1) * q`` without gathering the column anywhere: while the candidate
-range holds more than ``max_local`` values it is cut into ``splits`` buckets
-by an approximate sketch, the buckets are counted (a tiny aggregate), and
-the range shrinks to the bucket holding the wanted rank.  Only a range of at
-most ``max_local`` values is ever sorted in one task.
-
-``group_quantiles`` does the same for many groups at once (one column per
-group in the numeric profile): a sketch per group brackets the wanted ranks
-and one counting pass reads the exact values, in a fixed number of passes
-whatever the number of groups.
-"""
+"""Exact and approximate quantiles over columns and groups of any size."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-INF = float("inf")
-
-
-def _refine(values: DataFrame, k: int, stats, max_local: int, splits: int) -> tuple:
-    """Shrink ``[lo, hi)`` until it holds rank ``k`` among at most ``max_local`` values."""
-    lo, hi, below = -INF, INF, 0
-    while stats["m"] > max_local and stats["lo"] != stats["hi"]:
-        window = _between(values, lo, hi)
-        probs = [i / splits for i in range(1, splits)]
-        cuts = window.agg(F.percentile_approx("v", probs, 10_000).alias("c")).first()["c"]
-        edges = sorted({float(stats["lo"]), *map(float, cuts)})
-        edges = [-INF] + [e for e in edges if e > stats["lo"]] + [INF]
-        bucketed = Bucketizer(splits=edges, inputCol="v", outputCol="b").transform(window)
-        counts = sorted((int(r["b"]), int(r["n"])) for r in
-                        bucketed.groupBy("b").agg(F.count("*").alias("n")).collect())
-        running = below
-        for b, n in counts:
-            if running + n > k:
-                lo, hi, below = max(edges[b], lo), min(edges[b + 1], hi), running
-                break
-            running += n
-        stats = _between(values, lo, hi).agg(F.count("v").alias("m"), F.min("v").alias("lo"),
-                                             F.max("v").alias("hi")).first()
-    return lo, hi, below, stats
+from loadcast.operators.joins import broadcast_if_small
+from loadcast.workspace import cut_lineage
 
 
-def _between(values: DataFrame, lo: float, hi: float) -> DataFrame:
-    window = values
-    if lo > -INF:
-        window = window.where(F.col("v") >= lo)
-    if hi < INF:
-        window = window.where(F.col("v") < hi)
-    return window
-
-
-def _ranks(values: DataFrame, ranks: list[int], stats, max_local: int, splits: int) -> list[float]:
-    """Values at the 0-based ``ranks``; one sorted pass when the column is small."""
-    if stats["m"] <= max_local or stats["lo"] == stats["hi"]:
-        if stats["lo"] == stats["hi"]:
-            return [float(stats["lo"])] * len(ranks)
-        arr = F.sort_array(F.collect_list("v"))
-        row = values.agg(*[F.element_at(arr, F.lit(r + 1)).alias(f"x{i}")
-                           for i, r in enumerate(ranks)]).first()
-        return [float(row[f"x{i}"]) for i in range(len(ranks))]
-    out = []
-    for r in ranks:
-        lo, hi, below, sub = _refine(values, r, stats, max_local, splits)
-        out += _ranks(_between(values, lo, hi), [r - below], sub, max_local, splits)
-    return out
-
-
-def exact_quantile(df: DataFrame, column: str, q: float, max_local: int = 2_000_000,
-                   splits: int = 1024) -> tuple[int, float | None]:
+def exact_quantile(df: DataFrame, column: str, q: float) -> tuple[int, float | None]:
     """``(n, value)``: count of non-null values and their exact ``q`` quantile."""
-    values = df.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = values.agg(F.count("v").alias("m"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
-    n = stats["m"]
-    if n == 0:
-        return 0, None
-    h = (n - 1) * q
-    k = math.floor(h)
-    frac = h - k
-    if frac == 0 or k + 1 >= n:
-        return n, _ranks(values, [k], stats, max_local, splits)[0]
-    x0, x1 = _ranks(values, [k, k + 1], stats, max_local, splits)
-    return n, x0 + frac * (x1 - x0)
+    values = df.select(F.lit(0).alias("g"), F.col(column).cast("double").alias("value")).where(F.col("value").isNotNull())
+    found = group_quantiles(values, ["g"], [q], with_count=True).first()
+    return (0, None) if found is None else (found["n"], found["quantile"])
 
 
 def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000) -> DataFrame:
@@ -101,98 +28,57 @@ def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000
 
 
 def group_quantiles(values: DataFrame, keys: list[str], probs: list[float], value: str = "value",
-                    max_bracket: int = 100_000) -> DataFrame:
+                    accuracy: int = 100_000, with_count: bool = False) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` for every group of ``keys``.
 
-    Returns ``(*keys, q, quantile)`` with the value at position ``(n - 1) * q``
-    of each group's sorted non-null values, as Spark's ``percentile`` does,
-    but without holding any group in one task:
+    Returns ``(*keys, q, quantile)``, and n if asked for, with the value at
+    position ``(n - 1) * q`` of each group's sorted non-null values, as Spark's
+    ``percentile`` does, but without holding any group in one task:
 
-    1. the largest group size sets the sketch accuracy, so that the rank
-       error of ``percentile_approx`` is a small fraction of ``max_bracket``;
-    2. one sketch per group gives, for each ``q``, a value range that holds
-       the two wanted ranks (a group of at most ``max_bracket`` values uses
-       its whole range);
-    3. one pass counts the values below each range and the occurrences of
-       each distinct value inside it (map-side combined), and a running sum
-       over those few rows finds the exact values at the two ranks.
+    1. one sketch per group gives, for each ``q``, a range of values that holds
+       the lower of the two wanted ranks;
+    2. one pass counts the values below each range and the occurrences of each
+       distinct value inside it, and finds the least value above it; a running
+       sum over those few rows gives the values at both ranks.
 
-    Every range is checked (values below it at most rank ``k``, values up to
-    its top at least ``k + 2``); ranges that fail are widened and recounted,
-    so the answer is exact whatever the sketch returns.
+    Every range is checked; those that miss their rank are widened and counted
+    again, so the answer is exact whatever the sketch returns.
     """
-    from loadcast.operators.joins import broadcast_if_small
-    from loadcast.workspace import cut_lineage
-
     # The group is one struct column: joins on it match NULL key fields too.
-    v = values.select(F.struct(*keys).alias("_g"), F.col(value).cast("double").alias("_v")) \
-        .where(F.col("_v").isNotNull())
-    sizes = v.groupBy("_g").agg(F.count("*").alias("_n"))
-    n_max = sizes.agg(F.max("_n")).first()[0]
-    if not n_max:
-        return values.sparkSession.createDataFrame(
-            [], values.select(*keys).schema.add("q", "double").add("quantile", "double"))
-    accuracy = int(min(max(10_000, math.ceil(8 * n_max / max_bracket)), 1_000_000))
-    margin = 4.0 / accuracy
-    done = None
-    pending = list(range(len(probs)))
-    todo = None
+    v = values.select(F.struct(*keys).alias("_g"), F.col(value).cast("double").alias("_v")).where(F.col("_v").isNotNull())
+    group = ["_g", "_qi"]
+    margin, todo, done = 2.0 / accuracy, None, None
     while True:
-        lows = [max(0.0, probs[i] - margin) for i in pending]
-        highs = [min(1.0, probs[i] + margin) for i in pending]
-        sketch = v.groupBy("_g").agg(
-            F.count("*").alias("_n"),
-            F.percentile_approx("_v", lows + highs, accuracy).alias("_edges"))
-        per_q = F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(float(probs[i])).alias("q"),
-                                   F.lit(j).alias("_j")) for j, i in enumerate(pending)])
-        brackets = sketch.select("_g", "_n", "_edges", F.inline(per_q))
+        edges = [max(0.0, q - margin) for q in probs] + [min(1.0, q + margin) for q in probs]
+        sketch = v.groupBy("_g").agg(F.count("*").alias("_n"), F.percentile_approx("_v", edges, accuracy).alias("_edges"))
+        wanted = F.array(*[F.struct(F.lit(i).alias("_qi"), F.lit(float(q)).alias("q")) for i, q in enumerate(probs)])
+        brackets = sketch.select("_g", "_n", "_edges", F.inline(wanted))
         if todo is not None:
-            brackets = brackets.join(todo, ["_g", "_qi"], "left_semi")
-        pos = (F.col("_n") - 1) * F.col("q")
-        width = len(pending)
-        # A group of at most max_bracket values is its own range.
-        small = F.col("_n") <= max_bracket
-        brackets = brackets.select(
-            "_g", "_qi", "q", "_n", F.floor(pos).cast("long").alias("_k"),
-            (pos - F.floor(pos)).alias("_frac"),
-            F.element_at("_edges", F.col("_j") + 1).alias("_lo"),
-            F.element_at("_edges", F.col("_j") + width + 1).alias("_hi"))
-        brackets = brackets.select(
-            "_g", "_qi", "q", "_n", "_k", "_frac",
-            F.when(small | (F.lit(margin) >= F.col("q")), F.lit(float("-inf")))
-            .otherwise(F.col("_lo")).alias("_lo"),
-            F.when(small | (F.col("q") + F.lit(margin) >= 1), F.lit(float("inf")))
-            .otherwise(F.col("_hi")).alias("_hi"))
-        # One row per group and wanted quantile, kept so the sketch pass runs
-        # once; broadcast while that is small.
-        ranges = broadcast_if_small(cut_lineage(brackets), 200_000)
-        counted = (v.join(ranges, "_g").where(F.col("_v") <= F.col("_hi"))
-                   .groupBy("_g", "_qi", "q", "_n", "_k", "_frac",
-                            F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv"))
-                   .agg(F.count("*").alias("_c")))
-        group = ["_g", "_qi"]
-        below = (counted.where(F.col("_bv").isNull())
-                 .select(*group, F.col("_c").alias("_below")))
-        inside = counted.where(F.col("_bv").isNotNull()).join(below, group, "left")
-        w = Window.partitionBy(*group).orderBy("_bv").rowsBetween(Window.unboundedPreceding, 0)
-        inside = inside.select("*", (F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_c").over(w))
-                               .alias("_cum"))
-        found = inside.groupBy("_g", "_qi", "q", "_n", "_k", "_frac").agg(
-            F.max(F.coalesce(F.col("_below"), F.lit(0))).alias("_below"),
-            F.max("_cum").alias("_upto"),
-            F.min(F.when(F.col("_cum") >= F.col("_k") + 1, F.col("_bv"))).alias("_x0"),
-            F.min(F.when(F.col("_cum") >= F.col("_k") + 2, F.col("_bv"))).alias("_x1"))
-        ok = ((F.col("_below") <= F.col("_k"))
-              & (F.col("_upto") >= F.least(F.col("_k") + 2, F.col("_n"))))
-        found = cut_lineage(found.select("*", ok.alias("_ok")))
-        between = F.col("_x0") + F.col("_frac") * (F.coalesce("_x1", "_x0") - F.col("_x0"))
-        good = found.where("_ok").select(*[F.col("_g")[k].alias(k) for k in keys], "q",
-                                         between.alias("quantile"))
+            brackets = brackets.join(todo, group, "left_semi")
+        position = (F.col("_n") - 1) * F.col("q")
+        ranges = broadcast_if_small(cut_lineage(brackets.select(
+            *group, "q", "_n", F.floor(position).cast("long").alias("_k"), (position - F.floor(position)).alias("_frac"),
+            F.when(F.col("q") > margin, F.element_at("_edges", F.col("_qi") + 1)).otherwise(float("-inf")).alias("_lo"),
+            F.when(F.col("q") + margin < 1, F.element_at("_edges", F.col("_qi") + len(probs) + 1)).otherwise(float("inf")).alias("_hi"))), 200_000)
+        side = F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), 1).otherwise(0)
+        counted = (v.join(ranges, "_g").select("*", side.alias("_side"))
+                   .groupBy(*group, "q", "_n", "_k", "_frac", "_side", F.when(F.col("_side") == 0, F.col("_v")).alias("_in"))
+                   .agg(F.count("*").alias("_c"), F.min("_v").alias("_least")))
+        ordered = Window.partitionBy(*group).orderBy("_side", "_in").rowsBetween(Window.unboundedPreceding, 0)
+        summed = counted.withColumn("_upto", F.sum("_c").over(ordered))
+        at = lambda rank: F.min(F.when((F.col("_side") >= 0) & (F.col("_upto") > rank), F.struct("_side", "_least")))
+        found = cut_lineage(summed.groupBy(*group, "q", "_n", "_frac").agg(
+            at(F.col("_k")).alias("_x0"), at(F.col("_k") + 1).alias("_x1"),
+            F.max(F.when(F.col("_side") < 0, F.col("_upto") > F.col("_k"))).alias("_missed")))
+        # The rank itself must lie in the range; the next one may be the least value above it.
+        right = (F.col("_x0._side") == 0) & ~F.coalesce("_missed", F.lit(False))
+        low, high = F.col("_x0._least"), F.coalesce("_x1._least", "_x0._least")
+        good = found.where(right).select(*[F.col("_g")[k].alias(k) for k in keys], "q",
+                                         F.when(F.col("_frac") > 0, low + F.col("_frac") * (high - low)).otherwise(low).alias("quantile"),
+                                         *(["_n"] if with_count else []))
+        good = good.withColumnRenamed("_n", "n")
         done = good if done is None else done.unionByName(good)
-        # Groups whose range missed a rank (not found at all, or found and failed).
-        missed = ranges.select(*group).join(found.where("_ok").select(*group), group, "left_anti")
-        if margin >= 1.0 or missed.isEmpty():
+        missed = found.where(~right).select(*group)
+        if missed.isEmpty():
             return done
-        todo = cut_lineage(missed)
-        pending = sorted(r[0] for r in todo.select("_qi").distinct().collect())
-        margin *= 4
+        todo, margin = missed, margin * 8

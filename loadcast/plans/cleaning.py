@@ -136,4 +136,4 @@ def clean_incidents_incremental(spark: SparkSession, tables: str,
     IncrementalCleaner(spark, state, cal, files_per_run).run_all(raw, max_runs=2)
     resumed = IncrementalCleaner(spark, state, cal, files_per_run)
     resumed.run_all(raw)
-    return resumed.clean_table()
+    return resumed.clean_table(raw)

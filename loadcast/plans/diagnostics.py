@@ -101,13 +101,13 @@ def _training(spark: SparkSession, tables: str) -> DataFrame:
 
 def adf_test(spark: SparkSession, tables: str) -> DataFrame:
     """ADF statistic, lag chosen by AIC and MacKinnon p-value per series and metric."""
-    return D.stationarity_tests(_training(spark, tables)).select(
+    return D.stationarity_tests(_training(spark, tables), tests=("adf",)).select(
         "series_id", "metric", "n", "adf_stat", "adf_lag", "adf_pvalue", "status")
 
 
 def kpss_test(spark: SparkSession, tables: str) -> DataFrame:
     """KPSS statistic, Bartlett bandwidth and p-value per series and metric."""
-    return D.stationarity_tests(_training(spark, tables)).select(
+    return D.stationarity_tests(_training(spark, tables), tests=("kpss",)).select(
         "series_id", "metric", "n", "kpss_stat", "kpss_lags", "kpss_pvalue", "status")
 
 

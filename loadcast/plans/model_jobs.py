@@ -1,4 +1,4 @@
-"""Additive-model and recurrent-network jobs, and the combined forecast timeline."""
+"""Additive-model jobs and the combined forecast timeline."""
 
 from __future__ import annotations
 
@@ -9,7 +9,6 @@ from loadcast.operators import additive as AD
 from loadcast.operators import baseline as B
 from loadcast.operators import evaluate as E
 from loadcast.operators import series as SE
-from loadcast.operators.joins import with_each
 from loadcast.plans.series import long_series
 from loadcast.workspace import cut_lineage, run_dir
 
@@ -65,64 +64,3 @@ def forecast_timeline(spark: SparkSession, tables: str) -> DataFrame:
         F.lit("fb_prophet").alias("model"), *KEYS, F.lit("forecast").alias("segment"), "ts",
         F.col("yhat").alias("value"), "lower", "upper")
     return base.unionByName(observed).unionByName(predicted)
-
-
-def _lstm_store(spark: SparkSession, tables: str) -> str:
-    """One candidate store per input folder, so later runs resume earlier ones."""
-    import zlib
-
-    from loadcast.workspace import shared_dir
-    return f"{shared_dir(spark)}/loadcast/lstm_candidates/{zlib.crc32(tables.encode()):08x}"
-
-
-def lstm_search(spark: SparkSession, tables: str, store: str | None = None) -> DataFrame:
-    """Train every candidate not yet in ``store``; return the best candidate per series.
-
-    Finished candidates are appended to the store as they complete, so a
-    stopped search resumes with the rest, and the winner is chosen over all
-    stored candidates (lowest validation loss, first candidate on ties).
-    """
-    from loadcast.operators import lstm as L
-
-    store = store or _lstm_store(spark, tables)
-    features = cut_lineage(SE.lag_features(long_series(spark, tables)))
-    keys = features.select(*KEYS).distinct()
-    tasks = with_each(keys, [{"candidate": c.index} for c in L.candidate_grid()], {"candidate": "int"})
-    try:
-        done = spark.read.parquet(store).select(*KEYS, "candidate")
-        tasks = tasks.join(done, [*KEYS, "candidate"], "left_anti")
-    except Exception:  # nothing stored yet
-        pass
-    L.search(features, tasks).write.mode("append").parquet(store)
-    stored = spark.read.parquet(store)
-    ok = stored.where((F.col("status") == "ok") & F.col("val_loss").isNotNull())
-    best = ok.groupBy(*KEYS).agg(F.min_by(F.struct(*[c for c in stored.columns if c not in KEYS]),
-                                          F.struct("val_loss", "candidate")).alias("b"),
-                                 F.count("*").alias("n_candidates"))
-    return best.select(*KEYS, "b.*", "n_candidates")
-
-
-def lstm_search_job(spark: SparkSession, tables: str) -> DataFrame:
-    """The 40-candidate search per series and metric; the winners without their weights."""
-    return lstm_search(spark, tables).drop("weights", "x_mean", "x_std")
-
-
-def lstm_score_job(spark: SparkSession, tables: str) -> DataFrame:
-    """One-step-ahead test predictions from the saved winners, with errors and a residual band.
-
-    The band is 1.96 population standard deviations of the validation
-    residuals, so it is not sized on the rows it is drawn over.
-    """
-    from loadcast.operators import lstm as L
-
-    best = cut_lineage(lstm_search(spark, tables))
-    features = SE.lag_features(long_series(spark, tables))
-    preds = cut_lineage(L.predict(features.where(F.col("split").isin("validation", "test")), best))
-    test = preds.where(F.col("split") == "test")
-    metrics = E.error_metrics(test).drop("band")
-    calib = preds.where(F.col("split") == "validation").groupBy(*KEYS).agg(
-        (F.lit(1.96) * F.stddev_pop(F.col("y") - F.col("yhat"))).alias("band"))
-    counts = test.groupBy(*KEYS).agg(F.count("*").alias("n_test"))
-    return (metrics.join(calib, KEYS, "left").join(counts, KEYS)
-            .join(best.select(*KEYS, "candidate", "val_loss"), KEYS)
-            .withColumn("model", F.lit("lstm")))

@@ -9,6 +9,7 @@ from loadcast.operators import series as SE
 from loadcast.plans import sql_parts as S
 from loadcast.plans.cleaning import clean_incidents
 from loadcast.sources import tables as T
+from loadcast.sources.exports import write_partitioned
 from loadcast.workspace import run_dir
 
 HOURLY_WORKLOAD_BY_REGION_SQL = "WITH " + S.HOURLY_CTE + f"""
@@ -128,7 +129,7 @@ def build_hourly_series(spark: SparkSession, tables: str) -> DataFrame:
     clean = build_clean_incidents(spark, tables)
     series = SE.fill_hourly_gaps(H.hourly_workload(clean), T.holiday_calendar(spark, tables))
     out = run_dir(spark, "hourly_series")
-    series.write.mode("overwrite").partitionBy("series_id").parquet(out)
+    write_partitioned(series, out, ["series_id"])
     return spark.read.parquet(out).select(*H.SERIES_COLUMNS)
 
 
@@ -136,7 +137,7 @@ def split_hourly_series(spark: SparkSession, tables: str) -> DataFrame:
     """Train, validation and test periods by fixed dates, written per split and series."""
     split = SE.split_by_dates(_built_series(spark, tables))
     out = run_dir(spark, "hourly_series_splits")
-    split.write.mode("overwrite").partitionBy("split", "series_id").parquet(out)
+    write_partitioned(split, out, ["split", "series_id"])
     return spark.read.parquet(out).select("split", *H.SERIES_COLUMNS)
 
 

@@ -67,19 +67,21 @@ class IncrementalCleaner:
         staged_rows = C.range_checked(raw.where(F.col("source_file").isin(batch)))
         (staged_rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("source_file").parquet(f"{self.state}/staged"))
-        staged = self.spark.read.parquet(f"{self.state}/staged")
+        # No line of the first files may have passed the rules; then nothing is staged yet.
+        staged = self._read("staged")
+        staged = staged_rows.limit(0) if staged is None else staged
         _, threshold = exact_quantile(staged, "work_min", C.TRIM_QUANTILE)
-        previous = self.last_threshold()
-        moved = previous is None or previous != threshold
+        moved = self.last_threshold() != threshold
         source = staged if moved else staged.where(F.col("source_file").isin(batch))
         clean = with_calendar_flags(
             source.where((F.col("work_min") <= F.lit(threshold)) & F.col("created_at").isNotNull()),
             self.calendar, ts="created_at").select(*C.CLEAN_COLUMNS)
         mode = "static" if moved else "dynamic"
-        (clean.write.mode("overwrite").option("partitionOverwriteMode", mode)
-         .partitionBy("source_file").parquet(f"{self.state}/clean"))
+        if threshold is not None:
+            (clean.write.mode("overwrite").option("partitionOverwriteMode", mode)
+             .partitionBy("source_file").parquet(f"{self.state}/clean"))
         seq = time.time_ns()
-        self.spark.createDataFrame([(seq, float(threshold))], "seq long, threshold double") \
+        self.spark.createDataFrame([(seq, threshold)], "seq long, threshold double") \
             .write.mode("append").parquet(f"{self.state}/threshold")
         self.spark.createDataFrame([(f,) for f in batch], "source_file string") \
             .write.mode("append").parquet(f"{self.state}/done")
@@ -94,5 +96,9 @@ class IncrementalCleaner:
             runs += 1
         return runs
 
-    def clean_table(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.state}/clean").select(*C.CLEAN_COLUMNS)
+    def clean_table(self, raw: DataFrame) -> DataFrame:
+        """The clean incidents of all finished files; without rows while no line has passed the rules."""
+        clean = self._read("clean")
+        if clean is None:
+            clean = with_calendar_flags(C.range_checked(raw.limit(0)), self.calendar, ts="created_at")
+        return clean.select(*C.CLEAN_COLUMNS)

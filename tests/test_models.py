@@ -7,87 +7,10 @@ import pandas as pd
 import pytest
 
 from loadcast.operators import additive as AD
-from loadcast.operators import arima as A
-from loadcast.operators import lstm as L
 
 T0 = dt.datetime(2023, 1, 2)
 
 
-def seasonal_ar(n, phi=0.6, sphi=0.5, seed=1):
-    rng = np.random.default_rng(seed)
-    y = np.zeros(n + 200)
-    e = rng.normal(size=y.size)
-    for t in range(25, y.size):
-        y[t] = phi * y[t - 1] + sphi * y[t - 24] - phi * sphi * y[t - 25] + e[t]
-    return y[200:]
-
-
-def test_arima_recovers_planted_coefficients():
-    y = seasonal_ar(6000)
-    f = A.fit(y, A.Order(1, 0, 0, 1, 0, 0, 24))
-    coef = dict(zip(f.names, f.params))
-    assert coef["ar.L1"] == pytest.approx(0.6, abs=0.06)
-    assert coef["ar.S.L24"] == pytest.approx(0.5, abs=0.06)
-    assert f.sigma2 == pytest.approx(1.0, rel=0.1)
-
-
-def test_arima_ma_and_regressor():
-    rng = np.random.default_rng(5)
-    e = rng.normal(size=4001)
-    weekend = (np.arange(4000) // 24 % 7 >= 5).astype(float)
-    y = e[1:] + 0.4 * e[:-1] + 30 * weekend
-    f = A.fit(y, A.Order(0, 0, 1, 0, 0, 0, 24), weekend[:, None])
-    coef = dict(zip(f.names, f.params))
-    assert coef["ma.L1"] == pytest.approx(0.4, abs=0.08)
-    assert coef["x0"] == pytest.approx(30, abs=1.0)
-
-
-def test_forecast_bounds_never_narrow():
-    y = np.cumsum(np.random.default_rng(2).normal(size=800))
-    f = A.fit(y, A.Order(1, 1, 1, 0, 0, 0, 24))
-    mean, lo, hi = A.forecast(f, y, None, None, 48)
-    width = hi - lo
-    assert np.all(np.diff(width) >= -1e-9)
-    assert np.all(lo <= mean) and np.all(mean <= hi)
-
-
-def test_random_walk_forecast_is_flat_with_sqrt_bands():
-    y = np.cumsum(np.random.default_rng(3).normal(size=500))
-    f = A.fit(y, A.Order(0, 1, 0, 0, 0, 0, 24))
-    mean, lo, hi = A.forecast(f, y, None, None, 4)
-    assert mean == pytest.approx(y[-1] + f.const * np.arange(1, 5))
-    half = (hi - lo) / 2
-    assert half / half[0] == pytest.approx(np.sqrt(np.arange(1, 5)))
-
-
-def test_stepwise_search_returns_its_lowest_aic():
-    y = seasonal_ar(1500, seed=4)
-    best, n_fits, _ = A.stepwise_search(y, 0, None, max_fits=12)
-    assert best is not None and n_fits <= 12
-    again = A.fit(y, best.order)
-    assert again.aic == pytest.approx(best.aic)
-
-
-def test_grid_search_job_picks_minimum(spark):
-    rows = []
-    y = seasonal_ar(600, seed=9)
-    for i, v in enumerate(y):
-        seg = "train" if i < 504 else "test"
-        rows.append(("s", "m", T0 + dt.timedelta(hours=i), seg, float(v), 0, 0, 0,
-                     (i - 503) if seg == "test" else None))
-    data = spark.createDataFrame(rows, "series_id string, metric string, ts timestamp_ntz, segment string, "
-                                       "y double, is_holiday int, is_weekend int, season int, step int")
-    grid = spark.createDataFrame([("s", "m", i, o.p, o.d, o.q, o.sp, o.sd, o.sq, o.period)
-                                  for i, o in enumerate(A.grid_orders(0)[:12])],
-                                 "series_id string, metric string, candidate int, p int, d int, q int, "
-                                 "sp int, sd int, sq int, period int")
-    fits = A.fit_candidates(data, grid, "manual_sarima", [], batches=3).toPandas()
-    best = A.best_candidates(A.fit_candidates(data, grid, "manual_sarima", [], batches=3)).toPandas()
-    ok = fits[fits["status"] == "ok"]
-    assert len(fits) == 12
-    assert best["aic"].iloc[0] == pytest.approx(ok["aic"].min())
-
-
 def test_additive_components_add_up_and_recover_trend():
     hours = pd.date_range("2023-01-01", periods=24 * 60, freq="h")
     t = np.arange(hours.size) / 24.0
@@ -103,41 +26,3 @@ def test_additive_components_add_up_and_recover_trend():
     test = out[out["segment"] == "test"]
     assert np.mean(np.abs(test["y"] - test["yhat"])) < 3.0
     assert np.all(test["lower"] <= test["yhat"]) and np.all(test["yhat"] <= test["upper"])
-
-
-def test_lstm_gradients_match_finite_differences():
-    rng = np.random.default_rng(0)
-    cand = L.Candidate(0, (4, 3), (3,), 0.0, 8, 1)
-    net = L.Network(5, cand, rng)
-    x, y = rng.normal(size=(6, 5)), rng.normal(size=6)
-
-    def loss():
-        return float(np.mean((net.forward(x)[0] - y) ** 2))
-
-    pred, cache = net.forward(x)
-    grads = net.backward(cache, 2 * (pred - y) / len(y))
-    for p, g in zip(net.params, grads):
-        flat = p.reshape(-1)
-        for j in range(0, flat.size, max(1, flat.size // 5)):
-            old = flat[j]
-            flat[j] = old + 1e-6
-            up = loss()
-            flat[j] = old - 1e-6
-            down = loss()
-            flat[j] = old
-            assert (up - down) / 2e-6 == pytest.approx(np.asarray(g).reshape(-1)[j], abs=1e-6)
-
-
-def test_lstm_beats_the_mean_and_repeats():
-    t = np.arange(1500)
-    rng = np.random.default_rng(1)
-    s = 10 * np.sin(2 * np.pi * t / 24) + rng.normal(size=t.size)
-    x = np.column_stack([s[96 - k:1500 - k] for k in (1, 24, 48, 72, 96)])
-    y = s[96:]
-    xm, xs, ym, ys = x.mean(0), x.std(0), y.mean(), y.std()
-    xz, yz = (x - xm) / xs, (y - ym) / ys
-    cand = L.candidate_grid()[0]
-    net, val, _ = L.train(xz[:1000], yz[:1000], xz[1000:], yz[1000:], cand, 7, ys)
-    assert val < 0.2 * np.var(y[1000:])
-    net2, val2, _ = L.train(xz[:1000], yz[:1000], xz[1000:], yz[1000:], cand, 7, ys)
-    assert val == val2

@@ -3,7 +3,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from loadcast.operators.quantile import group_quantiles
+from loadcast.operators.quantile import exact_quantile, group_quantiles
 
 PROBS = [0.0, 0.25, 0.5, 0.75, 0.995, 1.0]
 
@@ -31,11 +31,19 @@ def _expected(df):
     return want
 
 
-@pytest.mark.parametrize("max_bracket", [1_000_000, 40])
-def test_group_quantiles_equal_spark_percentile(values, max_bracket):
+@pytest.mark.parametrize("accuracy", [100_000, 40])
+def test_group_quantiles_equal_spark_percentile(values, accuracy):
     got = {(r["g"], r["q"]): r["quantile"]
-           for r in group_quantiles(values, ["g"], PROBS, max_bracket=max_bracket).collect()}
+           for r in group_quantiles(values, ["g"], PROBS, accuracy=accuracy).collect()}
     want = _expected(values)
     assert set(got) == set(want)
     for key, x in want.items():
         assert got[key] == pytest.approx(x, abs=1e-12), key
+
+
+def test_one_value_may_dominate(spark):
+    rows = [(180.0,)] * 4999 + [(180.25,)]
+    df = spark.createDataFrame(rows, "m double")
+    assert exact_quantile(df, "m", 0.995) == (5000, 180.0)
+    assert exact_quantile(df, "m", 1.0) == (5000, 180.25)
+    assert exact_quantile(df.limit(0), "m", 0.5) == (0, None)

@@ -62,7 +62,7 @@ def test_exact_quantile_small_and_refined(spark):
     vals = np.concatenate([rng.gamma(2.0, 30.0, 5000).round(2), np.full(400, 42.0)])
     df = spark.createDataFrame([(float(v),) for v in vals], "v double")
     for q in (0.5, 0.995, 0.0, 1.0):
-        _, got = exact_quantile(df, "v", q, max_local=100, splits=16)
+        _, got = exact_quantile(df, "v", q)
         assert math.isclose(got, float(np.quantile(vals, q)), rel_tol=1e-12)
 
 
