@@ -67,18 +67,17 @@ def _near_earlier(docs: DataFrame, classes: DataFrame, min_words: int) -> DataFr
     keys = long.select("node", F.explode(F.array_distinct("keys")).alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     close = long.join(keys.join(shared, "key").select("node").distinct(), "node")
-    lines = materialize(line_texts(docs, close).join(close.select("node", "first"), "node"), "close_lines")
-    variants = materialize(deletion_variants(lines).join(lines.select("node", "first"), "node"), "variants")
+    lines = materialize(line_texts(docs, close), "close_lines")
+    variants = materialize(deletion_variants(lines), "variants")
 
-    replaced = variants.where("at >= 0").groupBy("key", "at").agg(F.min(F.struct("first", "node")).alias("least"), F.count("*").alias("n")).where("n > 1")
-    by_replacing = variants.join(replaced, ["key", "at"]).select("node", F.col("least.node").alias("other"))
-    whole = variants.where("at = -1").select("key", F.col("node").alias("other"), F.col("first").alias("other_first"))
+    # Lines with one word replaced share the variant without it; the first of them is the earliest.
+    replaced = variants.where("at >= 0").groupBy("key", "at").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1").drop("n")
+    by_replacing = variants.join(replaced, ["key", "at"]).select("node", "other")
+    whole = variants.where("at = -1").select("key", F.col("node").alias("other"))
     matched = variants.where("at >= 0").join(whole, "key")
-    by_deleting = matched.select(F.when(F.col("first") < F.col("other_first"), F.struct(F.col("other").alias("node"), F.col("node").alias("other")))
-                                 .otherwise(F.struct("node", "other")).alias("pair")).select("pair.*")
+    by_deleting = matched.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
     pairs = by_replacing.unionByName(by_deleting).where("node <> other").distinct()
-    texts = lines.select("node", "line")
-    both = pairs.join(texts, "node").join(texts.toDF("other", "other_line"), "other")
+    both = pairs.join(lines, "node").join(lines.toDF("other", "other_line"), "other")
 
     def verify(batches):
         for batch in batches:

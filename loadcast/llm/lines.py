@@ -56,7 +56,7 @@ def described_lines(docs: DataFrame, min_words: int, keys: Callable[[list[str],
     def describe(batches):
         for batch in slices(batches):
             split = [(text or "").split("\n") for text in batch.column("text").to_pylist()]
-            places = [(row, at, line) for row, lines in enumerate(split) for at, line in enumerate(lines) if len(line.split(None, min_words - 1)) >= min_words]
+            places = [(row, at, line) for row, lines in enumerate(split) for at, line in enumerate(lines) if len(line.encode().split(None, min_words - 1)) >= min_words]
             if not places:
                 continue
             row, at, flat = zip(*places)
@@ -74,10 +74,13 @@ def described_lines(docs: DataFrame, min_words: int, keys: Callable[[list[str],
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """A row for each different line: node, the first place, how many places, words and keys."""
+    """A row for each different line: node, the first place, how many places, words and keys.
+
+    Nodes are numbered in the order of first places, so the smaller of two stands earlier.
+    """
     classes = lines.groupBy("one", "two").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("places"),
                                               F.first("words").alias("words"), F.first("keys").alias("keys"))
-    return materialize(classes.withColumn("node", F.monotonically_increasing_id()), "lines")
+    return materialize(classes.orderBy("first").withColumn("node", F.monotonically_increasing_id()), "lines")
 
 
 def line_texts(docs: DataFrame, classes: DataFrame) -> DataFrame:

@@ -69,8 +69,9 @@ def drop_repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80,
     full = line_texts(docs, members).join(groups, "node").select("node", "component", "line").mapInArrow(sets, "node long, component long, shingles binary")
     links = confirmed_links(full, members.select("node", "component", F.col("words").alias("n_shingles")), percent)
     joined = classes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    earliest = joined.groupBy("component").agg(F.min("first").alias("earliest"), F.sum("places").alias("n")).where("n > 1")
-    repeated = joined.join(earliest, "component").select("one", "two", "earliest")
+    # Nodes are in order of place, so a component is named after its earliest paragraph.
+    earliest = classes.select(F.col("node").alias("component"), F.col("first").alias("earliest"))
+    repeated = joined.where("places > 1 or component <> node").join(earliest, "component").select("one", "two", "earliest")
     removed = lines.join(repeated, ["one", "two"]).where(F.struct(*PLACE) != F.col("earliest"))
     return without_lines(docs, removed.select(*PLACE))
 
