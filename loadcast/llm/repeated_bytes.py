@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from loadcast.llm.shingles import mixed, prefix_hashes, range_hashes
 from loadcast.llm.suffix_order import SuffixOrder
 from loadcast.llm.text_batches import slices
+from loadcast.operators.joins import broadcast_if_small
 from loadcast.session import ship_package
 from loadcast.sources.tables import read_table
 from loadcast.workspace import materialize
@@ -135,16 +136,14 @@ def _first_windows(runs: DataFrame, length: int, hot_runs: int) -> DataFrame:
     """Per document the windows of repeated anchors that stand nowhere earlier: start and a bit for each window."""
     different = materialize(runs.groupBy("anchor", "content").agg(F.min(F.struct("doc", "version", "start")).alias("first"))
                             .select("anchor", "content", "first.*"), "runs")
-    sizes = different.groupBy("anchor").agg(F.count("*").alias("n"))
-    hot = different.join(sizes.where(F.col("n") > hot_runs).select("anchor"), "anchor")
+    # Few anchors can be that common, so their list is mostly small enough to send to every task.
+    common = broadcast_if_small(materialize(different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > hot_runs).select("anchor"), "hot"), 20_000)
+    hot = different.join(common, "anchor")
     single = hot.select("*", F.posexplode(F.sequence(F.lit(1), F.length("content") - (length - 1))).alias("offset", "from"))
     window = single.select(F.expr(f"substring(content, from, {length})").alias("content"), "doc", "version", (F.col("start") + F.col("offset")).alias("start"))
     windows = window.groupBy("content").agg(F.min(F.struct("doc", "version", "start")).alias("first"))
-    ready = (different.join(sizes.where(F.col("n").between(2, hot_runs)).select("anchor"), "anchor")
+    ready = (different.join(common, "anchor", "left_anti")
              .unionByName(windows.select(F.xxhash64("content").alias("anchor"), "content", "first.*")))
-    # An anchor with one run has repeats within that run at most.
-    alone = different.join(sizes.where("n = 1").select("anchor"), "anchor")
-    ready = ready.unionByName(alone)
     total = different.agg(F.coalesce(F.sum(F.length("content")), F.lit(0))).first()[0]
     bundle = F.pmod(F.xxhash64("anchor"), F.lit(1 + total // BUNDLE_BYTES)).alias("bundle")
 
