@@ -58,7 +58,7 @@ def _word_ids(path: str) -> WordCache:
                 start = end + 1
         return out
 
-    return WordCache(compute)
+    return WordCache(compute, limit=800_000)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQUENCE_TOKENS,
