@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm.shingles import mixed, prefix_hashes, range_hashes
+from loadcast.llm.shingles import mixed, powers, prefix_hashes
 from loadcast.llm.suffix_order import SuffixOrder
 from loadcast.llm.text_batches import slices
 from loadcast.operators.joins import broadcast_if_small
@@ -28,6 +28,8 @@ from loadcast.workspace import materialize
 ANCHOR_BYTES = 32
 #: Windows of one run at most; longer runs (one character again and again) are cut.
 RUN_WINDOWS = 1000
+#: Text hashed at a time, so that its hashes stay in the processor's cache.
+SLICE_BYTES = 1 << 18
 #: Bytes of the runs that one task sorts at a time.
 BUNDLE_BYTES = 2 << 20
 #: Different runs with one anchor beyond which its windows are dealt out singly.
@@ -43,20 +45,19 @@ def _sliding(choose: np.ufunc, values: np.ndarray, width: int) -> np.ndarray:
     return choose(values[:-(width - reach)], values[width - reach:]) if width > reach else values
 
 
-def _windows(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The hash at each position, and for each window its anchor, its text and whether it ends in that text."""
-    at = np.arange(len(data) - ANCHOR_BYTES + 1)
-    hashes = mixed(range_hashes(prefix_hashes(data), at, at + ANCHOR_BYTES))
+def _windows(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hash at each position, and for each window its anchor and whether it ends in the text where it starts."""
+    prefixes = prefix_hashes(data)
+    hashes = mixed((prefixes[ANCHOR_BYTES:] - prefixes[:-ANCHOR_BYTES]) * powers(len(prefixes))[1][:len(data) - ANCHOR_BYTES + 1])
     lowest = _sliding(np.minimum, hashes, length - ANCHOR_BYTES + 1)
-    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:len(lowest)]
-    return hashes, lowest, text, np.arange(len(lowest)) + length <= bounds[text + 1]
+    return hashes, lowest, np.repeat(bounds[1:], np.diff(bounds))[:len(lowest)] >= np.arange(length, length + len(lowest))
 
 
 def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """text and hash of every position that is the anchor of a window."""
     if len(data) < length:
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes, lowest, _, inside = _windows(data, bounds, length)
+    hashes, lowest, inside = _windows(data, bounds, length)
     rim = np.zeros(length - ANCHOR_BYTES, np.uint64)
     greatest = _sliding(np.maximum, np.concatenate([rim, np.where(inside, lowest, np.uint64(0)), rim]), length - ANCHOR_BYTES + 1)
     at = np.flatnonzero(greatest == hashes)
@@ -68,10 +69,11 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     if len(data) < length:
         empty = np.zeros(0, np.int64)
         return empty, empty, empty, empty
-    _, lowest, text, inside = _windows(data, bounds, length)
+    _, lowest, inside = _windows(data, bounds, length)
     count = len(lowest)
     change = np.ones(count, bool)
-    change[1:] = (lowest[1:] != lowest[:-1]) | (text[1:] != text[:-1]) | (inside[1:] != inside[:-1])
+    # Windows of different texts have some between them that cross the border.
+    change[1:] = (lowest[1:] != lowest[:-1]) | (inside[1:] != inside[:-1])
     start = np.flatnonzero(change)
     size = np.diff(np.append(start, count))
     start, size = start[inside[start]], size[inside[start]]
@@ -79,7 +81,8 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     part = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
     first = np.repeat(start, parts) + part * RUN_WINDOWS
     windows = np.minimum(np.repeat(start + size, parts) - first, RUN_WINDOWS)
-    return text[first], first - bounds[text[first]], windows, lowest[first].view(np.int64)
+    text = np.searchsorted(bounds, first, side="right") - 1
+    return text, first - bounds[text], windows, lowest[first].view(np.int64)
 
 
 def _bytes_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -95,7 +98,7 @@ def _documents(docs: DataFrame) -> DataFrame:
 def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
     """doc and its anchors that occur more than once in the corpus."""
     def find(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             text, anchor = anchors(*_bytes_of(batch), length)
             yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(text)), pa.array(anchor)], ["doc", "anchor"])
 
@@ -119,7 +122,7 @@ def _chosen_runs(batch: pa.RecordBatch, length: int):
 def _runs(docs: DataFrame, length: int) -> DataFrame:
     """anchor, bytes and place of every run with a repeated anchor."""
     def cut(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             data, bounds, text, start, windows, anchor = _chosen_runs(batch, length)
             sizes = windows + length - 1
             ends = np.cumsum(sizes)
@@ -158,8 +161,11 @@ def _first_windows(runs: DataFrame, length: int, hot_runs: int) -> DataFrame:
         suffixes = SuffixOrder(np.frombuffer(b"".join(blobs), np.uint8), length)
         order = suffixes.sorted(begin[run] + offset, table["anchor"].to_numpy()[run])
         new = ~suffixes.equal_next((begin[run] + offset)[order])
-        _, document = np.unique(np.array(list(zip(table["doc"].to_pylist(), table["version"].to_pylist())), "i8,i8"), return_inverse=True)
-        place = (document[run].astype(np.int64) << 40) + table["start"].to_numpy()[run] + offset
+        doc, version = table["doc"].to_numpy(), table["version"].to_numpy()
+        by_document = np.lexsort((version, doc))
+        document = np.zeros(len(doc), np.int64)
+        document[by_document[1:]] = np.cumsum((np.diff(doc[by_document]) != 0) | (np.diff(version[by_document]) != 0))
+        place = (document[run] << 40) + table["start"].to_numpy()[run] + offset
         starts = np.flatnonzero(new)
         earliest = np.repeat(np.minimum.reduceat(place[order], starts), np.diff(np.append(starts, len(order))))
         kept = np.zeros(len(run), np.uint8)
@@ -187,7 +193,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, hot_runs: int = HOT_
     firsts = _first_windows(_runs(docs.drop("doc_id").join(repeated_anchors, "doc"), length), length, hot_runs)
 
     def remove(batches):
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES):
             data, bounds, text, start, windows, _ = _chosen_runs(batch, length)
             repeated = np.zeros(len(data) + 1, np.int32)
             np.add.at(repeated, bounds[text] + start, 1)

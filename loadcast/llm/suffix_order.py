@@ -49,9 +49,14 @@ class SuffixOrder:
         return out
 
     def sorted(self, positions: np.ndarray, group: np.ndarray) -> np.ndarray:
-        """Indices that sort ``positions`` within equal values of ``group`` (which are adjacent), by merging runs."""
-        order, count = np.arange(len(positions)), len(positions)
-        first = np.flatnonzero(np.diff(group, prepend=group[:1] - 1)) if count else order
+        """Indices that sort ``positions`` within equal values of ``group`` (which are adjacent).
+
+        The first eight bytes are sorted as numbers; what they leave equal is sorted by merging runs.
+        """
+        count, eight = len(positions), self.eight[positions]
+        group = np.cumsum(np.diff(group, prepend=group[:1]) != 0)
+        order = np.lexsort((eight, group))
+        first = np.flatnonzero((np.diff(group[order], prepend=-1) != 0) | np.append(True, np.diff(eight[order]) != 0)[:count])
         sizes = np.diff(np.append(first, count))
         start, end = np.repeat(first, sizes), np.repeat(first + sizes, sizes)
         run = 1
