@@ -46,6 +46,10 @@ PARSED_TEXT_COLUMNS = {
     "measured_home_travel_time": ("home_travel_min", "minutes"),
 }
 
+# Columns of a raw task export line that cleaning reads.
+TASK_COLUMNS = ["task_id", "source_file", "region_id", *CATEGORY_COLUMNS, *PARSED_TEXT_COLUMNS,
+                "forwarded_time"]
+
 
 def _parser(kind: str):
     return parse_time if kind == "time" else parse_minutes

@@ -9,6 +9,7 @@ from loadcast.functions.calendar import round_hour
 from loadcast.operators import clean as C
 from loadcast.plans import sql_parts as S
 from loadcast.sources import tables as T
+from loadcast.sources.exports import read_task_exports
 from loadcast.operators.quantile import exact_quantile
 from loadcast.workspace import materialize, run_dir
 
@@ -66,12 +67,22 @@ def clean_incidents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def build_clean_incidents(spark: SparkSession, tables: str) -> DataFrame:
-    """Whole cleaning job: parse, apply the rules in order, write the clean table.
+    """Whole cleaning job over the ``incident_tasks`` table of a folder."""
+    return write_clean_incidents(*_inputs(spark, tables))
+
+
+def clean_export_folder(spark: SparkSession, exports: str, calendar: DataFrame) -> DataFrame:
+    """Whole cleaning job over a folder of ``;``-separated task exports."""
+    return write_clean_incidents(read_task_exports(spark, exports), calendar)
+
+
+def write_clean_incidents(raw: DataFrame, cal: DataFrame) -> DataFrame:
+    """Parse raw lines, apply the rules in order, write the clean table.
 
     Returns the written table read back, which also cuts the lineage for
     the jobs that continue from it.
     """
-    raw, cal = _inputs(spark, tables)
+    spark = raw.sparkSession
     # Rules 1-4 are per row; their typed output is written once, so the raw
     # text is read and parsed a single time and the threshold passes read
     # one Parquet column instead of the exports.

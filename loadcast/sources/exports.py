@@ -10,11 +10,15 @@ before the groups are combined by column name.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadcast.functions.parse import MISSING_TOKENS
+from loadcast.operators.clean import TASK_COLUMNS
 
 CORRUPT = "_corrupt_record"
 
@@ -26,18 +30,22 @@ def _quoted_fields(line: F.Column, sep: str) -> F.Column:
 
 
 def read_delimited(spark: SparkSession, paths, columns: list[str], sep: str = ";",
-                   encoding: str = "utf-8") -> DataFrame:
-    """Files sharing the header ``columns``, all as text, cleaned of missing tokens."""
+                   encoding: str = "utf-8", source: str | None = None) -> DataFrame:
+    """Files sharing the header ``columns``, all as text, cleaned of missing tokens.
+
+    ``source`` names a further column for the name of the file that holds each line.
+    """
     schema = StructType([StructField(c, StringType()) for c in columns]
                         + [StructField(CORRUPT, StringType())])
     df = (spark.read.schema(schema).option("header", True).option("sep", sep)
-          .option("encoding", encoding).option("mode", "PERMISSIVE")
+          .option("encoding", encoding).option("escape", '"').option("mode", "PERMISSIVE")
           .option("columnNameOfCorruptRecord", CORRUPT).csv(paths))
     too_long = F.col(CORRUPT).isNotNull() & (_quoted_fields(F.col(CORRUPT), sep) > len(columns))
     kept = df.where(~too_long)
     cleaned = [F.when(F.lower(F.trim(F.col(c))).isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
                for c in columns]
-    return kept.select(*cleaned)
+    names = [F.col("_metadata.file_name").alias(source)] if source else []
+    return kept.select(*cleaned, *names)
 
 
 def list_files(spark: SparkSession, pattern: str) -> list[str]:
@@ -49,20 +57,45 @@ def list_files(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in statuses if s.isFile())
 
 
-def header_of(spark: SparkSession, path: str, sep: str = ";") -> tuple[str, ...]:
-    return tuple(spark.read.option("header", True).option("sep", sep).csv(path).columns)
+def header_of(spark: SparkSession, path: str, sep: str = ";", encoding: str = "utf-8") -> tuple[str, ...]:
+    """Column names in the first line of a file, read from its file system without a Spark job."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    file = jvm.org.apache.hadoop.fs.Path(path)
+    lines = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(file.getFileSystem(conf).open(file), encoding))
+    try:
+        first = lines.readLine()
+    finally:
+        lines.close()
+    return tuple(next(csv.reader([(first or "").lstrip("\ufeff")], delimiter=sep), ()))
 
 
-def read_folder(spark: SparkSession, folder: str, glob: str = "*.csv", sep: str = ";") -> DataFrame:
-    """Every export in ``folder`` as one text table, with one scan per header layout."""
+def read_folder(spark: SparkSession, folder: str, glob: str = "*.csv", sep: str = ";",
+                source: str | None = None) -> DataFrame:
+    """Every export in ``folder`` as one text table, with one scan per header layout.
+
+    Empty files are left out; a folder without any lines gives a table without
+    columns.  ``source`` is as in ``read_delimited``.
+    """
     groups: dict[tuple, list[str]] = {}
     for path in list_files(spark, f"{folder.rstrip('/')}/{glob}"):
         groups.setdefault(header_of(spark, path, sep), []).append(path)
-    frames = [read_delimited(spark, paths, list(cols), sep) for cols, paths in groups.items()]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
+    frames = [read_delimited(spark, paths, list(cols), sep, source=source) for cols, paths in groups.items() if cols]
+    if not frames:
+        return spark.createDataFrame([], StructType([]))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def read_task_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Task exports of a folder with the columns that cleaning expects.
+
+    Headers may be in upper or lower case.  Columns that no file has are NULL,
+    others are dropped.  Ids may end in ``.0``, as tools that know no missing whole
+    numbers write them; other text that is no whole number becomes NULL.
+    """
+    lines = read_folder(spark, folder, source="source_file")
+    found = {c.lower(): F.col(f"`{c}`") for c in lines.columns}
+    text = {c: found.get(c, F.lit(None)).cast("string") for c in TASK_COLUMNS}
+    return lines.select(*[(F.regexp_replace(v, r"\.0*$", "").try_cast("long") if c in ("task_id", "region_id") else v).alias(c) for c, v in text.items()])
 
 
 def read_series_folder(spark: SparkSession, folder: str, columns: list[str],

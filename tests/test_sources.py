@@ -11,7 +11,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from loadcast.operators import compare as C
+from loadcast.plans import cleaning
 from loadcast.sources import exports as X
+from loadcast.sources import tables as T
 
 
 def write(path, text):
@@ -80,3 +82,22 @@ def test_partitioned_write_spreads_a_hot_key(spark):
     assert sorted(tuple(r) for r in back.select("series_id", "k", "v").collect()) == sorted(rows)
     files = [f for f in os.listdir(os.path.join(out, "series_id=hot")) if f.endswith(".parquet")]
     assert len(files) > 1
+
+
+def test_cleaning_a_folder_of_exports_equals_cleaning_the_table(spark, data_root):
+    tables = f"{data_root}/sf0.001"
+    raw = T.incident_tasks(spark, tables)
+    folder = tempfile.mkdtemp(prefix="loadcast-src-")
+    for name, lines in raw.toPandas().groupby("source_file"):
+        lines.drop(columns="source_file").rename(columns=str.upper).to_csv(os.path.join(folder, name), sep=";", index=False)
+    write(os.path.join(folder, "empty.csv"), "")
+    calendar = T.holiday_calendar(spark, tables)
+    got = cleaning.clean_export_folder(spark, folder, calendar)
+    want = cleaning.build_clean_incidents(spark, tables)
+    assert want.count() > 0
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_folder_without_exports_gives_no_incidents(spark, data_root):
+    calendar = T.holiday_calendar(spark, f"{data_root}/sf0.001")
+    assert cleaning.clean_export_folder(spark, tempfile.mkdtemp(prefix="loadcast-src-"), calendar).count() == 0
