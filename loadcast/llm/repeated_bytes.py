@@ -103,7 +103,8 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc").take(pa.array(text)), pa.array(anchor)], ["doc", "anchor"])
 
     found = docs.select("doc", "text").mapInArrow(find, "doc long, anchor long")
-    again = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Read back from a table, so that adaptive execution can split a very common anchor in the join.
+    again = materialize(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "again")
     return materialize(found.join(again, "anchor").groupBy("doc").agg(F.collect_set("anchor").alias("anchors")), "anchors")
 
 
