@@ -64,12 +64,11 @@ def anchors(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarr
     return np.searchsorted(bounds, at, side="right") - 1, hashes[at].view(np.int64)
 
 
-def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """text, start, windows and anchor of each run, for texts between ``bounds`` of ``data``."""
+def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """text, start, windows and anchor of each run, for texts between ``bounds`` of ``data``; then the hash at each position."""
     if len(data) < length:
-        empty = np.zeros(0, np.int64)
-        return empty, empty, empty, empty
-    _, lowest, inside = _windows(data, bounds, length)
+        return (np.zeros(0, np.int64),) * 5
+    hashes, lowest, inside = _windows(data, bounds, length)
     count = len(lowest)
     change = np.ones(count, bool)
     # Windows of different texts have some between them that cross the border.
@@ -82,7 +81,7 @@ def anchored_runs(data: np.ndarray, bounds: np.ndarray, length: int) -> tuple[np
     first = np.repeat(start, parts) + part * RUN_WINDOWS
     windows = np.minimum(np.repeat(start + size, parts) - first, RUN_WINDOWS)
     text = np.searchsorted(bounds, first, side="right") - 1
-    return text, first - bounds[text], windows, lowest[first].view(np.int64)
+    return text, first - bounds[text], windows, lowest[first].view(np.int64), hashes.view(np.int64)
 
 
 def _bytes_of(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -111,35 +110,40 @@ def _repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
 def _chosen_runs(batch: pa.RecordBatch, length: int):
     """The bytes of a batch and its runs whose anchor is listed for their document."""
     data, bounds = _bytes_of(batch)
-    text, start, windows, anchor = anchored_runs(data, bounds, length)
+    text, start, windows, anchor, hashes = anchored_runs(data, bounds, length)
     listed = batch.column("anchors").to_pylist()
     row = np.repeat(np.arange(len(listed)), [len(x or ()) for x in listed])
     wanted = np.array([a for x in listed for a in x or ()], np.int64).view(np.uint64)
     key = lambda rows, anchors: mixed(anchors + mixed(rows.astype(np.uint64) + np.uint64(1)))
     chosen = np.isin(key(text, anchor.view(np.uint64)), key(row, wanted)) if len(wanted) else np.zeros(len(text), bool)
-    return data, bounds, text[chosen], start[chosen], windows[chosen], anchor[chosen]
+    return data, bounds, text[chosen], start[chosen], windows[chosen], anchor[chosen], hashes
 
 
 def _runs(docs: DataFrame, length: int) -> DataFrame:
-    """anchor, bytes and place of every run with a repeated anchor."""
+    """anchor, bytes and place of every run with a repeated anchor, and whether the anchor stands in it once.
+
+    Equal windows hold their anchor at the same offset, so a run with one anchor has no two of them.
+    """
     def cut(batches):
         for batch in slices(batches, size=SLICE_BYTES):
-            data, bounds, text, start, windows, anchor = _chosen_runs(batch, length)
+            data, bounds, text, start, windows, anchor, hashes = _chosen_runs(batch, length)
             sizes = windows + length - 1
             ends = np.cumsum(sizes)
             at = np.arange(ends[-1] if len(ends) else 0) + np.repeat(bounds[text] + start - (ends - sizes), sizes)
             offsets = np.concatenate([[0], ends]).astype(np.int32)
+            met = np.append(0, np.cumsum(np.append(hashes, np.zeros(ANCHOR_BYTES, np.int64))[at] == np.repeat(anchor, sizes)))
             content = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(data[at])])
             yield pa.RecordBatch.from_arrays([pa.array(anchor), content, batch.column("doc").take(pa.array(text)), batch.column("version").take(pa.array(text)),
-                                              pa.array(start, pa.int64())], ["anchor", "content", "doc", "version", "start"])
+                                              pa.array(start, pa.int64()), pa.array(np.diff(met[offsets]) == 1)],
+                                             ["anchor", "content", "doc", "version", "start", "once"])
 
-    return docs.mapInArrow(cut, "anchor long, content binary, doc long, version long, start long")
+    return docs.mapInArrow(cut, "anchor long, content binary, doc long, version long, start long, once boolean")
 
 
 def _first_windows(runs: DataFrame, length: int, hot_runs: int) -> DataFrame:
     """Per document the windows of repeated anchors that stand nowhere earlier: start and a bit for each window."""
-    different = materialize(runs.groupBy("anchor", "content").agg(F.min(F.struct("doc", "version", "start")).alias("first"))
-                            .select("anchor", "content", "first.*"), "runs")
+    different = materialize(runs.groupBy("anchor", "content").agg(F.min(F.struct("doc", "version", "start")).alias("first"), F.min("once").alias("once"))
+                            .select("anchor", "content", "first.*", "once"), "runs")
     # Few anchors can be that common, so their list is mostly small enough to send to every task.
     common = broadcast_if_small(materialize(different.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > hot_runs).select("anchor"), "hot"), 20_000)
     hot = different.join(common, "anchor")
@@ -147,7 +151,7 @@ def _first_windows(runs: DataFrame, length: int, hot_runs: int) -> DataFrame:
     window = single.select(F.expr(f"substring(content, from, {length})").alias("content"), "doc", "version", (F.col("start") + F.col("offset")).alias("start"))
     windows = window.groupBy("content").agg(F.min(F.struct("doc", "version", "start")).alias("first"))
     ready = (different.join(common, "anchor", "left_anti")
-             .unionByName(windows.select(F.xxhash64("content").alias("anchor"), "content", "first.*")))
+             .unionByName(windows.select(F.xxhash64("content").alias("anchor"), "content", "first.*", F.lit(True).alias("once"))))
     total = different.agg(F.coalesce(F.sum(F.length("content")), F.lit(0))).first()[0]
     bundle = F.pmod(F.xxhash64("anchor"), F.lit(1 + total // BUNDLE_BYTES)).alias("bundle")
 
@@ -159,18 +163,24 @@ def _first_windows(runs: DataFrame, length: int, hot_runs: int) -> DataFrame:
         first = np.cumsum(count) - count
         run = np.repeat(np.arange(len(blobs)), count)
         offset = np.arange(len(run)) - first[run]
+        anchor = table["anchor"].to_numpy()
+        change = np.diff(anchor) != 0
+        # Windows of a run that is the only one with its anchor, and holds it once, are all different.
+        alone = table["once"].to_numpy() & np.append(True, change) & np.append(change, True)
         suffixes = SuffixOrder(np.frombuffer(b"".join(blobs), np.uint8), length)
-        order = suffixes.sorted(begin[run] + offset, table["anchor"].to_numpy()[run])
+        open_ = np.flatnonzero(~alone[run])
+        order = open_[suffixes.sorted((begin[run] + offset)[open_], anchor[run][open_])]
         new = ~suffixes.equal_next((begin[run] + offset)[order])
         doc, version = table["doc"].to_numpy(), table["version"].to_numpy()
         by_document = np.lexsort((version, doc))
         document = np.zeros(len(doc), np.int64)
         document[by_document[1:]] = np.cumsum((np.diff(doc[by_document]) != 0) | (np.diff(version[by_document]) != 0))
         place = (document[run] << 40) + table["start"].to_numpy()[run] + offset
-        starts = np.flatnonzero(new)
-        earliest = np.repeat(np.minimum.reduceat(place[order], starts), np.diff(np.append(starts, len(order))))
-        kept = np.zeros(len(run), np.uint8)
-        kept[order] = place[order] == earliest
+        kept = np.ones(len(run), np.uint8)
+        if len(order):
+            starts = np.flatnonzero(new)
+            earliest = np.repeat(np.minimum.reduceat(place[order], starts), np.diff(np.append(starts, len(order))))
+            kept[order] = place[order] == earliest
         some = np.flatnonzero(np.add.reduceat(kept, first, dtype=np.int64))
         bits = [np.packbits(kept[first[k]:first[k] + count[k]]).tobytes() for k in some]
         chosen = table.select(["doc", "version", "start"]).take(pa.array(some))
@@ -195,7 +205,7 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, hot_runs: int = HOT_
 
     def remove(batches):
         for batch in slices(batches, size=SLICE_BYTES):
-            data, bounds, text, start, windows, _ = _chosen_runs(batch, length)
+            data, bounds, text, start, windows, *_ = _chosen_runs(batch, length)
             repeated = np.zeros(len(data) + 1, np.int32)
             np.add.at(repeated, bounds[text] + start, 1)
             np.add.at(repeated, bounds[text] + start + windows, -1)
