@@ -187,7 +187,7 @@ def _first_windows(runs: DataFrame, length: int, hot_runs: int) -> DataFrame:
         return chosen.append_column("bits", pa.array(bits, pa.binary()))
 
     found = ready.select("*", bundle).groupBy("bundle").applyInArrow(compare, "doc long, version long, start long, bits binary")
-    return found.groupBy("doc", "version").agg(F.collect_list(F.struct("start", "bits")).alias("firsts"))
+    return found.groupBy("doc").agg(F.collect_list(F.struct("version", "start", "bits")).alias("firsts"))
 
 
 def drop_repeated_bytes(docs: DataFrame, length: int = 100, hot_runs: int = HOT_RUNS) -> DataFrame:
@@ -210,8 +210,10 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, hot_runs: int = HOT_
             np.add.at(repeated, bounds[text] + start, 1)
             np.add.at(repeated, bounds[text] + start + windows, -1)
             repeated = np.cumsum(repeated[:-1]) > 0
-            for row, listed in enumerate(batch.column("firsts").to_pylist()):
+            for row, (version, listed) in enumerate(zip(batch.column("version").to_pylist(), batch.column("firsts").to_pylist())):
                 for first in listed or ():
+                    if first["version"] != version:
+                        continue
                     at = bounds[row] + first["start"]
                     bits = np.unpackbits(np.frombuffer(first["bits"], np.uint8)).astype(bool)[:len(data) - at]
                     repeated[at:at + len(bits)] &= ~bits
@@ -227,7 +229,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = 100, hot_runs: int = HOT_
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *(pa.array(x, t) for x, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.binary())))],
                                              ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    joined = docs.join(repeated_anchors, "doc", "left").join(firsts, ["doc", "version"], "left").select("doc_id", "text", "anchors", "firsts")
+    # Both lists meet before the texts, and on the same key, so the texts are shuffled once.
+    joined = docs.join(repeated_anchors.join(firsts, "doc", "left"), "doc", "left").select("doc_id", "version", "text", "anchors", "firsts")
     return joined.mapInArrow(remove, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept binary")
 
 
