@@ -61,9 +61,9 @@ def _inputs(spark: SparkSession, tables: str) -> tuple[DataFrame, DataFrame]:
 
 
 def clean_incidents(spark: SparkSession, tables: str) -> DataFrame:
-    """Clean incident rows (not written), for queries built on top of them."""
+    """Clean incident rows for queries built on top of them, from typed rows that are written once."""
     raw, cal = _inputs(spark, tables)
-    return C.clean_incidents(raw, cal)[0]
+    return _clean_typed(raw, cal)
 
 
 def build_clean_incidents(spark: SparkSession, tables: str) -> DataFrame:
@@ -76,29 +76,34 @@ def clean_export_folder(spark: SparkSession, exports: str, calendar: DataFrame)
     return write_clean_incidents(read_task_exports(spark, exports), calendar)
 
 
+def _clean_typed(raw: DataFrame, cal: DataFrame) -> DataFrame:
+    """Clean incidents, with the raw text read and parsed a single time.
+
+    Rules 1-4 are per row; their typed output is written, and the threshold
+    passes read one Parquet column of it instead of the exports.
+    """
+    checked = materialize(C.range_checked(raw), "clean_incidents_checked")
+    _, threshold = exact_quantile(checked, "work_min", C.TRIM_QUANTILE)
+    return C.finish_clean(checked, threshold, cal)
+
+
 def write_clean_incidents(raw: DataFrame, cal: DataFrame) -> DataFrame:
-    """Parse raw lines, apply the rules in order, write the clean table.
+    """Apply the cleaning rules to raw lines and write the clean table.
 
     Returns the written table read back, which also cuts the lineage for
     the jobs that continue from it.
     """
     spark = raw.sparkSession
-    # Rules 1-4 are per row; their typed output is written once, so the raw
-    # text is read and parsed a single time and the threshold passes read
-    # one Parquet column instead of the exports.
-    checked = materialize(C.range_checked(raw), "clean_incidents_checked")
-    _, threshold = exact_quantile(checked, "work_min", C.TRIM_QUANTILE)
-    clean = C.finish_clean(checked, threshold, cal)
     out = run_dir(spark, "clean_incidents")
-    clean.write.mode("overwrite").parquet(out)
+    _clean_typed(raw, cal).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out).select(*C.CLEAN_COLUMNS)
 
 
 def work_trim_threshold(spark: SparkSession, tables: str) -> DataFrame:
     """The exact 0.995 quantile of valid work minutes, its n and the count above it."""
     raw = T.incident_tasks(spark, tables)
-    n, thr = C.work_threshold(raw)
-    checked = C.range_checked(raw)
+    checked = materialize(C.range_checked(raw).select("work_min"), "work_minutes")
+    n, thr = exact_quantile(checked, "work_min", C.TRIM_QUANTILE)
     above = checked.where(F.col("work_min") > F.lit(thr)).select(F.count("*").alias("n_above"))
     return above.select(F.lit(n).cast("long").alias("n_values"),
                         F.lit(thr).cast("double").alias("threshold"),

@@ -6,7 +6,7 @@ table, so it exercises the cleaning and collapsing rules hardest.
 
 import pytest
 
-from loadcast.plans import baseline, cleaning, comparison, diagnostics, profiling, registry, series
+from loadcast.plans import baseline, cleaning, comparison, diagnostics, profiling, registry, reports, series
 from tests.oracle import assert_same, duck, tables_dir
 
 CASES = [
@@ -54,6 +54,8 @@ CASES = [
     (profiling.correlation_matrix, profiling.CORRELATION_MATRIX_SQL),
     (profiling.category_dictionary, profiling.CATEGORY_DICTIONARY_SQL),
     (profiling.one_hot_categories, profiling.ONE_HOT_CATEGORIES_SQL),
+    (reports.export_file_audit, reports.EXPORT_FILE_AUDIT_SQL),
+    (reports.zone_workload_report, reports.ZONE_WORKLOAD_REPORT_SQL),
     (diagnostics.centered_moving_average, diagnostics.CENTERED_MOVING_AVERAGE_SQL),
     (diagnostics.decompose_additive, diagnostics.DECOMPOSE_ADDITIVE_SQL),
     (diagnostics.decompose_multiplicative, diagnostics.DECOMPOSE_MULTIPLICATIVE_SQL),
