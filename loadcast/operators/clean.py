@@ -124,14 +124,6 @@ def finish_clean(checked: DataFrame, threshold: float | None, calendar: DataFram
     return with_calendar_flags(kept, calendar, ts="created_at").select(*CLEAN_COLUMNS)
 
 
-def clean_incidents(raw: DataFrame, calendar: DataFrame,
-                    threshold: float | None = None) -> tuple[DataFrame, float | None]:
-    """The clean incident table and the trim threshold it used."""
-    if threshold is None:
-        _, threshold = work_threshold(raw)
-    return finish_clean(range_checked(raw), threshold, calendar), threshold
-
-
 def stage_counts(raw: DataFrame, threshold: float | None) -> DataFrame:
     """Lines left after each cleaning rule, and how many of them were imputed.
 
