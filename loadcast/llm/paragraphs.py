@@ -45,19 +45,20 @@ def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
     return mixed(keys * BASE + np.arange(bands, dtype=np.uint64))
 
 
-def drop_repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80, min_words: int = 20) -> DataFrame:
+def drop_repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` (doc_id, text) without paragraphs that are near copies of earlier ones; adds n_lines and n_removed.
 
-    A paragraph is a line of at least ``min_words`` words; shorter ones stay.
-    Paragraphs are linked when their sets of ``words``-word shingles have a
-    Jaccard similarity of ``percent`` or more, and of all that links connect
-    the one with the smallest doc_id, or highest up in it, stays.
+    A paragraph is a line that is not blank.  Paragraphs are linked when their
+    sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or
+    more, those with fewer words when they are equal (letter case and spacing
+    aside).  Of all that links connect the one with the smallest doc_id, or
+    highest up in it, stays.
     """
     ship_package(docs.sparkSession)
     bands, rows = tuned_bands(percent / 100)
-    lines = materialize(described_lines(docs, min_words, lambda texts, _: band_keys(shingle_sets(texts, words), bands, rows)), "paragraphs")
+    lines = materialize(described_lines(docs, 1, lambda texts, _: band_keys(shingle_sets(texts, words), bands, rows)), "paragraphs")
     classes = distinct_lines(lines)
-    groups = key_groups(classes.select("node", F.explode("keys").alias("key")))
+    groups = key_groups(classes.where(F.col("words") >= words).select("node", F.explode("keys").alias("key")))
 
     def sets(batches):
         for batch in batches:

@@ -27,7 +27,8 @@ def invented_documents():
             texts.append(" ".join(old))
         else:
             texts.append("\n".join([line(rnd.randint(1, 40)) for _ in range(rnd.randint(1, 6))] + [passage] * (k % 8 == 0)))
-    return [*texts, None, "", " \n ", "ab " * 300, "one", "One", "x" * 3000]
+    short = ["tak to\nvon ab it os en\n漢字仮名交文", "Tak  to\n\nvon ab xx os en\n漢字仮名交文\nnew"]
+    return [*texts, None, "", " \n ", "ab " * 300, "one", "One", "x" * 3000, *short]
 
 
 TEXTS = invented_documents()
@@ -67,7 +68,7 @@ def test_near_duplicates_equal_all_pairs(docs):
 
 def test_paragraphs_equal_all_pairs(docs):
     got = {r["doc_id"]: r["text"] for r in paragraphs.drop_repeated_paragraphs(docs).collect()}
-    places = [(k, n) for k, text in enumerate(TEXTS) for n, line in enumerate((text or "").split("\n")) if len(words_of(line)) >= 20]
+    places = [(k, n) for k, text in enumerate(TEXTS) for n, line in enumerate((text or "").split("\n")) if words_of(line)]
     lowest = lowest_reachable([shingles(words_of(TEXTS[k].split("\n")[n]), 5) for k, n in places], 80)
     gone = {place for at, place in enumerate(places) if lowest[at] != at}
     assert gone and got == {3 * k: None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (k, n) not in gone) for k, text in enumerate(TEXTS)}
