@@ -87,17 +87,17 @@ def _near_earlier(docs: DataFrame, classes: DataFrame, min_words: int) -> DataFr
     return both.select("node", "line", "other_line").mapInArrow(verify, "node long").distinct()
 
 
-def drop_repeated_lines(docs: DataFrame, min_words: int = 4, min_words_edited: int = 10) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, min_words_edited: int = 5) -> DataFrame:
     """``docs`` (doc_id, text) without lines that stand earlier in the corpus; adds n_lines and n_removed.
 
-    Earlier means a smaller doc_id, or the same document above.  Lines of
-    ``min_words`` words go when an equal one stands earlier (letter case and
-    spacing aside), those of ``min_words_edited`` also when one as long is within one word
-    of them.  Shorter lines, such as headings and table rules, always stay.  Lines
-    are judged on the input, not on what is left.
+    Earlier means a smaller doc_id, or the same document above.  A line goes
+    when an equal one stands earlier (letter case and spacing aside), and one of
+    ``min_words_edited`` words also when another of that many is within one word
+    of it: from five words on, one word is at most a fifth of the line.  Blank
+    lines stay.  Lines are judged on the input, not on what is left.
     """
     ship_package(docs.sparkSession)
-    lines = materialize(described_lines(docs, min_words, _halves), "described_lines")
+    lines = materialize(described_lines(docs, _halves), "described_lines")
     classes = distinct_lines(lines)
     near = _near_earlier(docs, classes, min_words_edited).withColumn("near", F.lit(True))
     repeated = classes.join(near, "node", "left").where("places > 1 or near").select("one", "two", "first", "near")

@@ -48,15 +48,15 @@ class HashedLines:
         return self.of(self.starts, self.ends), mixed(range_hashes(self._again, self.starts, self.ends))
 
 
-def described_lines(docs: DataFrame, min_words: int, keys: Callable[[list[str], HashedLines], np.ndarray]) -> DataFrame:
-    """A row for each line of ``min_words`` words or more: place, words, two digests and its keys.
+def described_lines(docs: DataFrame, keys: Callable[[list[str], HashedLines], np.ndarray]) -> DataFrame:
+    """A row for each line that is not blank: place, words, two digests and its keys.
 
     Lines that differ only in the case of A-Z and in white space have equal digests.
     """
     def describe(batches):
         for batch in slices(batches):
             split = [(text or "").split("\n") for text in batch.column("text").to_pylist()]
-            places = [(row, at, line) for row, lines in enumerate(split) for at, line in enumerate(lines) if len(line.encode().split(None, min_words - 1)) >= min_words]
+            places = [(row, at, line) for row, lines in enumerate(split) for at, line in enumerate(lines) if line.encode().strip()]
             if not places:
                 continue
             row, at, flat = zip(*places)

@@ -56,7 +56,7 @@ def drop_repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80)
     """
     ship_package(docs.sparkSession)
     bands, rows = tuned_bands(percent / 100)
-    lines = materialize(described_lines(docs, 1, lambda texts, _: band_keys(shingle_sets(texts, words), bands, rows)), "paragraphs")
+    lines = materialize(described_lines(docs, lambda texts, _: band_keys(shingle_sets(texts, words), bands, rows)), "paragraphs")
     classes = distinct_lines(lines)
     groups = key_groups(classes.where(F.col("words") >= words).select("node", F.explode("keys").alias("key")))
 

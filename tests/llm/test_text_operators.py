@@ -82,8 +82,8 @@ def test_lines_equal_comparison_with_all_earlier_ones(docs):
         left = []
         for line in (text or "").split("\n"):
             words = words_of(line)
-            close = lambda old: len(words) >= 10 <= len(old) and line_dedup.one_edit_apart(b" ".join(words).decode(), b" ".join(old).decode())
-            if len(words) < 4 or not any(old == words or close(old) for old in seen):
+            close = lambda old: len(words) >= 5 <= len(old) and line_dedup.one_edit_apart(b" ".join(words).decode(), b" ".join(old).decode())
+            if not words or not any(old == words or close(old) for old in seen):
                 left.append(line)
             seen.append(words)
         want[3 * k] = None if text is None else "\n".join(left)
