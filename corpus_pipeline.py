@@ -35,9 +35,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, tables: str) ->
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    kept = near_duplicates(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id").dropDuplicates(["doc_id"]).select(docs.columns)
+    """The first document of each group of near copies: the one with the smallest doc_id, where null counts as the smallest.
+
+    Every row is judged by its own text, so rows that have no doc_id or share one stay unless their texts are near copies.
+    """
+    rows = materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct("doc_id", F.xxhash64("text").alias("version"), "_row")
+    first = rows.select("_row", order.alias("place")).join(groups, "_row").groupBy("component_id").agg(F.min("place").alias("place"))
+    return rows.join(first.select("place._row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_private_data(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
