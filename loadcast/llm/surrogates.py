@@ -35,17 +35,34 @@ SYLLABLES = {"latin": "bel dor fan gar hol ker lin mar nel por rin sol tam ver w
 
 _TITLE = {title.lower(): gender for gender, titles in TITLES.items() for title in titles}
 _NAME = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+(?:-[^\W\d_]+)?"
+#: Calling codes of one and two digits; all others have three.
+_CALLING_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+_GAP = r"[ \u00a0\u202f./\u2011\u2013-]"
+#: Telephone numbers, told from other numbers by their prefix, separators and count of digits.
+_PHONE = "|".join([
+    # Ten digits as in North America: +1 (988) 555-2485.
+    r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)",
+    # International, 8 to 15 digits: +33 1 42 68 53 00, +49 (0)30 901820, 0034 912 345 678; an IP address or card number is no part of one.
+    rf"(?<![\w.+])(?!\d{{16}})(?:\+ ?|00)[1-9](?:(?! \d{{1,3}}(?:\.\d{{1,3}}){{3}}(?![.\d])){_GAP}{{0,2}}\(?\d\)?){{7,14}}(?!\d)",
+    # Ten digits in pairs as in France: 01 42 68 53 00.
+    rf"(?<![\w.+])0[1-9](?P<pair>{_GAP}?)\d\d(?:(?P=pair)\d\d){{3}}(?!\d)",
+    # Area code with a leading zero as in Germany, 8 to 13 digits: 030 901820, (0171) 123 45 67, 030/90 18 20.
+    r"(?<![\w.+-])(?:\(0[1-9]\d{1,3}\) ?|0[1-9]\d{1,3}(?: ?[/-] ?| ))\d{2,}(?:[ -]?\d){3,7}(?!\d)",
+    # Nine digits in groups as in Spain: 912 345 678, 91 234 56 78, 612 34 56 78.
+    r"(?<![\w.,+-])(?<!\d )[6-9](?:\d\d(?P<three>[ -])\d{3}(?P=three)\d{3}|\d\d(?P<two>[ -])\d\d(?P=two)\d\d(?P=two)\d\d|\d(?P<area>[ -])\d{3}(?P=area)\d\d(?P=area)\d\d)(?![ -]?\d)",
+])
 _ENTITY = re.compile("|".join([
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)+)",
     r"(?P<secret>\b(?:AKIA[0-9A-Z]{12,}|gh[pousr]_[0-9A-Za-z]{20,}))",
     r"(?P<assigned>\b(?i:password|passwd|token|secret|api_?key)\s*[=:]\s*[\"']?(?P<value>[^\s\"']{6,}))",
     r"(?P<iban>\b[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b)",
-    r"(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d))",
     r"(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))",
+    rf"(?P<phone>{_PHONE})",
     r"(?P<card>(?<![\w.])\d{4}(?P<gap>[ -]?)\d{4}(?P=gap)\d{4}(?P=gap)\d{1,7}(?!\d))",
     r"(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?![\d]|\.\d))",
     rf"(?P<person>\b(?P<title>{'|'.join(sorted(map(re.escape, sum(TITLES.values(), [])), key=len, reverse=True))})\.? (?P<first>{_NAME})(?: (?P<last>{_NAME}))?)",
 ]))
+_KINDS = ("email", "secret", "assigned", "iban", "ssn", "phone", "card", "ip", "person")
 #: Texts without a match hold no entity (Java syntax).
 _HINT = r"[0-9@]|(?i:password|passwd|token|secret|api_?key)|\b(?:" + "|".join(sum(TITLES.values(), [])) + r")\b"
 
@@ -54,16 +71,28 @@ def _script(word: str) -> str:
     return "cyrillic" if unicodedata.name(word[0], "").startswith("CYRILLIC") else "latin"
 
 
+def national_number(phone: str) -> str:
+    """The digits of a telephone number without calling code and leading zeros.
+
+    >>> national_number("+49 (0)30 901820"), national_number("030/901820")
+    ('30901820', '30901820')
+    """
+    digits = re.sub(r"\D", "", phone)
+    if phone.startswith(("+", "00")):
+        digits = re.sub(rf"^(?:00)?{_CALLING_CODE}", "", digits)
+    return digits.lstrip("0") or digits
+
+
 def entities(text: str) -> list[tuple[int, int, str, str]]:
     """start, end, kind and canonical value of each entity, in order.
 
-    Numbers are canonical without separators, a phone number by its last ten
-    digits, e-mail addresses in lower case.  A name without its title counts
+    Numbers are canonical without separators, a phone number without
+    calling code and leading zeros, e-mail addresses in lower case.  A name without its title counts
     where the text has it with one too.
     """
     found, names = [], {}
     for m in _ENTITY.finditer(text):
-        kind = m.lastgroup if m.lastgroup not in ("value", "gap", "title", "first", "last") else next(k for k in ("assigned", "card", "person") if m[k])
+        kind = next(k for k in _KINDS if m[k] is not None)
         if kind == "person":
             gender = _TITLE[m["title"].lower()]
             parts = [("last", "family")] if m["last"] is None else [("first", f"given_{gender}"), ("last", "family")]
@@ -75,7 +104,7 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
             found.append((*m.span("value"), "secret", m["value"]))
         else:
             value = m[0].lower() if kind == "email" else m[0] if kind in ("ip", "secret") else re.sub(r"[^0-9A-Za-z]", "", m[0])
-            found.append((*m.span(), kind, value[-10:] if kind == "phone" else value))
+            found.append((*m.span(), kind, national_number(m[0]) if kind == "phone" else value))
     if names:
         mention = re.compile(r"\b(?:" + "|".join(map(re.escape, sorted(names, key=len, reverse=True))) + r")\b")
         taken = [(a, b) for a, b, *_ in found]

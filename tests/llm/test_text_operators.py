@@ -157,6 +157,30 @@ def test_surrogates_keep_kind_format_and_identity(spark):
     assert len(numbers) == 3 and len({re.sub(r"\D", "", n) for n in numbers}) == 1
 
 
+@pytest.mark.parametrize("number, same", [
+    # Numbers made up for the test.
+    ("+33 1 42 68 53 00", "01 42 68 53 00"), ("+33 (0)1.42.68.53.00", "0142685300"), ("+34 912 345 678", "91 234 56 78"), ("0034 612 34 56 78", "612 345 678"),
+    ("+49 30 901820", "030 901820"), ("+49 (0)171 1234567", "0171/123 45 67"), ("+49-30-901820", "(030) 901820"), ("+44 20 7946 0958", "020 7946 0958"),
+    ("+1 (988) 555-2485", "988.555.2485")])
+def test_phone_numbers_of_each_country(number, same):
+    found = [surrogates.entities(f"Tel. {n}, 12") for n in (number, same)]
+    assert [[(a, b, kind) for a, b, kind, _ in f] for f in found] == [[(5, 5 + len(n), "phone")] for n in (number, same)]
+    value = found[0][0][3]
+    assert value == found[1][0][3]
+    new = surrogates.formatted(number, surrogates.surrogate("phone", value, "k", 0))
+    assert new != number and re.sub(r"\d", "9", new) == re.sub(r"\d", "9", number)
+
+
+def test_phone_number_ends_before_an_ip_address():
+    # Made up for the test.
+    assert [kind for *_, kind, _ in surrogates.entities("+1 (826) 555-4081 190.137.223.204, +33 1 42 68 53 00 190.137.223.204")] == ["phone", "ip"] * 2
+
+
+@pytest.mark.parametrize("text", ["01.02.2023 12:30", "2023-01-02 10:11:12", "01-02-2023", "1 912 345 678 people", "912.345.678", "v 3.0.12", "0.123456789", "1990-2000 345", "12345678", "0054994038693466"])
+def test_other_numbers_are_no_phone_numbers(text):
+    assert "phone" not in [kind for _, _, kind, _ in surrogates.entities(text)]
+
+
 def test_surrogates_stay_distinct_when_names_run_short(spark):
     rows = [("given_f_latin", f"Name{k}") for k in range(60)] + [("given_f_latin", "Anna")]
     found = surrogates.distinct_surrogates(spark.createDataFrame(rows, "kind string, value string"), "k").collect()
