@@ -17,6 +17,8 @@ from loadcast.sources.tables import read_table
 from loadcast.workspace import materialize
 
 BITS = 128
+#: Cosine of the word pairs of near texts: three replaced words in a text of 200.
+NEAR = 0.97
 _LANES = 0x0000000100000001
 _SEEDS = (17, 71)
 
@@ -64,22 +66,48 @@ def likeness(left: Column | str, right: Column | str) -> Column:
     return F.greatest(F.cos(distance(left, right) * (math.pi / BITS)), F.lit(0.0))
 
 
-def within_radius(queries: DataFrame, prints: DataFrame, radius: int = 3, blocks: int = 5) -> DataFrame:
+def radius_of(similarity: float, recall: float = 0.9) -> int:
+    """The least radius that holds a pair of texts whose word pairs have the cosine ``similarity`` with probability ``recall``.
+
+    Each bit of such a pair differs with probability acos(similarity) / pi.
+
+    >>> radius_of(0.97)
+    14
+    """
+    p, total = math.acos(similarity) / math.pi, 0.0
+    for radius in range(BITS + 1):
+        total += math.comb(BITS, radius) * p**radius * (1 - p) ** (BITS - radius)
+        if total >= recall:
+            return radius
+    return BITS
+
+
+def within_radius(queries: DataFrame, prints: DataFrame, radius: int) -> DataFrame:
     """All pairs of ``queries`` (query) and ``prints`` (fingerprint) that differ in at most ``radius`` bits.
 
-    Both hold different fingerprints.  They are cut into ``blocks`` blocks: at
-    least ``blocks - radius`` of them are equal in such a pair, so there is a
-    table for each choice of that many blocks, joined on their digits.
+    Both hold different fingerprints.  They are cut into so many blocks that in
+    such a pair some block differs in at most two bits (pigeonhole).  Each
+    query is looked up under all values that its blocks take with so few bits
+    changed, so ``queries`` should be the smaller side.
     """
     digits = BITS // 4
+    blocks = max(3, -(-(radius + 1) // 3))
     edges = [digits * k // blocks for k in range(blocks + 1)]
-    choices = list(combinations(range(blocks), blocks - radius))
 
-    def tables(df: DataFrame, name: str) -> DataFrame:
-        keys = [F.concat(F.lit(f"{n}:"), *[F.substring(name, edges[b] + 1, edges[b + 1] - edges[b]) for b in choice]) for n, choice in enumerate(choices)]
-        return df.select(name, F.explode(F.array(*keys)).alias("_key"))
+    def values(name: str) -> list[Column]:
+        return [F.conv(F.substring(name, a + 1, b - a), 16, 10).cast("long") for a, b in zip(edges, edges[1:])]
+
+    def changed(block: int, value: Column) -> Column:
+        # The numbers of bits that blocks may differ in, each plus one, add up to radius + 1.
+        most = (radius + 1) // blocks + (block < (radius + 1) % blocks) - 1
+        width = 4 * (edges[block + 1] - edges[block])
+        masks = [sum(1 << bit for bit in bits) for n in range(most + 1) for bits in combinations(range(width), n)]
+        return F.transform(F.expr(f"cast(array({', '.join(f'{m}L' for m in masks)}) as array<bigint>)"),
+                           lambda mask: F.struct(F.lit(block).alias("_block"), value.bitwiseXOR(mask).alias("_value")))
 
-    met = tables(queries, "query").join(tables(prints, "fingerprint"), "_key")
+    asked = queries.select("query", F.inline(F.concat(*[changed(n, v) for n, v in enumerate(values("query"))])))
+    listed = prints.select("fingerprint", F.inline(F.array(*[F.struct(F.lit(n).alias("_block"), v.alias("_value")) for n, v in enumerate(values("fingerprint"))])))
+    met = asked.join(listed, ["_block", "_value"])
     far = distance("query", "fingerprint")
     return met.select("query", "fingerprint", far.alias("distance")).where(F.col("distance") <= radius).distinct()
 
@@ -131,11 +159,12 @@ def fingerprints_of_edits(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprints of all documents and their edited texts.
 
     For documents whose id is divisible by 100, n_near counts the other
-    documents with a fingerprint within three bits.
+    documents whose fingerprint is as close as those of texts with the
+    similarity ``NEAR`` are.
     """
     found = materialize(edited_fingerprints(read_table(spark, tables, "documents")), "edited_fingerprints")
     prints = found.groupBy("fingerprint").agg(F.count("*").alias("copies"))
     queries = found.where("doc_id % 100 = 0").select(F.col("fingerprint").alias("query")).distinct()
-    near = within_radius(queries, prints.select("fingerprint")).join(prints, "fingerprint").groupBy("query").agg((F.sum("copies") - 1).alias("n_near"))
+    near = within_radius(queries, prints.select("fingerprint"), radius_of(NEAR)).join(prints, "fingerprint").groupBy("query").agg((F.sum("copies") - 1).alias("n_near"))
     asked = found.where("doc_id % 100 = 0").join(near.withColumnRenamed("query", "fingerprint"), "fingerprint").select(*found.columns, "n_near")
     return asked.unionByName(found.where("doc_id is null or doc_id % 100 <> 0"), allowMissingColumns=True)

@@ -199,14 +199,34 @@ def test_fingerprints_follow_the_edited_text(docs):
         assert prints.setdefault(TEXTS[doc_id // 3] or "", r["fingerprint"]) == r["fingerprint"]
 
 
-def test_radius_search_finds_all_pairs(spark):
+@pytest.mark.parametrize("radius", [0, 3, 14])
+def test_radius_search_finds_all_pairs(spark, radius):
     rnd = random.Random(4)
     base = [rnd.getrandbits(128) for _ in range(20)]
-    values = sorted({b ^ sum(1 << bit for bit in rnd.sample(range(128), k)) for b in base for k in range(6)})
+    values = sorted({b ^ sum(1 << bit for bit in rnd.sample(range(128), k)) for b in base for k in (*range(6), 8, 11, 14, 15)})
     prints = spark.createDataFrame([(f"{v:032x}",) for v in values], "fingerprint string")
-    found = document_fingerprints.within_radius(prints.toDF("query"), prints)
+    found = document_fingerprints.within_radius(prints.toDF("query"), prints, radius)
     got = {(r["query"], r["fingerprint"]) for r in found.collect()}
-    assert got == {(f"{a:032x}", f"{b:032x}") for a in values for b in values if (a ^ b).bit_count() <= 3}
+    assert got == {(f"{a:032x}", f"{b:032x}") for a in values for b in values if (a ^ b).bit_count() <= radius}
+
+
+def test_near_fingerprints_find_texts_with_edited_words(spark):
+    rnd = random.Random(6)
+    word = lambda: "".join(rnd.choices("abdeiklmnorstu", k=5))
+    rows = []
+    for k in range(60):
+        words = [word() for _ in range(200)]
+        for edits in (0, 1, 3):
+            new = {at: word() for at in rnd.sample(range(200), edits)}
+            rows.append((k, edits, " ".join(new.get(at, w) for at, w in enumerate(words))))
+    prints = document_fingerprints.with_fingerprint(spark.createDataFrame(rows, "k int, edits int, text string")).collect()
+    of = {r["fingerprint"]: (r["k"], r["edits"]) for r in prints}
+    table = spark.createDataFrame([(p,) for p in of], "fingerprint string")
+    queries = spark.createDataFrame([(r["fingerprint"],) for r in prints if r["edits"] == 0], "query string")
+    found = document_fingerprints.within_radius(queries, table, document_fingerprints.radius_of(document_fingerprints.NEAR)).collect()
+    pairs = [(of[r["query"]][0], *of[r["fingerprint"]]) for r in found]
+    assert all(a == b for a, b, _ in pairs)
+    assert sum(edits == 1 for *_, edits in pairs) >= 58 and sum(edits == 3 for *_, edits in pairs) >= 48
 
 
 @pytest.mark.parametrize("operator", [
