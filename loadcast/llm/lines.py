@@ -2,11 +2,13 @@
 
 A line's place is its document (doc_id and a hash of the text, so that rows
 which share an id stay apart) and its number from 0.  Rows equal in both count
-as one document.  A null doc_id counts as the smallest.
+as one document.  A null doc_id counts as the smallest.  Where a pattern ``cut``
+is given, the parts into which it splits each line take the place of lines.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 import numpy as np
@@ -20,12 +22,19 @@ from loadcast.workspace import materialize
 
 PLACE = ["doc", "version", "at"]
 _NO_ID = -(1 << 63)
+#: Numbers from one line to the next where lines are cut into parts.
+_LINE = 1 << 32
 
 
 def _document_key() -> list[Column]:
     return [F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"), F.xxhash64("text").alias("version")]
 
 
+def _numbered(text: str, cut: str | None) -> list[tuple[int, str]]:
+    lines = enumerate(text.split("\n"))
+    return list(lines) if cut is None else [(n * _LINE + k, part) for n, line in lines for k, part in enumerate(re.split(cut, line))]
+
+
 class HashedLines:
     """Word hashes of many lines, and hashes of any range of their words."""
 
@@ -48,15 +57,14 @@ class HashedLines:
         return self.of(self.starts, self.ends), mixed(range_hashes(self._again, self.starts, self.ends))
 
 
-def described_lines(docs: DataFrame, keys: Callable[[list[str], HashedLines], np.ndarray]) -> DataFrame:
+def described_lines(docs: DataFrame, keys: Callable[[list[str], HashedLines], np.ndarray], cut: str | None = None) -> DataFrame:
     """A row for each line that is not blank: place, words, two digests and its keys.
 
     Lines that differ only in the case of A-Z and in white space have equal digests.
     """
     def describe(batches):
         for batch in slices(batches):
-            split = [(text or "").split("\n") for text in batch.column("text").to_pylist()]
-            places = [(row, at, line) for row, lines in enumerate(split) for at, line in enumerate(lines) if line.encode().strip()]
+            places = [(row, at, line) for row, text in enumerate(batch.column("text").to_pylist()) for at, line in _numbered(text or "", cut) if line.encode().strip()]
             if not places:
                 continue
             row, at, flat = zip(*places)
@@ -65,12 +73,12 @@ def described_lines(docs: DataFrame, keys: Callable[[list[str], HashedLines], np
             found = keys(flat, lines).view(np.int64)
             listed = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.reshape(-1)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc").take(pa.array(row)), batch.column("version").take(pa.array(row)), pa.array(at, pa.int32()),
+                [batch.column("doc").take(pa.array(row)), batch.column("version").take(pa.array(row)), pa.array(at, pa.int64()),
                  pa.array(lines.ends - lines.starts, pa.int32()), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), listed],
                 [*PLACE, "words", "one", "two", "keys"])
 
     return docs.select(*_document_key(), "text").mapInArrow(
-        describe, "doc long, version long, at int, words int, one long, two long, keys array<long>")
+        describe, "doc long, version long, at long, words int, one long, two long, keys array<long>")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -83,14 +91,14 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
     return materialize(classes.orderBy("first").withColumn("node", F.monotonically_increasing_id()), "lines")
 
 
-def line_texts(docs: DataFrame, classes: DataFrame) -> DataFrame:
+def line_texts(docs: DataFrame, classes: DataFrame, cut: str | None = None) -> DataFrame:
     """node and line (its text at the first place) for some rows of ``distinct_lines``."""
     wanted = classes.select("first.*", "node").groupBy("doc", "version").agg(F.collect_list(F.struct("at", "node")).alias("wanted"))
 
     def pick(batches):
         for batch in slices(batches):
             rows = [(place["node"], lines[place["at"]]) for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist())
-                    for lines in [text.split("\n")] for place in wanted]
+                    for lines in [dict(_numbered(text, cut))] for place in wanted]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], ["node", "line"])
 
     # Equal rows hold the same lines; one of them is enough.
@@ -98,18 +106,26 @@ def line_texts(docs: DataFrame, classes: DataFrame) -> DataFrame:
     return texts.dropDuplicates(["node"])
 
 
-def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
+def without_lines(docs: DataFrame, removed: DataFrame, cut: str | None = None) -> DataFrame:
     """``docs`` with the lines at the places ``removed`` left out of text, n_lines before that, and n_removed.
 
-    Columns of these names are replaced; other columns stay.  A null text stays null and has no lines.
+    A line goes with its last part, and n_removed counts whole lines.  Columns of
+    these names are replaced; other columns stay.  A null text stays null and has no lines.
     """
     gone = removed.groupBy("doc", "version").agg(F.collect_set("at").alias("_gone"))
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     keyed = docs.select(*kept, *[c.alias(f"_{n}") for c, n in zip(_document_key(), PLACE)])
     joined = keyed.join(gone.withColumnsRenamed({"doc": "_doc", "version": "_version"}), ["_doc", "_version"], "left")
     lines = F.split("text", "\n", -1)
-    left = F.array_join(F.filter(lines, lambda line, at: ~F.array_contains("_gone", at)), "\n")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(left)
+
+    def rest(line: Column, number: Column) -> Column:
+        if cut is None:
+            return F.when(~F.array_contains("_gone", number.cast("long")), line)
+        parts = F.filter(F.split(line, cut, -1), lambda _, k: ~F.array_contains("_gone", number * F.lit(_LINE) + k))
+        return F.when(F.size(parts) > 0, F.array_join(parts, ""))
+
+    left = F.filter(F.transform(lines, rest), lambda line: line.isNotNull())
+    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     return joined.select(*[text.alias("text") if c == "text" else F.col(c) for c in kept],
                          F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("n_lines"),
-                         F.when(F.col("_gone").isNull(), 0).otherwise(F.size("_gone")).alias("n_removed"))
+                         F.when(F.col("_gone").isNull(), 0).otherwise(F.size(lines) - F.size(left)).alias("n_removed"))

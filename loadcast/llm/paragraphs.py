@@ -2,7 +2,9 @@
 
 Paragraphs get MinHash signatures cut into bands, as long as the wanted recall
 allows.  Paragraphs that share a band are compared on their full shingle sets,
-and of each connected component only the earliest paragraph stays.
+and of each connected component only the earliest paragraph stays.  Then the
+same is done with the sentences of what is left, so that a passage copied into
+another paragraph is found too.
 """
 
 from __future__ import annotations
@@ -21,6 +23,10 @@ from loadcast.sources.tables import read_table
 from loadcast.workspace import materialize
 
 
+#: Between sentences, where one of five words or more begins; shorter ones belong to the sentence before.
+SENTENCE = r"(?<=[.!?…] )(?=(?:[^ .!?…]+ ){4}[^ ])"
+
+
 def tuned_bands(similarity: float, recall: float = 0.9999, slots: int = 40) -> tuple[int, int]:
     """Number and length of the longest bands that find pairs of ``similarity`` with probability ``recall``.
 
@@ -46,17 +52,28 @@ def band_keys(sets: list[np.ndarray], bands: int, rows: int) -> np.ndarray:
 
 
 def drop_repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` (doc_id, text) without paragraphs that are near copies of earlier ones; adds n_lines and n_removed.
+    """``docs`` (doc_id, text) without paragraphs and sentences that are near copies of earlier ones; adds n_lines and n_removed.
 
     A paragraph is a line that is not blank.  Paragraphs are linked when their
     sets of ``words``-word shingles have a Jaccard similarity of ``percent`` or
     more, those with fewer words when they are equal (letter case and spacing
     aside).  Of all that links connect the one with the smallest doc_id, or
-    highest up in it, stays.
+    highest up in it, stays.  Sentences of ``words`` words or more that are left
+    are then judged in the same way.  n_removed counts the lines that went whole.
     """
     ship_package(docs.sparkSession)
+    whole = materialize(_without_copies(docs, words, percent), "distinct_paragraphs").withColumnsRenamed({"n_lines": "_lines", "n_removed": "_removed"})
+    found = _without_copies(whole, words, percent, SENTENCE)
+    return found.select(*[c for c in found.columns if c not in ("_lines", "_removed", "n_lines", "n_removed")],
+                        F.col("_lines").alias("n_lines"), (F.col("_removed") + F.col("n_removed")).alias("n_removed"))
+
+
+def _without_copies(docs: DataFrame, words: int, percent: int, cut: str | None = None) -> DataFrame:
+    """``docs`` without lines, or the parts into which ``cut`` splits them, that are near copies of earlier ones."""
     bands, rows = tuned_bands(percent / 100)
-    lines = materialize(described_lines(docs, lambda texts, _: band_keys(shingle_sets(texts, words), bands, rows)), "paragraphs")
+    lines = materialize(described_lines(docs, lambda texts, _: band_keys(shingle_sets(texts, words), bands, rows), cut), "paragraphs")
+    if cut is not None:
+        lines = lines.where(F.col("words") >= words)
     classes = distinct_lines(lines)
     groups = key_groups(classes.where(F.col("words") >= words).select("node", F.explode("keys").alias("key")))
 
@@ -67,14 +84,14 @@ def drop_repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80)
                                              ["node", "component", "shingles"])
 
     members = groups.join(classes, "node")
-    full = line_texts(docs, members).join(groups, "node").select("node", "component", "line").mapInArrow(sets, "node long, component long, shingles binary")
+    full = line_texts(docs, members, cut).join(groups, "node").select("node", "component", "line").mapInArrow(sets, "node long, component long, shingles binary")
     links = confirmed_links(full, members.select("node", "component", F.col("words").alias("n_shingles")), percent)
     joined = classes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Nodes are in order of place, so a component is named after its earliest paragraph.
     earliest = classes.select(F.col("node").alias("component"), F.col("first").alias("earliest"))
     repeated = joined.where("places > 1 or component <> node").join(earliest, "component").select("one", "two", "earliest")
     removed = lines.join(repeated, ["one", "two"]).where(F.struct(*PLACE) != F.col("earliest"))
-    return without_lines(docs, removed.select(*PLACE))
+    return without_lines(docs, removed.select(*PLACE), cut)
 
 
 def documents_without_repeated_paragraphs(spark: SparkSession, tables: str) -> DataFrame:

@@ -74,6 +74,15 @@ def test_paragraphs_equal_all_pairs(docs):
     assert gone and got == {3 * k: None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (k, n) not in gone) for k, text in enumerate(TEXTS)}
 
 
+def test_passage_copied_into_another_paragraph_goes(spark):
+    rnd = random.Random(8)
+    sentence = lambda: " ".join("".join(rnd.choices("abdeiklmnorst", k=5)) for _ in range(12)) + "."
+    own, passage = [sentence() for _ in range(12)], " ".join([*(sentence() for _ in range(3)), "No.", sentence()])
+    rows = [(1, " ".join([*own[:4], passage, *own[4:6]])), (2, " ".join([*own[6:8], passage, *own[8:12]]) + "\nlast line"), (3, f"first\n{passage}\nlast"), (4, None)]
+    got = {r["doc_id"]: (r["text"], r["n_lines"], r["n_removed"]) for r in paragraphs.drop_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: (rows[0][1], 1, 0), 2: (" ".join(own[6:12]) + "\nlast line", 2, 0), 3: ("first\nlast", 3, 1), 4: (None, 0, 0)}
+
+
 def test_lines_equal_comparison_with_all_earlier_ones(docs):
     found = line_dedup.drop_repeated_lines(docs)
     assert found.columns == [*docs.columns, "n_lines", "n_removed"]
