@@ -66,9 +66,9 @@ def parse_once(raw: DataFrame, *columns: Column) -> DataFrame:
     return raw.select(F.inline(F.array(F.struct(*columns))))
 
 
-def parse_tasks(raw: DataFrame) -> DataFrame:
-    """Typed columns from the raw text; unparseable values become NULL."""
-    typed = [F.col(c) for c in ["task_id", "source_file", "region_id", *CATEGORY_COLUMNS]]
+def parse_tasks(raw: DataFrame, *also: str) -> DataFrame:
+    """Typed columns from the raw text; unparseable values become NULL.  Columns named in ``also`` stay as they are."""
+    typed = [F.col(c) for c in ["task_id", "source_file", "region_id", *CATEGORY_COLUMNS, *also]]
     parsed = [_parser(kind)(src).alias(dst) for src, (dst, kind) in PARSED_TEXT_COLUMNS.items()]
     forwarded = (~is_blank("forwarded_time")).alias("is_forwarded")
     return parse_once(raw, *typed, *parsed, forwarded)
@@ -100,6 +100,14 @@ def range_checked(raw: DataFrame) -> DataFrame:
     return keep_range(impute_work_minutes(drop_all_missing(drop_forwarded(parse_tasks(raw)))))
 
 
+def range_checked_or_rejected(raw: DataFrame, rejected: str) -> DataFrame:
+    """The rows of ``range_checked``, and those with a value in ``rejected``, in one pass over the raw lines."""
+    typed = impute_work_minutes(parse_tasks(raw, rejected))
+    # Rule 2 drops no other lines here: without work minutes, start and end there is nothing to impute.
+    passed = ~F.col("is_forwarded") & (F.col("work_min") > WORK_MIN_LOW) & (F.col("work_min") <= WORK_MIN_HIGH)
+    return typed.where(passed | F.col(rejected).isNotNull())
+
+
 def work_threshold(raw: DataFrame, q: float = TRIM_QUANTILE) -> tuple[int, float | None]:
     """``(n, threshold)``: the exact ``q`` quantile of work minutes after rules 1-4."""
     rows = keep_range(impute_work_minutes(drop_all_missing(

@@ -9,7 +9,7 @@ from loadcast.functions.calendar import round_hour
 from loadcast.operators import clean as C
 from loadcast.plans import sql_parts as S
 from loadcast.sources import tables as T
-from loadcast.sources.exports import read_task_exports
+from loadcast.sources.exports import read_task_exports, read_text, write_text
 from loadcast.operators.quantile import exact_quantile
 from loadcast.workspace import materialize, run_dir
 
@@ -71,9 +71,24 @@ def build_clean_incidents(spark: SparkSession, tables: str) -> DataFrame:
     return write_clean_incidents(*_inputs(spark, tables))
 
 
-def clean_export_folder(spark: SparkSession, exports: str, calendar: DataFrame) -> DataFrame:
-    """Whole cleaning job over a folder of ``;``-separated task exports."""
-    return write_clean_incidents(read_task_exports(spark, exports), calendar)
+def clean_exports(spark: SparkSession, exports: str, calendar: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Whole cleaning job over a folder of ``;``-separated task exports: clean incidents and rejected lines.
+
+    Both are written as delimited text with a header and read back from it.
+    Rejected are lines with more fields than their file's header (source_file and
+    rejected_line, its text), as it is unknown which of the fields is wrong.  The raw
+    files are read a single time.
+    """
+    lines = read_task_exports(spark, exports, rejected="rejected_line")
+    typed = materialize(C.range_checked_or_rejected(lines, "rejected_line"), "export_lines")
+    checked = typed.where("rejected_line is null")
+    _, threshold = exact_quantile(checked, "work_min", C.TRIM_QUANTILE)
+    clean = C.finish_clean(checked, threshold, calendar)
+    rejected = typed.where("rejected_line is not null").select("source_file", "rejected_line")
+    out = run_dir(spark, "clean_exports")
+    write_text(clean, f"{out}/clean_incidents")
+    write_text(rejected, f"{out}/rejected_lines")
+    return read_text(spark, f"{out}/clean_incidents", clean.schema), read_text(spark, f"{out}/rejected_lines", rejected.schema)
 
 
 def _clean_typed(raw: DataFrame, cal: DataFrame) -> DataFrame:

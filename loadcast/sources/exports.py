@@ -1,51 +1,73 @@
 """Delimited export files: tolerant reads, folders of files, series files, writers.
 
 Exports are ``;``-separated text with a header.  Every column is read as
-text (types are applied by the cleaning rules), short lines are padded with
-NULLs, lines with too many fields are dropped, and the usual missing-value
-tokens become NULL.  Because a schema binds CSV columns by position, files
-are grouped by their header and each group is scanned with its own schema
-before the groups are combined by column name.
+text (types are applied by the cleaning rules), fields belong to columns by
+header name, short lines are padded with NULLs, and lines with more fields than
+their header are set apart.  Because Spark binds CSV columns by position,
+files are grouped by their header and each group is scanned on its own before
+the groups are combined by column name.
 """
 
 from __future__ import annotations
 
 import csv
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadcast.functions.parse import MISSING_TOKENS
 from loadcast.operators.clean import TASK_COLUMNS
 
-CORRUPT = "_corrupt_record"
+_RECORD = "_record"
+#: Text that stands for a null when written text is read; an empty field then stays apart from an empty text.
+_NO_TEXT = "\u0001"
+#: How tables are written as text, so that every value reads back as it was.
+TEXT_FORMAT = {"header": True, "sep": ";", "quote": '"', "escape": '"', "nullValue": "", "emptyValue": '""',
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-def _quoted_fields(line: F.Column, sep: str) -> F.Column:
-    """Number of fields in a raw line, ignoring separators inside double quotes."""
-    unquoted = F.regexp_replace(line, r'"[^"]*"', "")
-    return F.size(F.split(unquoted, sep, -1))
+def _fields(record: Column, sep: str) -> Column:
+    """Number of fields in a raw record; separators, quotes and line breaks inside quoted fields do not count."""
+    unquoted = F.regexp_replace(record, rf'(?<=^|\Q{sep}\E)"(?:[^"]++|"")*+"', "")
+    return F.size(F.split(unquoted, rf"\Q{sep}\E", -1))
 
 
-def read_delimited(spark: SparkSession, paths, columns: list[str], sep: str = ";",
-                   encoding: str = "utf-8", source: str | None = None) -> DataFrame:
-    """Files sharing the header ``columns``, all as text, cleaned of missing tokens.
+def read_delimited(spark: SparkSession, paths, columns: list[str], sep: str = ";", encoding: str = "utf-8",
+                   source: str | None = None, missing: tuple[str, ...] = MISSING_TOKENS, rejected: str | None = None,
+                   line_breaks: bool = True) -> DataFrame:
+    """Files sharing the header ``columns``, all as text.
 
-    ``source`` names a further column for the name of the file that holds each line.
+    ``source`` names a further column for the name of the file that holds each
+    line.  Text in ``missing`` (trimmed, in any case) and empty fields become NULL.
+    Lines with too many fields are left out, unless ``rejected`` names a column for their
+    text: then they are rows with that column and ``source`` alone.  Of columns with the same
+    name, in upper or lower case, the first counts.
+
+    With ``line_breaks`` quoted values may hold line breaks, and a file is read by
+    one task; without them large files are split.
     """
-    schema = StructType([StructField(c, StringType()) for c in columns]
-                        + [StructField(CORRUPT, StringType())])
-    df = (spark.read.schema(schema).option("header", True).option("sep", sep)
-          .option("encoding", encoding).option("escape", '"').option("mode", "PERMISSIVE")
-          .option("columnNameOfCorruptRecord", CORRUPT).csv(paths))
-    too_long = F.col(CORRUPT).isNotNull() & (_quoted_fields(F.col(CORRUPT), sep) > len(columns))
-    kept = df.where(~too_long)
-    cleaned = [F.when(F.lower(F.trim(F.col(c))).isin(*MISSING_TOKENS), F.lit(None)).otherwise(F.col(c)).alias(c)
-               for c in columns]
-    names = [F.col("_metadata.file_name").alias(source)] if source else []
-    return kept.select(*cleaned, *names)
+    schema = StructType([StructField(f"_{k}", StringType()) for k in range(len(columns))] + [StructField(_RECORD, StringType())])
+    # Spark notices a surplus field only while it reads all columns.
+    lines = (spark.read.schema(schema).option("header", True).option("sep", sep).option("encoding", encoding)
+             .option("escape", '"').option("multiLine", line_breaks).option("columnPruning", False)
+             .option("columnNameOfCorruptRecord", _RECORD).csv(paths))
+    too_long = F.col(_RECORD).isNotNull() & (_fields(F.col(_RECORD), sep) > len(columns))
+
+    def value(c: Column) -> Column:
+        present = ~too_long & (c != "")
+        return F.when(present & ~F.lower(F.trim(c)).isin(*missing) if missing else present, c)
+
+    first = {name.lower(): k for k, name in reversed(list(enumerate(columns)))}
+    extra = [F.col("_metadata.file_name").alias(source)] if source else []
+    if rejected:
+        extra.append(F.when(too_long, F.col(_RECORD)).alias(rejected))
+    else:
+        lines = lines.where(~too_long)
+    return lines.select(*[value(F.col(f"_{k}")).alias(columns[k]) for k in sorted(first.values())], *extra)
 
 
 def list_files(spark: SparkSession, pattern: str) -> list[str]:
@@ -69,32 +91,35 @@ def header_of(spark: SparkSession, path: str, sep: str = ";", encoding: str = "u
     return tuple(next(csv.reader([(first or "").lstrip("\ufeff")], delimiter=sep), ()))
 
 
-def read_folder(spark: SparkSession, folder: str, glob: str = "*.csv", sep: str = ";",
-                source: str | None = None) -> DataFrame:
+def read_folder(spark: SparkSession, folder: str, glob: str = "*.csv", sep: str = ";", **options) -> DataFrame:
     """Every export in ``folder`` as one text table, with one scan per header layout.
 
     Empty files are left out; a folder without any lines gives a table without
-    columns.  ``source`` is as in ``read_delimited``.
+    columns.  ``options`` are those of ``read_delimited``.
     """
+    paths = list_files(spark, f"{folder.rstrip('/')}/{glob}")
+    with ThreadPoolExecutor(16) as pool:
+        headers = list(pool.map(lambda path: header_of(spark, path, sep), paths))
     groups: dict[tuple, list[str]] = {}
-    for path in list_files(spark, f"{folder.rstrip('/')}/{glob}"):
-        groups.setdefault(header_of(spark, path, sep), []).append(path)
-    frames = [read_delimited(spark, paths, list(cols), sep, source=source) for cols, paths in groups.items() if cols]
+    for path, header in zip(paths, headers):
+        groups.setdefault(header, []).append(path)
+    frames = [read_delimited(spark, some, list(cols), sep, **options) for cols, some in groups.items() if cols]
     if not frames:
         return spark.createDataFrame([], StructType([]))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def read_task_exports(spark: SparkSession, folder: str) -> DataFrame:
+def read_task_exports(spark: SparkSession, folder: str, rejected: str | None = None) -> DataFrame:
     """Task exports of a folder with the columns that cleaning expects.
 
     Headers may be in upper or lower case.  Columns that no file has are NULL,
     others are dropped.  Ids may end in ``.0``, as tools that know no missing whole
-    numbers write them; other text that is no whole number becomes NULL.
+    numbers write them; other text that is no whole number becomes NULL.  Text such as
+    ``NA`` stays, as the cleaning rules judge it.  ``rejected`` is as in ``read_delimited``.
     """
-    lines = read_folder(spark, folder, source="source_file")
+    lines = read_folder(spark, folder, source="source_file", missing=(), rejected=rejected)
     found = {c.lower(): F.col(f"`{c}`") for c in lines.columns}
-    text = {c: found.get(c, F.lit(None)).cast("string") for c in TASK_COLUMNS}
+    text = {c: found.get(c, F.lit(None)).cast("string") for c in [*TASK_COLUMNS, *([rejected] if rejected else [])]}
     return lines.select(*[(F.regexp_replace(v, r"\.0*$", "").try_cast("long") if c in ("task_id", "region_id") else v).alias(c) for c, v in text.items()])
 
 
@@ -110,35 +135,50 @@ def read_series_folder(spark: SparkSession, folder: str, columns: list[str],
     return df
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """A table with a header (CSV) or as Parquet; replaces what was there."""
-    writer = df.write.mode("overwrite")
-    if fmt == "csv":
-        writer.option("header", True).csv(path)
-    else:
-        writer.parquet(path)
+def write_text(df: DataFrame, path: str) -> None:
+    """A new folder of ``;``-separated files with a header, for readers outside Spark.
+
+    Numbers have full precision and times microseconds.  An empty text is written in
+    quotes and a null as nothing, and separators, quotes, line breaks and outer spaces survive.
+    """
+    df.write.options(**TEXT_FORMAT).csv(path)
+
+
+def read_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``write_text`` wrote."""
+    return spark.read.schema(schema).options(**{**TEXT_FORMAT, "nullValue": _NO_TEXT, "emptyValue": "", "multiLine": True}).csv(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: list[str]) -> None:
-    """One folder per value of ``by``.
+    """A new folder of Parquet files with one folder per value of ``by``.
 
     The ``rebalance`` hint groups rows by key and lets adaptive execution
     size the writer tasks from the measured shuffle: a key holding a third
     of the rows is split over as many tasks as its size needs, and small
     keys share tasks instead of leaving many tiny files.
     """
-    df.hint("rebalance", *by).write.mode("overwrite").partitionBy(*by).parquet(path)
+    df.hint("rebalance", *by).write.partitionBy(*by).parquet(path)
 
 
 def write_results(df: DataFrame, path: str, keys: list[str], order: str, fields: list[str]) -> None:
-    """JSON records per key with the rows of each key as an array ordered by ``order``.
+    """A new folder of JSON documents, one per key, with the key's rows as an array in the order of ``order``.
 
     Meant for result sets of bounded size per key, such as one forecast
     horizon per model, series and metric; raw rows belong in
     ``write_partitioned``.
     """
     rows = F.array_sort(F.collect_list(F.struct(order, *fields)))
-    df.groupBy(*keys).agg(rows.alias("rows")).write.mode("overwrite").json(path)
+    write_json(df.groupBy(*keys).agg(rows.alias("rows")), path)
+
+
+def write_json(df: DataFrame, path: str) -> None:
+    """A new folder of JSON lines; nulls are written, in arrays at their place."""
+    df.write.option("ignoreNullFields", False).option("timestampNTZFormat", TEXT_FORMAT["timestampNTZFormat"]).json(path)
+
+
+def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The table that ``write_json`` wrote."""
+    return spark.read.schema(schema).option("timestampNTZFormat", TEXT_FORMAT["timestampNTZFormat"]).json(path)
 
 
 def read_result_files(spark: SparkSession, root: str) -> DataFrame:

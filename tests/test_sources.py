@@ -29,6 +29,29 @@ def test_tolerant_read_pads_short_drops_long_and_nulls_tokens(spark):
     assert got == {("1", "2", "3"), ("4", "5", None), (None, None, "x")}
 
 
+def test_lines_with_too_many_fields_are_set_apart(spark):
+    d = tempfile.mkdtemp(prefix="loadcast-src-")
+    write(os.path.join(d, "a.csv"), 'a;b;unused;A\n1;"x; ""y""\nz ";u;9\n2\n3;"p;q";;;\n"4;\n";b;u;9;surplus\n')
+    df = X.read_folder(spark, d, source="file", rejected="line", missing=())
+    got = {tuple(r) for r in df.select("a", "b", "file", "line").collect()}
+    assert got == {("1", 'x; "y"\nz ', "a.csv", None), ("2", None, "a.csv", None),
+                   (None, None, "a.csv", '3;"p;q";;;'), (None, None, "a.csv", '"4;\n";b;u;9;surplus')}
+    # The surplus field is noticed even if few columns are read.
+    assert {r.a for r in X.read_folder(spark, d).select("a").collect()} == {"1", "2"}
+
+
+def test_written_text_and_json_read_back_equal(spark):
+    odd = [None, "", " ", " a ", "x; y", '"', '"q";"', "a\nb", "a\r\nb\r", "\\", '\\"', "#c", "ä漢😀", "NA", "null", "\t"]
+    rows = [(k, a, b, [0.1 + 0.2, None, 1e-300][k % 3]) for k, (a, b) in enumerate((a, b) for a in odd for b in odd)]
+    df = spark.createDataFrame(rows, "k int, a string, b string, d double").withColumn("t", F.expr("timestamp_ntz'2024-03-31 02:30:00.000001'"))
+    nested = df.withColumn("list", F.array("d", F.lit(1.5), F.lit(None)))
+    d = tempfile.mkdtemp(prefix="loadcast-src-")
+    X.write_text(df, f"{d}/text")
+    assert sorted(X.read_text(spark, f"{d}/text", df.schema).collect()) == sorted(df.collect())
+    X.write_json(nested, f"{d}/json")
+    assert sorted(X.read_json(spark, f"{d}/json", nested.schema).collect()) == sorted(nested.collect())
+
+
 def test_folder_with_two_header_layouts(spark):
     d = tempfile.mkdtemp(prefix="loadcast-src-")
     write(os.path.join(d, "x1.csv"), "a;b\n1;2\n")
@@ -92,12 +115,15 @@ def test_cleaning_a_folder_of_exports_equals_cleaning_the_table(spark, data_root
         lines.drop(columns="source_file").rename(columns=str.upper).to_csv(os.path.join(folder, name), sep=";", index=False)
     write(os.path.join(folder, "empty.csv"), "")
     calendar = T.holiday_calendar(spark, tables)
-    got = cleaning.clean_export_folder(spark, folder, calendar)
+    write(os.path.join(folder, "surplus.csv"), "task_id;region_id\n1;2;3\n")
+    got, rejected = cleaning.clean_exports(spark, folder, calendar)
     want = cleaning.build_clean_incidents(spark, tables)
     assert want.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert [tuple(r) for r in rejected.collect()] == [("surplus.csv", "1;2;3")]
 
 
 def test_a_folder_without_exports_gives_no_incidents(spark, data_root):
     calendar = T.holiday_calendar(spark, f"{data_root}/sf0.001")
-    assert cleaning.clean_export_folder(spark, tempfile.mkdtemp(prefix="loadcast-src-"), calendar).count() == 0
+    clean, rejected = cleaning.clean_exports(spark, tempfile.mkdtemp(prefix="loadcast-src-"), calendar)
+    assert clean.count() == 0 and rejected.count() == 0
