@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from loadcast.functions.calendar import add_hours, floor_day
+from loadcast.operators.evaluate import absolute_percentage_error, residual_band
 from loadcast.operators.series import holdout_split
 
 KEYS = ("series_id", "metric")
@@ -49,6 +51,49 @@ def seasonal_mean_forecast(split: DataFrame, n: int = SLOT_HISTORY, slot_offset:
             .select(*keys, "ts", "step", "y", "yhat"))
 
 
+def backtest(long: DataFrame, n: int = SLOT_HISTORY, days: int = 4, keys=KEYS) -> DataFrame:
+    """MAE and MAPE of the baseline from every midnight with a day of history and ``days`` days ahead.
+
+    ``long`` has a row for every hour between a series' first and last.  An hour
+    with the latest value of its hour of day before a midnight carries that slot's forecast,
+    and the actual values are the next ones at the same hour of day.  So each
+    hour meets its ``days`` errors in one window and no row is repeated per origin.
+    """
+    slot = Window.partitionBy(*keys, F.hour("ts")).orderBy("ts")
+    midnight = floor_day("ts")
+    origin = F.when(F.col("ts") == midnight, midnight).otherwise(add_hours(midnight, 24))
+    # Partitioned by series once: that also serves the windows per hour of day and the groups per origin.
+    slots = long.repartition(*keys).select(
+        *keys, origin.alias("origin"), F.avg("y").over(slot.rowsBetween(1 - n, 0)).alias("yhat"),
+        F.lead("ts", days).over(slot).isNotNull().alias("_whole"), *[F.lead("y", k).over(slot).alias(f"_y{k}") for k in range(1, days + 1)])
+    ahead = [F.col(f"_y{k}") for k in range(1, days + 1)]
+
+    def mean(errors: list[F.Column]) -> F.Column:
+        total = sum(F.coalesce(F.sum(e), F.lit(0.0)) for e in errors)
+        return F.try_divide(total, sum(F.count(e) for e in errors))
+
+    scores = slots.groupBy(*keys, "origin").agg(
+        F.count_if("_whole").alias("_slots"), mean([F.abs(y - F.col("yhat")) for y in ahead]).alias("mae"),
+        mean([absolute_percentage_error(y, F.col("yhat")) for y in ahead]).alias("mape"))
+    return scores.where("_slots = 24").select(*keys, "origin", "mae", "mape")
+
+
+def outlook(long: DataFrame, horizon: int = 96, n: int = SLOT_HISTORY, keys=KEYS) -> DataFrame:
+    """Baseline forecasts of the holdout (``test``) and of the ``horizon`` hours after each series' end (``future``).
+
+    The band around both is measured on the holdout's residuals; it is NULL
+    for series whose holdout has no forecast.
+    """
+    test = seasonal_mean_forecast(baseline_holdout(long), n, keys=keys)
+    ends = long.groupBy(*keys).agg(F.max("ts").alias("_last"))
+    hours = ends.select(*keys, F.explode(F.sequence(add_hours("_last", 1), add_hours("_last", horizon), F.expr("INTERVAL 1 HOUR"))).alias("ts"))
+    recorded = long.select(*keys, "ts", "y", F.lit("train").alias("segment"))
+    future = seasonal_mean_forecast(recorded.unionByName(hours.withColumn("segment", F.lit("test")), allowMissingColumns=True), n, keys=keys)
+    both = (test.withColumn("segment", F.lit("test")).unionByName(future.withColumn("segment", F.lit("future")))
+            .select(*keys, "ts", "segment", "y", "yhat"))
+    return residual_band(both, calibration=test, keys=keys)
+
+
 def timeline(split: DataFrame, forecast: DataFrame, keys=KEYS) -> DataFrame:
     """Training values, test actuals and forecasts stitched into one labelled series."""
     observed = split.select(*keys, "segment", "ts", F.col("y").alias("value"))

@@ -17,10 +17,15 @@ def mae() -> F.Column:
     return F.avg(F.abs(F.col("y") - F.col("yhat")))
 
 
+def absolute_percentage_error(y: F.Column, yhat: F.Column, zero: float = ZERO_ACTUAL) -> F.Column:
+    """The error of one forecast as a fraction of the actual value; an actual of zero counts as ``zero``."""
+    z = F.when(y == 0, F.lit(zero)).otherwise(y)
+    return F.abs(z - yhat) / F.abs(z)
+
+
 def mape(zero: float = ZERO_ACTUAL) -> F.Column:
     """Mean absolute percentage error as a fraction; zero actuals count as ``zero``."""
-    z = F.when(F.col("y") == 0, F.lit(zero)).otherwise(F.col("y"))
-    return F.avg(F.abs(z - F.col("yhat")) / F.abs(z))
+    return F.avg(absolute_percentage_error(F.col("y"), F.col("yhat"), zero))
 
 
 def scores(pairs: DataFrame, keys=("series_id", "metric")) -> DataFrame:

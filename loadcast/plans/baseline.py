@@ -10,7 +10,7 @@ from loadcast.operators import evaluate as E
 from loadcast.operators.series import holdout_split as split_holdout
 from loadcast.plans import sql_parts as S
 from loadcast.plans.series import long_series
-from loadcast.workspace import run_dir
+from loadcast.workspace import materialize, read_partitioned, run_dir
 
 BASELINE_MODEL = "algorithmic_approach"
 
@@ -94,7 +94,7 @@ def seasonal_baseline_forecast(spark: SparkSession, tables: str) -> DataFrame:
     fc = B.seasonal_mean_forecast(_baseline_split(spark, tables))
     out = run_dir(spark, "baseline_forecasts")
     fc.write.mode("overwrite").partitionBy("series_id", "metric").parquet(out)
-    return spark.read.parquet(out).select("series_id", "metric", "ts", "step", "y", "yhat")
+    return read_partitioned(spark, out, fc.schema)
 
 
 def seasonal_baseline_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -144,3 +144,45 @@ def baseline_shift_comparison(spark: SparkSession, tables: str) -> DataFrame:
         "series_id", "metric", F.col("mae").alias("mae_shifted"), F.col("mape").alias("mape_shifted"))
     return aligned.join(shifted, ["series_id", "metric"]).select(
         "series_id", "metric", "mae_aligned", "mae_shifted", "mape_aligned", "mape_shifted")
+
+
+BASELINE_BACKTEST_JOB_SQL = "WITH " + S.PREPARED_CTE + """,
+bounds AS (SELECT series_id, metric, min(ts) AS first_ts, max(ts) AS last_ts FROM long GROUP BY ALL),
+origins AS (
+  SELECT l.series_id, l.metric, l.ts AS origin FROM long l JOIN bounds b USING (series_id, metric)
+  WHERE hour(l.ts) = 0 AND l.ts >= b.first_ts + INTERVAL 23 HOUR AND l.ts <= b.last_ts - INTERVAL 96 HOUR),
+latest AS (
+  SELECT o.series_id, o.metric, o.origin, hour(l.ts) AS slot, l.y,
+         row_number() OVER (PARTITION BY o.series_id, o.metric, o.origin, hour(l.ts) ORDER BY l.ts DESC) AS recency
+  FROM origins o JOIN long l ON l.series_id = o.series_id AND l.metric = o.metric AND l.ts <= o.origin),
+slots AS (SELECT series_id, metric, origin, slot, avg(y) AS yhat FROM latest WHERE recency <= 72 GROUP BY ALL),
+pairs AS (
+  SELECT s.*, l.y, CASE WHEN l.y = 0 THEN 0.1 ELSE l.y END AS z
+  FROM slots s JOIN long l ON l.series_id = s.series_id AND l.metric = s.metric AND hour(l.ts) = s.slot
+       AND l.ts > s.origin AND l.ts <= s.origin + INTERVAL 96 HOUR)
+SELECT series_id, metric, origin, avg(abs(y - yhat)) AS mae, avg(abs(z - yhat) / abs(z)) AS mape FROM pairs GROUP BY ALL"""
+
+
+def baseline_backtest_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Baseline errors from every possible midnight of each series, to see whether one holdout is typical."""
+    return materialize(B.backtest(long_series(spark, tables)), "baseline_backtest")
+
+
+WORKLOAD_OUTLOOK_JOB_SQL = "WITH " + _HOLDOUT + """,
+ahead AS (SELECT series_id, metric, unnest(generate_series(max(ts) + INTERVAL 1 HOUR, max(ts) + INTERVAL 96 HOUR, INTERVAL 1 HOUR)) AS ts FROM long GROUP BY ALL),
+recorded AS (
+  SELECT series_id, metric, hour(ts) AS slot, y, row_number() OVER (PARTITION BY series_id, metric, hour(ts) ORDER BY ts DESC) AS recency FROM long),
+means AS (SELECT series_id, metric, slot, avg(y) AS yhat FROM recorded WHERE recency <= 72 GROUP BY ALL),
+bands AS (SELECT series_id, metric, 1.96 * stddev_pop(y - yhat) AS band FROM forecast WHERE yhat IS NOT NULL GROUP BY ALL),
+both_segments AS (
+  SELECT series_id, metric, ts, 'test' AS segment, y, yhat FROM forecast
+  UNION ALL
+  SELECT a.series_id, a.metric, a.ts, 'future', NULL, m.yhat
+  FROM ahead a LEFT JOIN means m ON a.series_id = m.series_id AND a.metric = m.metric AND hour(a.ts) = m.slot)
+SELECT s.*, yhat - band AS lower, yhat + band AS upper FROM both_segments s LEFT JOIN bands USING (series_id, metric)"""
+
+
+def workload_outlook_job(spark: SparkSession, tables: str) -> DataFrame:
+    """Expected workload of the 96 hours after each series' end, beside the holdout that its band was measured on."""
+    long = materialize(long_series(spark, tables), "workload_series")
+    return materialize(B.outlook(long), "workload_outlook")

@@ -11,7 +11,7 @@ from loadcast.operators.hourly import MEASURES
 from loadcast.plans import sql_parts as S
 from loadcast.plans.series import long_series
 from loadcast.sources import tables as T
-from loadcast.workspace import run_dir
+from loadcast.workspace import read_partitioned, run_dir
 
 
 def _cma_terms() -> str:
@@ -136,7 +136,7 @@ def decomposition_job(spark: SparkSession, tables: str) -> DataFrame:
     for mode in ("additive", "multiplicative"):
         comp = D.decompose(floored.select("series_id", "metric", "ts", "y"), mode)
         comp.write.mode("overwrite").partitionBy("series_id", "metric").parquet(f"{out}/{mode}")
-        comp = spark.read.parquet(f"{out}/{mode}")
+        comp = read_partitioned(spark, f"{out}/{mode}", comp.schema)
         parts.append(comp.groupBy("series_id", "metric").agg(
             F.lit(mode).alias("mode"),
             (F.max("seasonal") - F.min("seasonal")).alias("seasonal_range"),

@@ -10,7 +10,7 @@ from loadcast.plans import sql_parts as S
 from loadcast.plans.cleaning import clean_incidents
 from loadcast.sources import tables as T
 from loadcast.sources.exports import write_partitioned
-from loadcast.workspace import run_dir
+from loadcast.workspace import read_partitioned, run_dir
 
 HOURLY_WORKLOAD_BY_REGION_SQL = "WITH " + S.HOURLY_CTE + f"""
 SELECT series_id, ts, incidents, work_min, travel_min, home_travel_min,
@@ -130,7 +130,7 @@ def build_hourly_series(spark: SparkSession, tables: str) -> DataFrame:
     series = SE.fill_hourly_gaps(H.hourly_workload(clean), T.holiday_calendar(spark, tables))
     out = run_dir(spark, "hourly_series")
     write_partitioned(series, out, ["series_id"])
-    return spark.read.parquet(out).select(*H.SERIES_COLUMNS)
+    return read_partitioned(spark, out, series.schema)
 
 
 def split_hourly_series(spark: SparkSession, tables: str) -> DataFrame:
@@ -138,7 +138,7 @@ def split_hourly_series(spark: SparkSession, tables: str) -> DataFrame:
     split = SE.split_by_dates(_built_series(spark, tables))
     out = run_dir(spark, "hourly_series_splits")
     write_partitioned(split, out, ["split", "series_id"])
-    return spark.read.parquet(out).select("split", *H.SERIES_COLUMNS)
+    return read_partitioned(spark, out, split.schema).select("split", *H.SERIES_COLUMNS)
 
 
 def prepared_series(spark: SparkSession, tables: str) -> DataFrame:

@@ -21,6 +21,7 @@ import time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from loadcast.functions.calendar import with_calendar_flags
 from loadcast.operators import clean as C
@@ -36,8 +37,11 @@ class IncrementalCleaner:
         self.files_per_run = files_per_run
 
     def _read(self, name: str) -> DataFrame | None:
+        # Folder names hold file names; text made of digits must stay text.
         try:
-            return self.spark.read.parquet(f"{self.state}/{name}")
+            found = self.spark.read.parquet(f"{self.state}/{name}")
+            kinds = StructType([StructField(f.name, StringType()) if f.name == "source_file" else f for f in found.schema])
+            return self.spark.read.schema(kinds).parquet(f"{self.state}/{name}")
         except Exception:  # the table does not exist before the first run
             return None
 

@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -48,3 +49,11 @@ def materialize(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def read_partitioned(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table written in one folder per key, with the columns and types that it had.
+
+    Spark would guess the types of the keys from the folder names and turn ids such as ``001`` into numbers.
+    """
+    return spark.read.schema(schema).parquet(path).select(schema.names)

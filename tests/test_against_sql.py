@@ -35,6 +35,8 @@ CASES = [
     (baseline.seasonal_baseline_scores, baseline.SEASONAL_BASELINE_SCORES_SQL),
     (baseline.baseline_error_metrics, baseline.BASELINE_ERROR_METRICS_SQL),
     (baseline.baseline_timeline, baseline.BASELINE_TIMELINE_SQL),
+    (baseline.baseline_backtest_job, baseline.BASELINE_BACKTEST_JOB_SQL),
+    (baseline.workload_outlook_job, baseline.WORKLOAD_OUTLOOK_JOB_SQL),
     (baseline.baseline_shift_comparison, baseline.BASELINE_SHIFT_COMPARISON_SQL),
     (registry.latest_model_per_key, registry.LATEST_MODEL_PER_KEY_SQL),
     (registry.select_best_candidate, registry.SELECT_BEST_CANDIDATE_SQL),
