@@ -63,7 +63,8 @@ def test_outlook_uses_recorded_hours_only(long, workload):
         assert sorted(future) == [end + k * HOUR for k in range(1, 97)]
         assert all(r.y is None and r.yhat == pytest.approx(slot_mean(values, end, ts.hour)) for ts, r in future.items())
         widths = {round(r.upper - r.lower, 9) for r in rows if r.series_id == s and r.upper is not None}
-        assert len(widths) == (s != "tiny")
+        # The short ones have no hour to learn from before their holdout.
+        assert len(widths) == (s == "001")
 
 
 def test_ids_made_of_digits_stay_text(spark, tmp_path):
