@@ -11,54 +11,80 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.text_batches import WordCache, slices
+from loadcast.llm.text_batches import slices
 from loadcast.session import ship_package
 from loadcast.sources.tables import read_table
 from loadcast.workspace import materialize
 
 SEQUENCE_TOKENS = 2048
 RANK_BITS = 40
-MARK = "\x01"
+
+
+class WordTokens:
+    """Token ids of texts by a tokenizer that ignores blanks and letter case and never joins letters with punctuation.
+
+    The ids of a text are then those of its words in a row, and natural text repeats
+    its words.  What a word was found to be is kept for the next texts; when ``limit`` words
+    are kept, only those of the latest texts stay.
+    """
+
+    #: Longer words hardly repeat.
+    MOST_CHARS = 100
+
+    def __init__(self, path: str, limit: int = 300_000):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self._tokenizer = Tokenizer.from_file(path)
+        self._tokenizer.encode_special_tokens = False
+        self._model = self._tokenizer.model
+        self._limit, self._known = limit, {}
+
+    def _ids(self, words: list[str]) -> list[bytes]:
+        simple, other = [], []
+        for word in words:
+            if word not in self._known:
+                (simple if word.isascii() and word.isalpha() and word.islower() else other).append(word)
+        # Words of plain letters need no normalizing or splitting, which takes longer than finding their tokens.
+        new = {word: array("I", [token.id for token in self._model.tokenize(word)]).tobytes() for word in simple}
+        new |= {word: array("I", e.ids).tobytes() for word, e in zip(other, self._tokenizer.encode_batch_fast(other, add_special_tokens=False))}
+        ids = [new[word] if word in new else self._known[word] for word in words]
+        if len(self._known) + len(new) > self._limit:
+            new, self._known = dict(zip(words, ids)), {}
+        self._known.update((word, found) for word, found in new.items() if len(word) <= self.MOST_CHARS)
+        return ids
+
+    def of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and after how many of them each text ends."""
+        # Special tokens such as <|endoftext|> are told by their case, so texts that may hold one stay as they are.
+        texts = pc.fill_null(texts, "")
+        simple = pc.ascii_lower(texts)
+        for apart in (r"([a-z])([!-&(-/:-@\[-`{-~])", r"([!-&(-/:-@\[-`{-~])([a-z])"):
+            simple = pc.replace_substring_regex(simple, apart, r"\1 \2")
+        words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, simple))
+        listed = words.flatten().dictionary_encode()
+        found = self._ids(listed.dictionary.to_pylist())
+        flat, size = np.frombuffer(b"".join(found), np.uint32), np.array([len(ids) // 4 for ids in found], np.int64)
+        word = listed.indices.to_numpy()
+        ends = np.concatenate([[0], np.cumsum(size[word])])
+        start = (np.cumsum(size) - size)[word]
+        ids = flat[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size[word])]
+        return ids, ends[np.cumsum(pc.list_value_length(words).to_numpy())]
 
 
 @lru_cache(maxsize=1)
-def _word_ids(path: str) -> WordCache:
-    """Token ids (little-endian 32-bit) of blank-separated words by a tokenizer that ignores blanks."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = False
-    alone = lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-    mark = np.frombuffer(alone(MARK), "<u4")
-
-    def compute(words: list[str]) -> list[bytes]:
-        # One call for many words, with a control character between them, costs half of one call a word.
-        out = [b""] * len(words)
-        plain = [k for k, word in enumerate(words) if MARK not in word and "<|" not in word]
-        for k in set(range(len(words))).difference(plain):
-            out[k] = alone(words[k])
-        for first in range(0, len(plain), 2000):
-            some = plain[first:first + 2000]
-            ids = np.array(tokenizer.encode("".join(f"{words[k]} {MARK} " for k in some), add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(ids == mark[0])
-            if len(mark) != 1 or len(ends) != len(some):
-                raise ValueError("the tokenizer does not keep the mark between words apart")
-            data, start = ids.tobytes(), 0
-            for k, end in zip(some, ends.tolist()):
-                out[k] = data[4 * start:4 * end]
-                start = end + 1
-        return out
-
-    return WordCache(compute, limit=800_000)
+def _word_tokens(path: str) -> WordTokens:
+    return WordTokens(path)
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQUENCE_TOKENS,
@@ -71,18 +97,21 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQ
     ship_package(docs.sparkSession)
 
     def tokenize(batches):
-        cache = _word_ids(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer_file))
-        end = np.array([end_id], "<u4").tobytes()
+        tokens = _word_tokens(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer_file))
         for batch in slices(batches):
-            texts = [(text or "").replace("\n", " ").split(" ") for text in batch.column("text").to_pylist()]
-            rows = []
-            for doc_id, words in zip(batch.column("doc_id").to_pylist(), cache.of(texts)):
-                ids = b"".join(words) + end
-                for piece, at in enumerate(range(0, len(ids), 4 * max_tokens)):
-                    part = ids[at:at + 4 * max_tokens]
-                    rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
+            ids, ends = tokens.of(batch.column("text"))
+            ids = np.insert(ids, ends, end_id).astype("<u4")
+            length = np.diff(ends, prepend=0) + 1
+            first = np.cumsum(length) - length
+            pieces = -(-length // max_tokens)
+            row = np.repeat(np.arange(len(length)), pieces)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
+            start = piece * max_tokens
+            size = np.minimum(length[row] - start, max_tokens)
+            data = memoryview(ids.tobytes())
+            checks = [zlib.crc32(data[4 * at:4 * (at + n)]) for at, n in zip((first[row] + start).tolist(), size.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(column, kind) for column, kind in zip(zip(*rows), (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
+                [batch.column("doc_id").cast(pa.int64()).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(size), pa.array(checks, pa.int64())],
                 ["doc_id", "piece", "start", "length", "ids_crc32"])
 
     return docs.select("doc_id", "text").mapInArrow(tokenize, "doc_id long, piece int, start long, length long, ids_crc32 long")
@@ -174,14 +203,15 @@ def plan_packing(counts: dict[int, int], capacity: int) -> list[tuple[tuple[int,
     return plan + [found for some in open_.values() for found in some]
 
 
-def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, spread: int = 64) -> DataFrame:
+def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, spread: int | None = None) -> DataFrame:
     """``pieces`` with the sequence that each goes to (sequence_id) and its place there (offset).
 
     ``pieces`` needs doc_id, piece and length (1 to ``capacity``) and must give
     the same rows when read again, so pass a written table.  Only the counts of
     the at most ``capacity`` lengths come to the driver.  Pieces of one length
-    are ranked in ``spread`` parts, so a very common length has no single task.
+    are ranked in ``spread`` parts, at least as many as the session shuffles into, so a very common length has no single task.
     """
+    spread = spread or max(64, int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     keys, bases, offsets, sequence, ranks = [], [], [], 0, dict.fromkeys(counts, 0)
     for lengths, times in plan_packing(counts, capacity):
