@@ -107,17 +107,20 @@ def within_radius(queries: DataFrame, prints: DataFrame, radius: int) -> DataFra
 
     asked = queries.select("query", F.inline(F.concat(*[changed(n, v) for n, v in enumerate(values("query"))])))
     listed = prints.select("fingerprint", F.inline(F.array(*[F.struct(F.lit(n).alias("_block"), v.alias("_value")) for n, v in enumerate(values("fingerprint"))])))
-    met = asked.join(listed, ["_block", "_value"])
+    # Both sides have many more rows than the tables that Spark judges their size by.
+    met = asked.join(listed.hint("merge"), ["_block", "_value"])
     far = distance("query", "fingerprint")
     return met.select("query", "fingerprint", far.alias("distance")).where(F.col("distance") <= radius).distinct()
 
 
-def with_next_text(docs: DataFrame, parts: int = 200) -> DataFrame:
+def with_next_text(docs: DataFrame, parts: int | None = None) -> DataFrame:
     """``docs`` (doc_id, text) with doc_id and text of the next document by descending doc_id; after the last comes the first.
 
-    Documents are dealt into ranges of doc_id, and the first of each range is
-    also sent to the end of the range before it, so texts move once.
+    Documents are dealt into ``parts`` ranges of doc_id, at least as many as the
+    session shuffles into, and the first of each range is also sent to the end of
+    the range before it, so texts move once.
     """
+    parts = parts or max(200, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ids = docs.select("doc_id")
     bounds = sorted(set(ids.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)], 10_000)).first()[0] or []))
     part = F.size(F.filter(F.array(*[F.lit(b).cast("long") for b in bounds]), lambda b: b < F.col("doc_id"))) if bounds else F.lit(0)
