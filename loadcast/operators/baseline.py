@@ -51,6 +51,29 @@ def seasonal_mean_forecast(split: DataFrame, n: int = SLOT_HISTORY, slot_offset:
             .select(*keys, "ts", "step", "y", "yhat"))
 
 
+def history_residuals(long: DataFrame, n: int = SLOT_HISTORY, keys=KEYS) -> DataFrame:
+    """What the baseline misses (e) in every hour that has an earlier one at its hour of day, forecast a day ahead."""
+    earlier = Window.partitionBy(*keys, F.hour("ts")).orderBy("ts").rowsBetween(-n, -1)
+    return long.select(*keys, "ts", (F.col("y") - F.avg("y").over(earlier)).alias("e")).where("e is not null")
+
+
+def run_forecasts(long: DataFrame, n: int = SLOT_HISTORY, days: int = 4, keys=KEYS) -> DataFrame:
+    """model, origin, ts and yhat of two models' runs at every origin of ``backtest``.
+
+    ``algorithmic_approach`` is the baseline, ``last_week`` repeats the value of 168 hours earlier.
+    """
+    slot = Window.partitionBy(*keys, F.hour("ts")).orderBy("ts")
+    midnight = floor_day("ts")
+    origin = F.when(F.col("ts") == midnight, midnight).otherwise(add_hours(midnight, 24))
+    slots = long.repartition(*keys).select(*keys, "ts", origin.alias("origin"), F.avg("y").over(slot.rowsBetween(1 - n, 0)).alias("_mean"),
+                                           F.lead("ts", days).over(slot).isNotNull().alias("_whole"),
+                                           *[F.lag("y", 7 - k).over(slot).alias(f"_y{k}") for k in range(1, days + 1)])
+    whole = F.count_if("_whole").over(Window.partitionBy(*keys, "origin")) == 24
+    ahead = [F.struct(F.lit(model).alias("model"), add_hours("ts", 24 * k).alias("ts"), yhat.alias("yhat"))
+             for k in range(1, days + 1) for model, yhat in (("algorithmic_approach", F.col("_mean")), ("last_week", F.col(f"_y{k}")))]
+    return slots.withColumn("_valid", whole).where("_valid").select(*keys, "origin", F.inline(F.array(*ahead))).select("model", *keys, "origin", "ts", "yhat")
+
+
 def backtest(long: DataFrame, n: int = SLOT_HISTORY, days: int = 4, keys=KEYS) -> DataFrame:
     """MAE and MAPE of the baseline from every midnight with a day of history and ``days`` days ahead.
 

@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadcast.operators import diagnostics as D
+from loadcast.operators import residuals as R
 from loadcast.operators import series as SE
+from loadcast.operators.baseline import history_residuals
 from loadcast.operators.hourly import MEASURES
 from loadcast.plans import sql_parts as S
 from loadcast.plans.series import long_series
 from loadcast.sources import tables as T
-from loadcast.workspace import read_partitioned, run_dir
+from loadcast.workspace import materialize, read_partitioned, run_dir
 
 
 def _cma_terms() -> str:
@@ -117,6 +119,20 @@ def differencing_order(spark: SparkSession, tables: str) -> DataFrame:
         "series_id", "metric", "adf_pvalue", "kpss_pvalue", "d", "status")
 
 
+def _baseline_residuals(spark: SparkSession, tables: str) -> DataFrame:
+    return materialize(history_residuals(long_series(spark, tables)), "baseline_residuals")
+
+
+def baseline_residual_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
+    """Points of the quantile, histogram, density and correlogram plots of the baseline's residuals over each series' history."""
+    return R.residual_plots(_baseline_residuals(spark, tables))
+
+
+def baseline_residual_tests(spark: SparkSession, tables: str) -> DataFrame:
+    """Tests of normality, autocorrelation and changing variance of the baseline's residuals over each series' history."""
+    return R.residual_tests(_baseline_residuals(spark, tables))
+
+
 def decomposition_job(spark: SparkSession, tables: str) -> DataFrame:
     """Floor, resample to hours, fill, decompose both ways and correlate each series.
 

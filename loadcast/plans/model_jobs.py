@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from loadcast.operators import additive as AD
 from loadcast.operators import baseline as B
 from loadcast.operators import evaluate as E
+from loadcast.operators import residuals as R
 from loadcast.operators import series as SE
 from loadcast.plans.series import long_series
-from loadcast.workspace import cut_lineage, run_dir
+from loadcast.workspace import cut_lineage, materialize, run_dir
 
 KEYS = ["series_id", "metric"]
 
@@ -44,6 +45,13 @@ def additive_components(spark: SparkSession, tables: str) -> DataFrame:
         *KEYS, "ts", "segment", "trend", "daily", "weekly", "yearly", "regressors", "yhat")
 
 
+def additive_residual_diagnostics(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each additive model fits its training hours: the points of four residual plots, each with the series' residual tests."""
+    fitted = AD.additive_fit(additive_data(spark, tables)).where("status = 'ok' and segment = 'train'")
+    residuals = materialize(fitted.select(*KEYS, "ts", (F.col("y") - F.col("yhat")).alias("e")), "additive_residuals")
+    return R.residual_plots(residuals).join(R.residual_tests(residuals), KEYS)
+
+
 def forecast_timeline(spark: SparkSession, tables: str) -> DataFrame:
     """Training values, test actuals and each model's forecasts with bounds, per series.
 
