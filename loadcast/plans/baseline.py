@@ -14,7 +14,7 @@ from loadcast.workspace import materialize, read_partitioned, run_dir
 
 BASELINE_MODEL = "algorithmic_approach"
 
-_HOLDOUT = S.PREPARED_CTE + """,
+HOLDOUT_CTE = S.PREPARED_CTE + """,
 ends AS (SELECT series_id, metric, max(ts) AS last_ts FROM long GROUP BY ALL),
 holdout AS (
   SELECT l.series_id, l.metric, l.ts,
@@ -49,18 +49,18 @@ forecast AS (
 scored AS (
   SELECT *, y - yhat AS e, CASE WHEN y = 0 THEN 0.1 ELSE y END AS z FROM forecast WHERE yhat IS NOT NULL)"""
 
-HOLDOUT_SPLIT_SQL = "WITH " + _HOLDOUT + "\nSELECT * FROM holdout WHERE segment IS NOT NULL"
+HOLDOUT_SPLIT_SQL = "WITH " + HOLDOUT_CTE + "\nSELECT * FROM holdout WHERE segment IS NOT NULL"
 
-LAST_N_PER_SLOT_SQL = "WITH " + _HOLDOUT + "\nSELECT * FROM slots"
+LAST_N_PER_SLOT_SQL = "WITH " + HOLDOUT_CTE + "\nSELECT * FROM slots"
 
-SEASONAL_BASELINE_FORECAST_SQL = "WITH " + _HOLDOUT + "\nSELECT * FROM forecast"
+SEASONAL_BASELINE_FORECAST_SQL = "WITH " + HOLDOUT_CTE + "\nSELECT * FROM forecast"
 
-SEASONAL_BASELINE_SCORES_SQL = "WITH " + _HOLDOUT + """
+SEASONAL_BASELINE_SCORES_SQL = "WITH " + HOLDOUT_CTE + """
 SELECT 'algorithmic_approach' AS model, series_id, metric, avg(abs(y - yhat)) AS mae,
        avg(abs(z - yhat) / abs(z)) AS mape, count(*) AS n_test
 FROM scored GROUP BY series_id, metric"""
 
-BASELINE_ERROR_METRICS_SQL = "WITH " + _HOLDOUT + """
+BASELINE_ERROR_METRICS_SQL = "WITH " + HOLDOUT_CTE + """
 SELECT series_id, metric, avg(abs(y - yhat)) AS mae, avg(abs(z - yhat) / abs(z)) AS mape,
        avg(e * e) AS mse, sqrt(avg(e * e)) AS rmse,
        CASE WHEN sum((y - ybar) * (y - ybar)) > 0
@@ -69,7 +69,7 @@ SELECT series_id, metric, avg(abs(y - yhat)) AS mae, avg(abs(z - yhat) / abs(z))
 FROM (SELECT *, avg(y) OVER (PARTITION BY series_id, metric) AS ybar FROM scored)
 GROUP BY series_id, metric"""
 
-BASELINE_TIMELINE_SQL = "WITH " + _HOLDOUT + """
+BASELINE_TIMELINE_SQL = "WITH " + HOLDOUT_CTE + """
 SELECT series_id, metric, segment, ts, y AS value FROM base_split
 UNION ALL
 SELECT series_id, metric, 'forecast' AS segment, ts, yhat AS value FROM forecast"""
@@ -116,7 +116,7 @@ def baseline_timeline(spark: SparkSession, tables: str) -> DataFrame:
     return B.timeline(split, B.seasonal_mean_forecast(split))
 
 
-BASELINE_SHIFT_COMPARISON_SQL = "WITH " + _HOLDOUT + """,
+BASELINE_SHIFT_COMPARISON_SQL = "WITH " + HOLDOUT_CTE + """,
 shifted AS (
   SELECT t.series_id, t.metric, t.ts, t.y, m.yhat
   FROM base_split t
@@ -168,7 +168,7 @@ def baseline_backtest_job(spark: SparkSession, tables: str) -> DataFrame:
     return materialize(B.backtest(long_series(spark, tables)), "baseline_backtest")
 
 
-WORKLOAD_OUTLOOK_JOB_SQL = "WITH " + _HOLDOUT + """,
+WORKLOAD_OUTLOOK_JOB_SQL = "WITH " + HOLDOUT_CTE + """,
 ahead AS (SELECT series_id, metric, unnest(generate_series(max(ts) + INTERVAL 1 HOUR, max(ts) + INTERVAL 96 HOUR, INTERVAL 1 HOUR)) AS ts FROM long GROUP BY ALL),
 recorded AS (
   SELECT series_id, metric, hour(ts) AS slot, y, row_number() OVER (PARTITION BY series_id, metric, hour(ts) ORDER BY ts DESC) AS recency FROM long),

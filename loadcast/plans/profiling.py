@@ -11,7 +11,7 @@ from loadcast.operators.hourly import SERIES_COLUMNS
 from loadcast.plans import sql_parts as S
 from loadcast.plans.cleaning import clean_incidents
 from loadcast.plans.series import prepared_series
-from loadcast.workspace import run_dir
+from loadcast.workspace import cut_lineage, materialize, run_dir
 
 INCIDENT_NUMERIC = ["travel_min", "work_min", "home_travel_min", "is_holiday", "is_weekend", "season"]
 SERIES_NUMERIC = [c for c in SERIES_COLUMNS if c not in ("series_id", "ts")]
@@ -90,24 +90,22 @@ def hourly_duration_means(spark: SparkSession, tables: str) -> DataFrame:
     return P.hourly_means(_profiled(spark, tables), ["travel_min", "work_min", "home_travel_min"])
 
 
-def _profile_values(spark: SparkSession, tables: str) -> DataFrame:
-    inc = P.to_values(clean_incidents(spark, tables), INCIDENT_NUMERIC, "incidents")
-    ser = P.to_values(prepared_series(spark, tables), SERIES_NUMERIC, dataset_col="series_id")
-    return inc.unionByName(ser)
-
-
-def numeric_profile(spark: SparkSession, tables: str) -> DataFrame:
-    """Statistics with exact quartiles per dataset and numeric column.
+def profile_of(clean: DataFrame, prepared: DataFrame) -> DataFrame:
+    """Statistics with exact quartiles of each numeric column of clean incidents and of each prepared series.
 
     The exact quartiles read the values several times, so the long value
     table is written once instead of re-parsing the exports per pass.
     """
-    from loadcast.workspace import materialize
-    return P.numeric_profile(materialize(_profile_values(spark, tables), "profile_values")).select(
+    values = P.to_values(clean, INCIDENT_NUMERIC, "incidents").unionByName(P.to_values(prepared, SERIES_NUMERIC, dataset_col="series_id"))
+    return P.numeric_profile(materialize(values, "profile_values")).select(
         "dataset", "column_name", F.col("n").cast("long"), "mean", "std", "min", "q25", "q50",
         "q75", "max", "sum")
 
 
+def numeric_profile(spark: SparkSession, tables: str) -> DataFrame:
+    return profile_of(clean_incidents(spark, tables), prepared_series(spark, tables))
+
+
 def correlation_matrix(spark: SparkSession, tables: str) -> DataFrame:
     inc = P.correlation_pairs(clean_incidents(spark, tables), INCIDENT_NUMERIC, "incidents")
     ser = P.correlation_pairs(prepared_series(spark, tables), SERIES_NUMERIC, dataset_col="series_id")
@@ -125,7 +123,6 @@ def one_hot_categories(spark: SparkSession, tables: str) -> DataFrame:
 
 def preliminary_profile_job(spark: SparkSession, tables: str) -> DataFrame:
     """Whole profiling job; writes every profile table and returns the numeric profile."""
-    from loadcast.workspace import cut_lineage
     clean = cut_lineage(clean_incidents(spark, tables))
     prepared = cut_lineage(prepared_series(spark, tables))
     out = run_dir(spark, "preliminary_profile")
@@ -133,9 +130,7 @@ def preliminary_profile_job(spark: SparkSession, tables: str) -> DataFrame:
     P.count_by(profiled).write.mode("overwrite").parquet(f"{out}/incidents_by_region")
     P.hourly_means(profiled, ["travel_min", "work_min", "home_travel_min"]).write.mode(
         "overwrite").parquet(f"{out}/hourly_duration_means")
-    values = P.to_values(clean, INCIDENT_NUMERIC, "incidents").unionByName(
-        P.to_values(prepared, SERIES_NUMERIC, dataset_col="series_id"))
-    P.numeric_profile(values).write.mode("overwrite").parquet(f"{out}/numeric_profile")
+    profile_of(clean, prepared).write.mode("overwrite").parquet(f"{out}/numeric_profile")
     P.correlation_pairs(clean, INCIDENT_NUMERIC, "incidents").unionByName(
         P.correlation_pairs(prepared, SERIES_NUMERIC, dataset_col="series_id")).write.mode(
         "overwrite").parquet(f"{out}/correlation_matrix")
