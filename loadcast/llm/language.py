@@ -139,6 +139,23 @@ def held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
+def _length_class(text: str = "text") -> Column:
+    return F.floor(F.log2(F.greatest(F.length(text), F.lit(1)))).cast("int")
+
+
+def least_scores(docs: DataFrame, model: LanguageModel, share: float = 0.001, margin: float = 0.05) -> Column:
+    """The score below which a text belongs to none of the languages of ``model``.
+
+    All but ``share`` of the labelled rows of ``docs`` are above it by ``margin``; these should
+    be rows that the model did not learn from.  Short texts score lower, so each class of
+    lengths between two powers of two has its own bound; classes without a labelled row have none.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("text")
+    scored = predict_language(labelled, model).groupBy(_length_class().alias("size")).agg(F.percentile_approx("score", share, 10_000).alias("least"))
+    bounds = F.create_map(*[F.lit(value) for row in scored.collect() for value in row])  # at most 31 classes
+    return F.coalesce(F.try_element_at(bounds.cast("map<int, double>"), _length_class()) - margin, F.lit(0.0))
+
+
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:
     """The language of every document, by a model fitted on three quarters of the labelled ones."""
     docs = read_table(spark, tables, "documents")
