@@ -20,6 +20,7 @@ from loadcast.llm.components import connected_components
 from loadcast.llm.set_links import confirmed_links, key_groups
 from loadcast.llm.shingles import BASE, mixed, shingle_sets
 from loadcast.llm.text_batches import slices
+from loadcast.operators.joins import broadcast_if_small
 from loadcast.session import ship_package
 from loadcast.sources.tables import read_table
 from loadcast.workspace import materialize
@@ -95,7 +96,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     described = materialize(_described(docs, words), "signatures")
     classes = described.where("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("node"), F.first("signature").alias("signature"), F.first("n_shingles").alias("n_shingles"))
-    groups = _candidate_groups(classes)
+    # Few documents have candidates, so their ids mostly fit beside the texts, which then need no shuffle.
+    groups = broadcast_if_small(_candidate_groups(classes), 1_000_000)
     sizes = classes.groupBy("node").agg(F.max("n_shingles").alias("n_shingles"))
     found = connected_components(confirmed_links(_full_sets(docs, groups, words), groups.join(sizes, "node"), percent))
     placed = classes.select("digest", "node").join(found, "node", "left").select("digest", F.coalesce("component", "node").alias("class_id"))
