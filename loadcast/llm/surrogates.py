@@ -28,10 +28,13 @@ GIVEN = {
     ("latin", "m"): "Adam Albert Bruno Carlos Daniel David Emil Felix Hugo Jonas Leon Lucas Marco Martin Oscar Paul Robert Simon Thomas Victor".split(),
     ("cyrillic", "f"): "Анна Вера Дарья Елена Ирина Мария Нина Ольга Софья Юлия".split(),
     ("cyrillic", "m"): "Антон Борис Виктор Денис Иван Максим Олег Павел Роман Сергей".split(),
+    ("greek", "f"): "Άννα Δήμητρα Ειρήνη Ελένη Ιωάννα Κατερίνα Μαρία Σοφία".split(),
+    ("greek", "m"): "Ανδρέας Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παύλος Πέτρος".split(),
 }
 #: Syllables of invented family names by script.
 SYLLABLES = {"latin": "bel dor fan gar hol ker lin mar nel por rin sol tam ver wim zan".split(),
-             "cyrillic": "бел вар гор дан зор кал лен мар нор пет рад сол тим фед хол чер".split()}
+             "cyrillic": "бел вар гор дан зор кал лен мар нор пет рад сол тим фед хол чер".split(),
+             "greek": "βαρ δημ ζαν καλ κορ λεμ μαν μιχ νικ παλ ραλ σαρ ταν φιλ χατ".split()}
 
 _TITLE = {title.lower(): gender for gender, titles in TITLES.items() for title in titles}
 _NAME = r"[^\W\d_a-zß-öø-ÿа-я][^\W\d_]+(?:-[^\W\d_]+)?"
@@ -68,7 +71,19 @@ _HINT = r"[0-9@]|(?i:password|passwd|token|secret|api_?key)|\b(?:" + "|".join(su
 
 
 def _script(word: str) -> str:
-    return "cyrillic" if unicodedata.name(word[0], "").startswith("CYRILLIC") else "latin"
+    script = unicodedata.name(word[0], "").partition(" ")[0].lower()
+    return script if script in SYLLABLES else "other"
+
+
+def _neighbours(letter: str) -> str:
+    """Letters of the same case that stand near ``letter`` in Unicode, so mostly of its script.
+
+    >>> _neighbours("Ա")
+    'ԱԲԳԴԵԶԷԸԹԺԻԼԽԾԿ'
+    """
+    block = ord(letter) & ~31
+    near = [chr(code) for code in range(block, block + 32)]
+    return "".join(c for c in near if c.isalpha() and c.isupper() == letter.isupper()) or letter
 
 
 def national_number(phone: str) -> str:
@@ -101,7 +116,9 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
             for group, part in parts:
                 names.setdefault(m[group], f"{part}_{_script(m[group])}")
         elif kind == "assigned":
-            found.append((*m.span("value"), "secret", m["value"]))
+            # A masked secret (********) has nothing to replace.
+            if any(c.isalnum() for c in m["value"]):
+                found.append((*m.span("value"), "secret", m["value"]))
         else:
             value = m[0].lower() if kind == "email" else m[0] if kind in ("ip", "secret") else re.sub(r"[^0-9A-Za-z]", "", m[0])
             found.append((*m.span(), kind, national_number(m[0]) if kind == "phone" else value))
@@ -113,7 +130,10 @@ def entities(text: str) -> list[tuple[int, int, str, str]]:
 
 
 def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
-    """A value of the same kind and shape, the same for the same arguments."""
+    """A value of the same kind and shape, the same for the same arguments.
+
+    Every fourth attempt makes it a part longer, so the supply does not end.
+    """
     def numbers():
         block = 0
         while True:
@@ -124,8 +144,9 @@ def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
     pick = lambda options: options[(next(draw) << 8 | next(draw)) % len(options)]
     if kind.startswith(("given", "family")):
         script = kind.rpartition("_")[2]
+        if script == "other":
+            return "".join(pick(_neighbours(c)) if c.isalpha() else c for c in value + value[-1] * (attempt // 4))
         if kind.startswith("given"):
-            # Later attempts make double names, so the supply does not end.
             return "-".join(pick(GIVEN[script, kind[6]]) for _ in range(1 + attempt // 4))
         return "".join(pick(SYLLABLES[script]) for _ in range(3 + attempt // 4)).capitalize()
     if kind == "ip":
@@ -136,6 +157,7 @@ def surrogate(kind: str, value: str, key: str, attempt: int) -> str:
     end = value.rindex(".") if kind == "email" else len(value)
     new = [c if k < kept or k >= end or not c.isalnum() else pick("0123456789") if c.isdigit() else pick(letters.upper() if c.isupper() else letters)
            for k, c in enumerate(value)]
+    new[end:end] = [pick("0123456789" if value[:end].isdigit() else letters) for _ in range(attempt // 4)]
     if kind == "card" and _luhn(value) == 0:
         new[-1] = "0"
         new[-1] = str(-_luhn("".join(new)) % 10)
@@ -179,10 +201,17 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` (doc_id, text) with surrogates in text, and n_replaced.
 
     Other columns stay; a column n_replaced is replaced.  Null texts stay null.
+    A masked secret without letters or digits stays as it is.
     The key decides the surrogates, so keep it as secret as the originals.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("n_replaced")
+    names, own = docs.columns, [f"_{n}" for n in range(len(docs.columns))]
+    text_at = names.index("text")
+    kinds = [kind for _, kind in docs.dtypes]
+    # Numbered columns cannot clash with those used within.
+    docs = docs.toDF(*own).withColumnRenamed(own[text_at], "text").withColumnRenamed(own[names.index("doc_id")], "doc_id")
+    within = docs.columns
     hinted = F.coalesce(F.col("text").rlike(_HINT), F.lit(False))
     keyed = docs.where(hinted).select("*", F.xxhash64("text").alias("_version"), F.xxhash64("doc_id").alias("_doc"))
 
@@ -196,7 +225,6 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     found = materialize(keyed.select("_doc", "_version", "text").mapInArrow(find, "_doc long, _version long, kind string, value string").distinct(), "entities")
     known = found.join(distinct_surrogates(found, key), ["kind", "value"])
     listed = known.groupBy("_doc", "_version").agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("_known"))
-    names = docs.columns
 
     def replace(batches):
         for batch in slices(batches):
@@ -210,12 +238,12 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
                         at, count = end, count + 1
                 texts.append("".join([*parts, text[at:]]))
                 counts.append(count)
-            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in names]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int32())], [*names, "n_replaced"])
+            columns = [pa.array(texts, pa.string()) if c == "text" else batch.column(c) for c in within]
+            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts, pa.int32())], [*within, "n_replaced"])
 
-    schema = ", ".join([*(f"`{c}` {t}" for c, t in docs.dtypes), "n_replaced int"])
-    replaced = keyed.join(listed, ["_doc", "_version"], "left").select(*names, "_known").mapInArrow(replace, schema)
-    return replaced.unionByName(docs.where(~hinted).withColumn("n_replaced", F.lit(0)))
+    schema = ", ".join([*(f"`{c}` {t}" for c, t in zip(within, kinds)), "n_replaced int"])
+    replaced = keyed.join(listed, ["_doc", "_version"], "left").select(*within, "_known").mapInArrow(replace, schema)
+    return replaced.unionByName(docs.where(~hinted).withColumn("n_replaced", F.lit(0))).toDF(*names, "n_replaced")
 
 
 def documents_with_surrogates(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -113,6 +114,23 @@ def test_repeated_bytes_equal_a_set_of_all_windows(docs, hot_runs):
     assert got == want
 
 
+def test_pieces_hold_the_ids_of_the_library(spark):
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Random characters (made up for the test) around everything that the tokenizer treats specially.
+    rnd = random.Random(8)
+    signs = [*"abXY019'-.,<>|=/_ \t\n\x0b\x85\xa0éÉ\u0301\u0338İΣς漢😀", "<|endoftext|>", "<|EndOfText|>", "'s", "'LL", "don't "]
+    texts = ["".join(rnd.choice(signs) for _ in range(rnd.randint(0, 150))) for _ in range(600)] + [None, "", TEXTS[0], TEXTS[0]]
+    rows = packing.tokenized_pieces(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), "word_bpe_49k.json", max_tokens=50).collect()
+    want = set()
+    for doc_id, text in enumerate(texts):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        for start in range(0, len(ids), 50):
+            part = ids[start:start + 50]
+            want.add((doc_id, start // 50, start, len(part), zlib.crc32(b"".join(k.to_bytes(4, "little") for k in part))))
+    assert sorted(map(tuple, rows)) == sorted(want)
+
+
 def test_packing_places_every_piece_once(docs):
     pieces = packing.tokenized_pieces(docs, "word_bpe_49k.json", max_tokens=256).checkpoint()
     sequences = {}
@@ -190,6 +208,25 @@ def test_other_numbers_are_no_phone_numbers(text):
     assert "phone" not in [kind for _, _, kind, _ in surrogates.entities(text)]
 
 
+def test_masked_secrets_stay_and_names_keep_their_script(spark):
+    # Made up for the test: masked and real secrets, and invented people.
+    texts = ["Password: ********", "token = ......", "password: hunter22x", "Mrs Ελένη Παππά", "Mr 王伟", None, ""]
+    rows = [(k, text, "a", 7) for k, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, _doc string, _version int")
+    got = {r["doc_id"]: r for r in surrogates.replace_entities(df, "k").collect()}
+    assert [got[k]["n_replaced"] for k in range(7)] == [0, 0, 1, 2, 1, 0, 0] and {(r["_doc"], r["_version"]) for r in got.values()} == {("a", 7)}
+    assert [got[k]["text"] for k in (0, 1, 5, 6)] == [texts[k] for k in (0, 1, 5, 6)]
+    assert re.fullmatch(r"Mrs [Ά-ώ]+ [Ά-ώ]+", got[3]["text"]) and re.fullmatch(r"Mr [一-鿿]{2}", got[4]["text"])
+    assert not {"Ελένη", "Παππά", "王伟"} & set(" ".join(got[k]["text"] for k in (3, 4)).split())
+
+
+def test_surrogates_grow_when_a_format_is_used_up(spark):
+    rows = [("email", f"{chr(97 + a)}@{chr(97 + b)}.org") for a in range(26) for b in range(26)]
+    found = surrogates.distinct_surrogates(spark.createDataFrame(rows, "kind string, value string"), "k").collect()
+    new = {r["surrogate"] for r in found}
+    assert len(found) == len(new) == len(rows) and not new & {value for _, value in rows}
+
+
 def test_surrogates_stay_distinct_when_names_run_short(spark):
     rows = [("given_f_latin", f"Name{k}") for k in range(60)] + [("given_f_latin", "Anna")]
     found = surrogates.distinct_surrogates(spark.createDataFrame(rows, "kind string, value string"), "k").collect()
