@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadcast.llm.language import UNDETERMINED, fit_language_model, predict_language
+from loadcast.llm.language import UNDETERMINED, fit_language_model, held_out, least_scores, predict_language
 from loadcast.llm.line_dedup import drop_repeated_lines
 from loadcast.llm.near_documents import near_duplicates
 from loadcast.llm.packing import pack, tokenized_pieces
@@ -17,14 +17,16 @@ from loadcast.llm.surrogates import replace_entities
 from loadcast.sources.tables import read_table
 from loadcast.workspace import materialize
 
-#: Documents below this score belong to none of the known languages.
-LEAST_SCORE = 0.3
-
 
 def known_language(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """Documents in a language that the labelled ones teach; fills in a missing lang."""
-    found = predict_language(docs, fit_language_model(docs))
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= LEAST_SCORE))
+    """Documents in a language that the labelled ones teach; fills in a missing lang.
+
+    A quarter of the labelled documents is kept from the model and tells how
+    well a text of a known language scores at least.
+    """
+    model = fit_language_model(docs.where(~held_out()))
+    found = predict_language(docs, model)
+    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= least_scores(docs.where(held_out()), model)))
     return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
 
 
