@@ -138,7 +138,7 @@ def prepare_hourly_series(exported: DataFrame, calendar: DataFrame) -> DataFrame
 
 
 def fill_gaps_linear(sparse: DataFrame, measures, key: str = "series_id",
-                     ts: str = "ts", chunk_hours: int = 8760) -> DataFrame:
+                     ts: str = "ts", chunk_hours: int = 8760, between: tuple[str, str] | None = None) -> DataFrame:
     """Add the missing hours of series whose present rows have every measure.
 
     One ``lead`` over the sparse rows pairs each hour with the next present
@@ -149,6 +149,9 @@ def fill_gaps_linear(sparse: DataFrame, measures, key: str = "series_id",
     ``chunk_hours`` per chunk in a narrow, code-generated step.  A series
     holding most of the hours is therefore split over many tasks instead of
     landing in one.
+
+    With ``between`` (first hour, hour after the last) only the hours of that
+    period are made, with the values they have in the whole series.
     """
     w = Window.partitionBy(key).orderBy(ts)
     parts = int(sparse.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -159,11 +162,16 @@ def fill_gaps_linear(sparse: DataFrame, measures, key: str = "series_id",
     width = F.timestamp_diff("HOUR", F.col(ts), F.col("_next"))
     run = F.coalesce(width, F.lit(1).cast("long"))
     step = F.lit(chunk_hours).cast("long")
-    chunked = paired.select("*", F.explode(F.sequence(F.lit(0).cast("long"), run - 1, step)).alias("_c"))
+    first = F.lit(0).cast("long")
+    if between:
+        low, high = (F.timestamp_diff("HOUR", F.col(ts), F.lit(edge).cast("timestamp_ntz")) for edge in between)
+        first, run = F.greatest(first, low), F.least(run, high)
+    paired = paired.select("*", first.alias("_first"), run.alias("_end")).where("_first < _end")
+    chunked = paired.select("*", F.explode(F.sequence("_first", F.col("_end") - 1, step)).alias("_c"))
     bucket = F.floor((F.unix_micros(F.col(ts).cast("timestamp")) / 3_600_000_000 + F.col("_c"))
                      / chunk_hours)
     spread = chunked.repartition(parts, F.col(key), bucket)
-    offsets = F.sequence(F.col("_c"), F.least(F.col("_c") + step, run) - 1)
+    offsets = F.sequence(F.col("_c"), F.least(F.col("_c") + step, F.col("_end")) - 1)
     grid = spread.select("*", F.explode(offsets).alias("_k"))
     k, span = F.col("_k").cast("double"), width.cast("double")
     cols = [F.when(F.col("_k") == 0, F.col(m))
@@ -172,9 +180,9 @@ def fill_gaps_linear(sparse: DataFrame, measures, key: str = "series_id",
     return grid.select(key, add_hours(ts, F.col("_k")).alias(ts), *cols)
 
 
-def fill_hourly_gaps(sparse: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Gap-free series from sparse hourly workload, interpolating added hours."""
-    filled = with_total(fill_gaps_linear(sparse, MEASURES))
+def fill_hourly_gaps(sparse: DataFrame, calendar: DataFrame, between: tuple[str, str] | None = None) -> DataFrame:
+    """Gap-free series from sparse hourly workload, interpolating added hours; ``between`` as in ``fill_gaps_linear``."""
+    filled = with_total(fill_gaps_linear(sparse, MEASURES, between=between))
     return with_calendar_flags(filled, calendar).select(*SERIES_COLUMNS)
 
 

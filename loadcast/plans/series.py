@@ -117,12 +117,6 @@ def hourly_series_coverage(spark: SparkSession, tables: str) -> DataFrame:
     return SE.fill_coverage(H.hourly_workload(clean_incidents(spark, tables)))
 
 
-def _built_series(spark: SparkSession, tables: str) -> DataFrame:
-    cal = T.holiday_calendar(spark, tables)
-    sparse = H.hourly_workload(clean_incidents(spark, tables))
-    return SE.fill_hourly_gaps(sparse, cal)
-
-
 def build_hourly_series(spark: SparkSession, tables: str) -> DataFrame:
     """Whole series job: clean incidents to gap-free hourly series, written per series."""
     from loadcast.plans.cleaning import build_clean_incidents
@@ -134,8 +128,13 @@ def build_hourly_series(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def split_hourly_series(spark: SparkSession, tables: str) -> DataFrame:
-    """Train, validation and test periods by fixed dates, written per split and series."""
-    split = SE.split_by_dates(_built_series(spark, tables))
+    """Train, validation and test periods by fixed dates, written per split and series.
+
+    Only hours from the first split's start to the last one's end are made, as stray creation times stretch series over decades.
+    """
+    period = (min(start for _, start, _ in SE.DEFAULT_SPLITS), max(end for *_, end in SE.DEFAULT_SPLITS))
+    sparse = H.hourly_workload(clean_incidents(spark, tables))
+    split = SE.split_by_dates(SE.fill_hourly_gaps(sparse, T.holiday_calendar(spark, tables), period))
     out = run_dir(spark, "hourly_series_splits")
     write_partitioned(split, out, ["split", "series_id"])
     return read_partitioned(spark, out, split.schema).select("split", *H.SERIES_COLUMNS)
