@@ -156,7 +156,6 @@ def prefix_trie(turns: DataFrame, members: DataFrame | None = None, shard: int =
     hashed = materialize(rows.where("conv_id is not null"), "hashed_turns")
     node = "path binary, parent binary, depth long, words long, conv_id long, n_convs long, n_ends long"
     parts = (hashed.repartitionByRange("conv_id").sortWithinPartitions("conv_id", F.col("turn").asc_nulls_first(), "digest")
-             
              .mapInArrow(lambda batches: _shard_nodes(batches, shard), f"{node}, ends string"))
     nodes = materialize(parts.repartition("path").sortWithinPartitions("path", "conv_id").mapInArrow(_merged_nodes, f"{node}, ends_sha256 string"), "prefixes")
 
