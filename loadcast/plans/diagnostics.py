@@ -71,29 +71,30 @@ SELECT series_id, metric, lag, acf,
 FROM banded"""
 
 
-def _floored(spark: SparkSession, tables: str) -> DataFrame:
-    return SE.floor_nonpositive(long_series(spark, tables))
+def _written_series(spark: SparkSession, tables: str) -> DataFrame:
+    """The prepared series written once, for operators that read them more than once."""
+    return materialize(long_series(spark, tables).select("series_id", "metric", "ts", "y"), "workload_series")
 
 
 def centered_moving_average(spark: SparkSession, tables: str) -> DataFrame:
-    return D.centered_moving_average(_floored(spark, tables)).select(
+    return D.centered_moving_average(SE.floor_nonpositive(long_series(spark, tables))).select(
         "series_id", "metric", "ts", "trend")
 
 
 def decompose_additive(spark: SparkSession, tables: str) -> DataFrame:
-    return D.decompose(_floored(spark, tables), "additive")
+    return D.decompose(SE.floor_nonpositive(_written_series(spark, tables)), "additive")
 
 
 def decompose_multiplicative(spark: SparkSession, tables: str) -> DataFrame:
-    return D.decompose(_floored(spark, tables), "multiplicative")
+    return D.decompose(SE.floor_nonpositive(_written_series(spark, tables)), "multiplicative")
 
 
 def autocorrelation(spark: SparkSession, tables: str) -> DataFrame:
-    return D.autocorrelation(long_series(spark, tables)).drop("n")
+    return D.autocorrelation(_written_series(spark, tables)).drop("n")
 
 
 def partial_autocorrelation(spark: SparkSession, tables: str) -> DataFrame:
-    return D.partial_autocorrelation(D.autocorrelation(long_series(spark, tables)))
+    return D.partial_autocorrelation(D.autocorrelation(_written_series(spark, tables)))
 
 
 def _training(spark: SparkSession, tables: str) -> DataFrame:
