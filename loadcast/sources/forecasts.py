@@ -42,12 +42,13 @@ class ForecastStore:
         paths = [str(s.getPath().getParent()) for s in done.getFileSystem(conf).globStatus(done) or []]
         if not paths:
             return self._spark.createDataFrame([], _SCHEMA).drop("saved")
-        saves = self._spark.read.schema(_SCHEMA).parquet(*paths)
+        # Partitioned by series once, while a run is still one row; that also serves the groups per hour in ``latest``.
+        saves = self._spark.read.schema(_SCHEMA).parquet(*paths).repartition("model", "series_id", "metric")
         return saves.groupBy(*RUN).agg(F.max_by("hours", "saved").alias("hours"))
 
     def latest(self) -> DataFrame:
         """Each hour that some run forecasts, as the run with the latest origin does: model, series_id, metric, ts, origin, yhat, bounds and n_runs."""
         hours = self.runs().select(*RUN, F.inline("hours"))
         newest = hours.groupBy("model", "series_id", "metric", "ts").agg(
-            F.max(F.struct("origin", "yhat", "lower", "upper")).alias("_newest"), F.count("*").alias("n_runs"))
-        return newest.select("model", "series_id", "metric", "ts", "_newest.*", "n_runs")
+            F.max("origin").alias("_last"), *[F.max_by(c, "origin").alias(c) for c in ("yhat", "lower", "upper")], F.count("*").alias("n_runs"))
+        return newest.select("model", "series_id", "metric", "ts", F.col("_last").alias("origin"), "yhat", "lower", "upper", "n_runs")
