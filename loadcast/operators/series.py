@@ -98,13 +98,13 @@ def interpolate_linear(df: DataFrame, measures, key: str = "series_id", ts: str
     """
     fwd, bwd = _running(key, ts), _running(key, ts, descending=True)
     h = epoch_hours(ts).cast("double")
-    out = df
-    for m in measures:
-        known_h = F.when(F.col(m).isNotNull(), h)
-        pv, ph = F.last(m, True).over(fwd), F.last(known_h, True).over(fwd)
-        nv, nh = F.last(m, True).over(bwd), F.last(known_h, True).over(bwd)
-        out = (out.withColumn(f"_pv_{m}", pv).withColumn(f"_ph_{m}", ph)
-               .withColumn(f"_nv_{m}", nv).withColumn(f"_nh_{m}", nh))
+
+    def known(window, value: str, hour: str) -> list[F.Column]:
+        return [F.last(v, True).over(window).alias(f"{name}_{m}") for m in measures
+                for v, name in ((F.col(m), value), (F.when(F.col(m).isNotNull(), h), hour))]
+
+    # All measures in one direction and then in the other, so the rows are sorted once for each.
+    out = df.select("*", *known(fwd, "_pv", "_ph")).select("*", *known(bwd, "_nv", "_nh"))
     cols = []
     for m in measures:
         pv, ph, nv, nh = (F.col(f"_{x}_{m}") for x in ("pv", "ph", "nv", "nh"))

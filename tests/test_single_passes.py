@@ -33,6 +33,11 @@ def tables(spark, tmp_path):
     return str(tmp_path)
 
 
+def test_interpolation_sorts_once_in_each_direction(spark):
+    df = spark.createDataFrame([("s", T0, 1.0, 2.0, 3.0)], "series_id string, ts timestamp_ntz, a double, b double, c double")
+    assert plan(SE.interpolate_linear(df, ["a", "b", "c"])).count("Sort [") == 2
+
+
 def test_latest_forecasts_take_one_shuffle(spark, tmp_path):
     store = ForecastStore(spark, str(tmp_path / "runs"))
     runs = [("m", "s", "work_min", T0 + dt.timedelta(days=d), T0 + dt.timedelta(days=2), y) for d, y in ((1, None), (0, 5.0))]
