@@ -16,12 +16,13 @@ from loadcast.operators import baseline as B
 from loadcast.operators import evaluate as E
 from loadcast.operators import profile as P
 from loadcast.operators.clean import CATEGORY_COLUMNS
+from loadcast.operators.series import series_to_long
 from loadcast.plans.baseline import HOLDOUT_CTE
 from loadcast.plans.cleaning import build_clean_incidents
 from loadcast.plans.profiling import profile_of
-from loadcast.plans.series import long_series, prepared_series
+from loadcast.plans.series import prepared_series
 from loadcast.sources.exports import list_files, read_json, write_json, write_text
-from loadcast.workspace import shared_dir
+from loadcast.workspace import materialize, shared_dir
 
 COMPLETE = "COMPLETE"
 
@@ -48,9 +49,10 @@ def publish(spark: SparkSession, tables: str, folder: str) -> str:
     out = f"{folder.rstrip('/')}/{time.time_ns():020d}-{uuid.uuid4().hex}"
     clean = build_clean_incidents(spark, tables)
     write_text(clean, f"{out}/clean_incidents")
-    write_json(profile_of(clean, prepared_series(spark, tables)), f"{out}/numeric_profile")
+    prepared = materialize(prepared_series(spark, tables), "published_series")
+    write_json(profile_of(clean, prepared), f"{out}/numeric_profile")
     write_json(P.category_dictionary(clean, CATEGORY_COLUMNS), f"{out}/category_dictionary")
-    forecasts = B.seasonal_mean_forecast(B.baseline_holdout(long_series(spark, tables)))
+    forecasts = B.seasonal_mean_forecast(B.baseline_holdout(series_to_long(prepared)))
     write_json(forecast_documents(forecasts), f"{out}/forecasts")
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{out}/{COMPLETE}")
     path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(path, False).close()

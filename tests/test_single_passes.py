@@ -45,3 +45,10 @@ def test_latest_forecasts_take_one_shuffle(spark, tmp_path):
     latest = store.latest()
     assert plan(latest).count("Exchange ") == 1
     assert [(r["origin"], r["yhat"], r["n_runs"]) for r in latest.collect()] == [(T0 + dt.timedelta(days=1), None, 2)]
+
+
+def test_publishing_prepares_series_once(spark, tables, tmp_path, monkeypatch):
+    calls, prepare = [], SE.prepare_hourly_series
+    monkeypatch.setattr(SE, "prepare_hourly_series", lambda *args: calls.append(1) or prepare(*args))
+    publishing.publish(spark, tables, f"{tmp_path}/published")
+    assert len(calls) == 1
