@@ -11,7 +11,7 @@ from loadcast.operators.hourly import SERIES_COLUMNS
 from loadcast.plans import sql_parts as S
 from loadcast.plans.cleaning import clean_incidents
 from loadcast.plans.series import prepared_series
-from loadcast.workspace import cut_lineage, materialize, run_dir
+from loadcast.workspace import materialize, run_dir
 
 INCIDENT_NUMERIC = ["travel_min", "work_min", "home_travel_min", "is_holiday", "is_weekend", "season"]
 SERIES_NUMERIC = [c for c in SERIES_COLUMNS if c not in ("series_id", "ts")]
@@ -123,8 +123,9 @@ def one_hot_categories(spark: SparkSession, tables: str) -> DataFrame:
 
 def preliminary_profile_job(spark: SparkSession, tables: str) -> DataFrame:
     """Whole profiling job; writes every profile table and returns the numeric profile."""
-    clean = cut_lineage(clean_incidents(spark, tables))
-    prepared = cut_lineage(prepared_series(spark, tables))
+    # As Parquet each is computed once, and every profile reads only its own columns.
+    clean = materialize(clean_incidents(spark, tables), "profiled_incidents")
+    prepared = materialize(prepared_series(spark, tables), "profiled_series")
     out = run_dir(spark, "preliminary_profile")
     profiled = P.in_profiled_period(clean)
     P.count_by(profiled).write.mode("overwrite").parquet(f"{out}/incidents_by_region")

@@ -52,3 +52,12 @@ def test_publishing_prepares_series_once(spark, tables, tmp_path, monkeypatch):
     monkeypatch.setattr(SE, "prepare_hourly_series", lambda *args: calls.append(1) or prepare(*args))
     publishing.publish(spark, tables, f"{tmp_path}/published")
     assert len(calls) == 1
+
+
+def test_profiling_computes_its_inputs_once(spark, tables, monkeypatch):
+    # A checkpoint computes its rows twice, which only suits small tables.
+    kept, kind = [], type(spark.range(1))
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda df, *args, **named: kept.append(df.columns) or checkpoint(df, *args, **named))
+    assert profiling.preliminary_profile_job(spark, tables).count() > 0
+    assert not [c for c in kept if "created_at" in c or "ts" in c]
