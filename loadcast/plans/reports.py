@@ -47,11 +47,13 @@ def export_file_audit(spark: SparkSession, tables: str) -> DataFrame:
     """
     raw = T.incident_tasks(spark, tables)
     values = F.struct(*[c for c in raw.columns if c != "source_file"])
-    # A digest stands for the line, so whole lines are not shuffled.
-    content = F.sha2(F.to_json(values, {"ignoreNullFields": "false"}), 256)
-    tasks = raw.groupBy("source_file", "task_id").agg(F.count("*").alias("n"), F.min(content).alias("content"))
-    earlier = F.lag("content").over(Window.partitionBy("task_id").orderBy("source_file"))
-    known = tasks.withColumn("earlier", F.when(F.col("task_id").isNotNull(), earlier))
+    # Two independent 64-bit hashes stand for the line, so whole lines are not shuffled and numbers are aggregated without sorting.
+    line = F.to_json(values, {"ignoreNullFields": "false"})
+    hashed = raw.select("source_file", "task_id", line.alias("line")).select("source_file", "task_id", F.xxhash64("line").alias("one"), F.xxhash64(F.lit(1), "line").alias("two"))
+    tasks = hashed.groupBy("source_file", "task_id").agg(F.count("*").alias("n"), F.min("one").alias("one"), F.min("two").alias("two"))
+    content = F.struct("one", "two")
+    earlier = F.lag(content).over(Window.partitionBy("task_id").orderBy("source_file"))
+    known = tasks.select("source_file", "task_id", "n", content.alias("content"), F.when(F.col("task_id").isNotNull(), earlier).alias("earlier"))
     return (known.groupBy("source_file")
             .agg(F.sum("n").alias("n_lines"), F.count("task_id").alias("n_tasks"), F.count("earlier").alias("n_seen_before"),
                  F.count_if(F.col("earlier") != F.col("content")).alias("n_changed"))

@@ -38,6 +38,12 @@ def test_interpolation_sorts_once_in_each_direction(spark):
     assert plan(SE.interpolate_linear(df, ["a", "b", "c"])).count("Sort [") == 2
 
 
+def test_file_audit_aggregates_without_sorting(spark, tables):
+    audit = reports.export_file_audit(spark, tables)
+    assert "SortAggregate" not in plan(audit)
+    assert sorted(map(tuple, audit.collect())) == [("a.csv", 1, 1, 0, 0, 0), ("b.csv", 2, 2, 0, 1, 0), ("c.csv", 2, 1, 1, 1, 1)]
+
+
 def test_latest_forecasts_take_one_shuffle(spark, tmp_path):
     store = ForecastStore(spark, str(tmp_path / "runs"))
     runs = [("m", "s", "work_min", T0 + dt.timedelta(days=d), T0 + dt.timedelta(days=2), y) for d, y in ((1, None), (0, 5.0))]
