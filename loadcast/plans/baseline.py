@@ -169,7 +169,7 @@ def baseline_backtest_job(spark: SparkSession, tables: str) -> DataFrame:
 
 
 WORKLOAD_OUTLOOK_JOB_SQL = "WITH " + HOLDOUT_CTE + """,
-ahead AS (SELECT series_id, metric, unnest(generate_series(max(ts) + INTERVAL 1 HOUR, max(ts) + INTERVAL 96 HOUR, INTERVAL 1 HOUR)) AS ts FROM long GROUP BY ALL),
+ahead AS (SELECT series_id, metric, unnest(generate_series(max(ts) + INTERVAL 1 HOUR, max(ts) + INTERVAL 96 HOUR, INTERVAL 1 HOUR)) AS ts FROM long GROUP BY series_id, metric),
 recorded AS (
   SELECT series_id, metric, hour(ts) AS slot, y, row_number() OVER (PARTITION BY series_id, metric, hour(ts) ORDER BY ts DESC) AS recency FROM long),
 means AS (SELECT series_id, metric, slot, avg(y) AS yhat FROM recorded WHERE recency <= 72 GROUP BY ALL),
