@@ -9,7 +9,7 @@ is given, the parts into which it splits each line take the place of lines.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadcast.llm.shingles import mixed, powers, prefix_hashes, range_hashes, word_hashes
-from loadcast.llm.text_batches import slices
+from loadcast.llm.text_batches import HASHED_BYTES, slices
+from loadcast.operators.joins import broadcast_if_small
 from loadcast.workspace import materialize
 
 PLACE = ["doc", "version", "at"]
@@ -57,48 +58,67 @@ class HashedLines:
         return self.of(self.starts, self.ends), mixed(range_hashes(self._again, self.starts, self.ends))
 
 
-def described_lines(docs: DataFrame, keys: Callable[[list[str], HashedLines], np.ndarray], cut: str | None = None) -> DataFrame:
-    """A row for each line that is not blank: place, words, two digests and its keys.
+def _hashed(batches: Iterator[pa.RecordBatch], cut: str | None) -> Iterator[tuple]:
+    """For each slice of texts: the slice, its lines that are not blank (row, number and text of each) and their hashes."""
+    for batch in slices(batches, size=HASHED_BYTES):
+        places = [(row, at, line) for row, text in enumerate(batch.column("text").to_pylist()) for at, line in _numbered(text or "", cut) if line.encode().strip()]
+        if places:
+            row, at, flat = zip(*places)
+            yield batch, row, at, flat, HashedLines(flat)
+
+
+def line_keys(docs: DataFrame, keys: Callable[[HashedLines], tuple[np.ndarray, np.ndarray]], cut: str | None = None) -> DataFrame:
+    """key and one (the first digest of its line) for all that ``keys`` finds: numbers of lines, and a key of each."""
+    def emit(batches):
+        for *_, lines in _hashed(batches, cut):
+            line, key = keys(lines)
+            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(lines.digests()[0].view(np.int64)[line])], ["key", "one"])
+
+    return docs.select("text").mapInArrow(emit, "key long, one long")
+
+
+def described_lines(docs: DataFrame, keys: Callable[[list[str], HashedLines], np.ndarray] | None = None, cut: str | None = None) -> DataFrame:
+    """A row for each line that is not blank: place, words, two digests and its keys, or its text (line) without ``keys``.
 
     Lines that differ only in the case of A-Z and in white space have equal digests.
     """
     def describe(batches):
-        for batch in slices(batches):
-            places = [(row, at, line) for row, text in enumerate(batch.column("text").to_pylist()) for at, line in _numbered(text or "", cut) if line.encode().strip()]
-            if not places:
-                continue
-            row, at, flat = zip(*places)
-            lines = HashedLines(flat)
+        for batch, row, at, flat, lines in _hashed(batches, cut):
             one, two = lines.digests()
-            found = keys(flat, lines).view(np.int64)
-            listed = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.reshape(-1)))
+            if keys is None:
+                last = pa.array(flat, pa.string())
+            else:
+                found = keys(flat, lines).view(np.int64)
+                last = pa.ListArray.from_arrays(pa.array(np.arange(len(found) + 1, dtype=np.int32) * found.shape[1]), pa.array(found.reshape(-1)))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc").take(pa.array(row)), batch.column("version").take(pa.array(row)), pa.array(at, pa.int64()),
-                 pa.array(lines.ends - lines.starts, pa.int32()), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), listed],
-                [*PLACE, "words", "one", "two", "keys"])
+                 pa.array(lines.ends - lines.starts, pa.int32()), pa.array(one.view(np.int64)), pa.array(two.view(np.int64)), last],
+                [*PLACE, "words", "one", "two", name])
 
+    name, kind = ("line", "string") if keys is None else ("keys", "array<long>")
     return docs.select(*_document_key(), "text").mapInArrow(
-        describe, "doc long, version long, at long, words int, one long, two long, keys array<long>")
+        describe, f"doc long, version long, at long, words int, one long, two long, {name} {kind}")
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """A row for each different line: node, the first place, how many places, words and keys.
+    """A row for each different line: node, the first place, how many places, words, and keys or line.
 
     Nodes are numbered in the order of first places, so the smaller of two stands earlier.
     """
+    last = lines.columns[-1]
     classes = lines.groupBy("one", "two").agg(F.min(F.struct(*PLACE)).alias("first"), F.count("*").alias("places"),
-                                              F.first("words").alias("words"), F.first("keys").alias("keys"))
+                                              F.first("words").alias("words"), F.first(last).alias(last))
     return materialize(classes.orderBy("first").withColumn("node", F.monotonically_increasing_id()), "lines")
 
 
-def line_texts(docs: DataFrame, classes: DataFrame, cut: str | None = None) -> DataFrame:
+def line_texts(docs: DataFrame, classes: DataFrame) -> DataFrame:
     """node and line (its text at the first place) for some rows of ``distinct_lines``."""
     wanted = classes.select("first.*", "node").groupBy("doc", "version").agg(F.collect_list(F.struct("at", "node")).alias("wanted"))
 
     def pick(batches):
         for batch in slices(batches):
             rows = [(place["node"], lines[place["at"]]) for text, wanted in zip(batch.column("text").to_pylist(), batch.column("wanted").to_pylist())
-                    for lines in [dict(_numbered(text, cut))] for place in wanted]
+                    for lines in [text.split("\n")] for place in wanted]
             yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.string())], ["node", "line"])
 
     # Equal rows hold the same lines; one of them is enough.
@@ -106,13 +126,16 @@ def line_texts(docs: DataFrame, classes: DataFrame, cut: str | None = None) -> D
     return texts.dropDuplicates(["node"])
 
 
-def without_lines(docs: DataFrame, removed: DataFrame, cut: str | None = None) -> DataFrame:
+def without_lines(docs: DataFrame, removed: DataFrame, cut: str | None = None, few: int = 0) -> DataFrame:
     """``docs`` with the lines at the places ``removed`` left out of text, n_lines before that, and n_removed.
 
     A line goes with its last part, and n_removed counts whole lines.  Columns of
     these names are replaced; other columns stay.  A null text stays null and has no lines.
+    If at most ``few`` documents lose lines, the places go to all tasks and the texts are not shuffled.
     """
     gone = removed.groupBy("doc", "version").agg(F.collect_set("at").alias("_gone"))
+    if few:
+        gone = broadcast_if_small(materialize(gone, "removed_lines"), few)
     kept = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     keyed = docs.select(*kept, *[c.alias(f"_{n}") for c, n in zip(_document_key(), PLACE)])
     joined = keyed.join(gone.withColumnsRenamed({"doc": "_doc", "version": "_version"}), ["_doc", "_version"], "left")

@@ -1,7 +1,7 @@
 """Removing paragraphs that nearly repeat an earlier paragraph of the corpus.
 
-Paragraphs get MinHash signatures cut into bands, as long as the wanted recall
-allows.  Paragraphs that share a band are compared on their full shingle sets,
+Paragraphs that share one of their lowest shingles with another get MinHash
+signatures cut into bands, as long as the wanted recall allows.  Those that share a band are compared on their full shingle sets,
 and of each connected component only the earliest paragraph stays.  Then the
 same is done with the sentences of what is left, so that a passage copied into
 another paragraph is found too.
@@ -11,18 +11,21 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadcast.llm.components import connected_components
-from loadcast.llm.lines import PLACE, HashedLines, described_lines, distinct_lines, line_texts, without_lines
+from loadcast.llm.lines import PLACE, described_lines, distinct_lines, line_keys, without_lines
 from loadcast.llm.set_links import confirmed_links, key_groups
-from loadcast.llm.shingles import BASE, mixed, shingle_sets
+from loadcast.llm.shingles import BASE, lowest_shingles, mixed, shingle_sets
+from loadcast.operators.joins import broadcast_if_small
 from loadcast.session import ship_package
 from loadcast.sources.tables import read_table
 from loadcast.workspace import materialize
 
 
+#: So many ids of lines, or documents with their removed lines, are sent to all tasks; with more, the texts are shuffled.
+FEW_LINES, FEW_DOCUMENTS = 1_000_000, 300_000
 #: Between sentences, where one of five words or more begins; shorter ones belong to the sentence before.
 SENTENCE = r"(?<=[.!?…] )(?=(?:[^ .!?…]+ ){4}[^ ])"
 
@@ -68,14 +71,31 @@ def drop_repeated_paragraphs(docs: DataFrame, words: int = 5, percent: int = 80)
                         F.col("_lines").alias("n_lines"), (F.col("_removed") + F.col("n_removed")).alias("n_removed"))
 
 
-def _without_copies(docs: DataFrame, words: int, percent: int, cut: str | None = None) -> DataFrame:
-    """``docs`` without lines, or the parts into which ``cut`` splits them, that are near copies of earlier ones."""
-    bands, rows = tuned_bands(percent / 100)
-    lines = materialize(described_lines(docs, lambda texts, _: band_keys(shingle_sets(texts, words), bands, rows), cut), "paragraphs")
+def _possible_copies(docs: DataFrame, words: int, percent: int, cut: str | None) -> DataFrame:
+    """The lines or parts, with their text, that share one of their lowest shingles with another.
+
+    Equal and linked ones all do, and most others don't, so only a part of the text is kept for the search.
+    """
+    keys = line_keys(docs, lambda lines: lowest_shingles(lines.words, lines.starts, lines.ends, words, percent), cut)
+    sharing = keys.withColumn("n", F.count("*").over(Window.partitionBy("key"))).where("n > 1").select("one").distinct()
+    lines = described_lines(docs, cut=cut)
     if cut is not None:
         lines = lines.where(F.col("words") >= words)
+    found = lines.join(broadcast_if_small(materialize(sharing, "sharing_lines"), FEW_LINES), "one")
+    return materialize(found.select(lines.columns), "possible_copies")
+
+
+def _without_copies(docs: DataFrame, words: int, percent: int, cut: str | None = None) -> DataFrame:
+    """``docs`` without lines, or the parts into which ``cut`` splits them, that are near copies of earlier ones."""
+    lines = _possible_copies(docs, words, percent, cut)
     classes = distinct_lines(lines)
-    groups = key_groups(classes.where(F.col("words") >= words).select("node", F.explode("keys").alias("key")))
+    bands, rows = tuned_bands(percent / 100)
+
+    def keys(batches):
+        for batch in batches:
+            if batch.num_rows:
+                found = band_keys(shingle_sets(batch.column("line").to_pylist(), words), bands, rows).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(found.reshape(-1)), pa.array(np.repeat(batch.column("node").to_numpy(), bands))], ["key", "node"])
 
     def sets(batches):
         for batch in batches:
@@ -83,15 +103,16 @@ def _without_copies(docs: DataFrame, words: int, percent: int, cut: str | None =
             yield pa.RecordBatch.from_arrays([batch.column("node"), batch.column("component"), pa.array([s.tobytes() for s in found], pa.binary())],
                                              ["node", "component", "shingles"])
 
-    members = groups.join(classes, "node")
-    full = line_texts(docs, members, cut).join(groups, "node").select("node", "component", "line").mapInArrow(sets, "node long, component long, shingles binary")
+    long = classes.where(F.col("words") >= words).select("node", "words", "line")
+    members = long.join(broadcast_if_small(key_groups(long.select("node", "line").mapInArrow(keys, "key long, node long")), FEW_LINES), "node")
+    full = members.select("node", "component", "line").mapInArrow(sets, "node long, component long, shingles binary")
     links = confirmed_links(full, members.select("node", "component", F.col("words").alias("n_shingles")), percent)
     joined = classes.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
     # Nodes are in order of place, so a component is named after its earliest paragraph.
     earliest = classes.select(F.col("node").alias("component"), F.col("first").alias("earliest"))
     repeated = joined.where("places > 1 or component <> node").join(earliest, "component").select("one", "two", "earliest")
     removed = lines.join(repeated, ["one", "two"]).where(F.struct(*PLACE) != F.col("earliest"))
-    return without_lines(docs, removed.select(*PLACE), cut)
+    return without_lines(docs, removed.select(*PLACE), cut, few=FEW_DOCUMENTS)
 
 
 def documents_without_repeated_paragraphs(spark: SparkSession, tables: str) -> DataFrame:

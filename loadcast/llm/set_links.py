@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadcast.llm.components import connected_components
@@ -18,9 +18,10 @@ def key_groups(keyed: DataFrame) -> DataFrame:
     """node and component for the nodes of ``keyed`` (key, node) that share keys, directly or through others.
 
     Every member is tied to the first one under its key, which makes as many links as members.
+    The keys are shuffled once.
     """
-    hubs = keyed.groupBy("key").agg(F.min("node").alias("b"), F.max("node").alias("last")).where("b < last").select("key", "b")
-    return connected_components(keyed.join(hubs, "key").select(F.col("node").alias("a"), "b"))
+    first = F.min("node").over(Window.partitionBy("key"))
+    return connected_components(keyed.select(F.col("node").alias("a"), first.alias("b")).where("a <> b"))
 
 
 def confirmed_links(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:

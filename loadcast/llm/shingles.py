@@ -73,6 +73,32 @@ def shingle_sets(texts: list[str | None], words: int) -> list[np.ndarray]:
     return out
 
 
+def lowest_shingles(word: np.ndarray, starts: np.ndarray, ends: np.ndarray, words: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """So many of each text's lowest shingles that linked texts have one in common, and the text of each.
+
+    Of two sets with a Jaccard similarity of ``percent`` or more, each lacks at
+    most the rest of the other, so the lowest shingle of both comes after no more than that.
+    ``word`` has the word hashes of all texts, ``starts`` and ``ends`` where each text's begin and end.
+    """
+    size, gram = ends - starts, word.copy()
+    for n in range(1, min(words, len(word))):
+        short = starts[(size > 0) & (size <= n)]
+        whole = gram[short]
+        gram[:-n] = mixed(gram[:-n] * BASE + word[n:])
+        gram[short] = whole
+    count = np.where(size >= words, size - words + 1, np.minimum(size, 1))
+    text = np.repeat(np.arange(len(size)), count)
+    found = gram[np.arange(len(text)) + np.repeat(starts - np.cumsum(count) + count, count)]
+    found = found[np.lexsort((found, text))]
+    new = np.ones(len(text), bool)
+    new[1:] = (found[1:] != found[:-1]) | (text[1:] != text[:-1])
+    text, found = text[new], found[new]
+    distinct = np.bincount(text, minlength=len(size))
+    rank = np.arange(len(text)) - (np.cumsum(distinct) - distinct)[text]
+    low = rank <= distinct[text] * (100 - percent) // 100
+    return text[low], found[low]
+
+
 def linked_groups(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the position of the first set of its group.
 

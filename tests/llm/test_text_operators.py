@@ -4,13 +4,17 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from loadcast.llm import (document_fingerprints, language, line_dedup, merge_tokens, near_documents, packing, paragraphs,
                           repeated_bytes, surrogates)
+from loadcast.llm.lines import HashedLines
+from loadcast.llm.shingles import lowest_shingles, shingle_sets
 
 
 def invented_documents():
@@ -282,3 +286,26 @@ def test_near_fingerprints_find_texts_with_edited_words(spark):
     lambda d: language.predict_language(d, language.fit_language_model(d.withColumn("lang", F.lit("en"))))])
 def test_empty_tables_give_no_rows(docs, operator):
     assert operator(docs.where("doc_id < 0")).count() == 0
+
+
+def test_linked_sets_share_one_of_their_lowest_shingles():
+    rnd = random.Random(4)
+    texts = ["", "one", "One two", "one  two"]
+    for _ in range(40):
+        words = [rnd.choice("abcdefgh") + str(rnd.randrange(40)) for _ in range(rnd.randrange(1, 60))]
+        texts += [" ".join(words), " ".join([*words, "more"]), " ".join(words[1:])]
+    hashed, sets = HashedLines(texts), shingle_sets(texts, 5)
+    text, found = lowest_shingles(hashed.words, hashed.starts, hashed.ends, 5, 80)
+    lowest = [set(found[text == k].tolist()) for k in range(len(texts))]
+    assert all(low == set(s[:len(s) * 20 // 100 + 1].tolist()) for low, s in zip(lowest, sets))
+    full = [set(s.tolist()) for s in sets]
+    linked = [(a, b) for b in range(len(full)) for a in range(b) if full[b] and 100 * len(full[a] & full[b]) >= 80 * len(full[a] | full[b])]
+    assert len(linked) > 40 and all(lowest[a] & lowest[b] for a, b in linked)
+
+
+def test_paragraph_search_keeps_only_text_that_may_repeat(spark):
+    rnd = random.Random(5)
+    line = lambda: " ".join("".join(rnd.choices("abdeiklmnorst", k=6)) for _ in range(20))
+    copied = line()
+    docs = spark.createDataFrame([(k, f"{line()}\n{copied if k in (3, 7) else line()}") for k in range(30)], "doc_id long, text string")
+    assert [r["line"] for r in paragraphs._possible_copies(docs, 5, 80, None).collect()] == [copied, copied]
