@@ -21,7 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from loadcast.llm.text_batches import slices
+from loadcast.llm.text_batches import SLICE_BYTES, slices
 from loadcast.session import ship_package
 from loadcast.sources.tables import read_table
 from loadcast.workspace import materialize
@@ -72,14 +72,17 @@ class WordTokens:
         for apart in (r"([a-z])([!-&(-/:-@\[-`{-~])", r"([!-&(-/:-@\[-`{-~])([a-z])"):
             simple = pc.replace_substring_regex(simple, apart, r"\1 \2")
         words = pc.ascii_split_whitespace(pc.if_else(pc.match_substring(texts, "<|"), texts, simple))
+        del texts, simple
         listed = words.flatten().dictionary_encode()
         found = self._ids(listed.dictionary.to_pylist())
         flat, size = np.frombuffer(b"".join(found), np.uint32), np.array([len(ids) // 4 for ids in found], np.int64)
         word = listed.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(size[word])])
         start = (np.cumsum(size) - size)[word]
-        ids = flat[np.arange(ends[-1]) + np.repeat(start - ends[:-1], size[word])]
-        return ids, ends[np.cumsum(pc.list_value_length(words).to_numpy())]
+        # One index of 32 bits per token, as a task holds these beside its texts.
+        at = np.repeat((start - ends[:-1]).astype(np.int32), size[word])
+        at += np.arange(ends[-1], dtype=np.int32)
+        return flat[at], ends[np.cumsum(pc.list_value_length(words).to_numpy())]
 
 
 @lru_cache(maxsize=1)
@@ -98,9 +101,9 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQ
 
     def tokenize(batches):
         tokens = _word_tokens(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], tokenizer_file))
-        for batch in slices(batches):
+        for batch in slices(batches, size=SLICE_BYTES // 2):
             ids, ends = tokens.of(batch.column("text"))
-            ids = np.insert(ids, ends, end_id).astype("<u4")
+            ids = np.insert(ids, ends, end_id).astype("<u4", copy=False)
             length = np.diff(ends, prepend=0) + 1
             first = np.cumsum(length) - length
             pieces = -(-length // max_tokens)
@@ -108,7 +111,7 @@ def tokenized_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int = SEQ
             piece = np.arange(len(row)) - np.repeat(np.cumsum(pieces) - pieces, pieces)
             start = piece * max_tokens
             size = np.minimum(length[row] - start, max_tokens)
-            data = memoryview(ids.tobytes())
+            data = memoryview(ids).cast("B")
             checks = [zlib.crc32(data[4 * at:4 * (at + n)]) for at, n in zip((first[row] + start).tolist(), size.tolist())]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()).take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(start), pa.array(size), pa.array(checks, pa.int64())],

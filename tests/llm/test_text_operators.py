@@ -309,3 +309,14 @@ def test_paragraph_search_keeps_only_text_that_may_repeat(spark):
     copied = line()
     docs = spark.createDataFrame([(k, f"{line()}\n{copied if k in (3, 7) else line()}") for k in range(30)], "doc_id long, text string")
     assert [r["line"] for r in paragraphs._possible_copies(docs, 5, 80, None).collect()] == [copied, copied]
+
+
+def test_tokens_of_a_slice_take_little_memory():
+    tokens = packing.WordTokens(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = pa.array(["some words that come again and again " * 40_000])
+    count = len(tokens.of(text)[0])
+    tracemalloc.start()
+    tokens.of(text)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * count
