@@ -16,6 +16,19 @@ def exact_quantile(df: DataFrame, column: str, q: float) -> tuple[int, float | N
     return (0, None) if found is None else (found["n"], found["quantile"])
 
 
+def value_at(df: DataFrame, column: str, position: float) -> float | None:
+    """The value at ``position`` (from 0) among the sorted non-null values, interpolated between its two neighbours.
+
+    With the position less the number of values known to be lower, a slice of
+    a column gives the quantile of the whole.
+    """
+    values = df.select(F.lit(0).alias("g"), F.col(column).cast("double").alias("value")).where(F.col("value").isNotNull())
+    last = values.count() - 1
+    if last < 0:
+        return None
+    return group_quantiles(values, ["g"], [min(1.0, position / last) if last else 0.0], position=position).first()["quantile"]
+
+
 def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000) -> DataFrame:
     """One row ``(n_values, threshold)`` from a mergeable sketch.
 
@@ -28,12 +41,13 @@ def approx_quantile(df: DataFrame, column: str, q: float, accuracy: int = 10_000
 
 
 def group_quantiles(values: DataFrame, keys: list[str], probs: list[float], value: str = "value",
-                    accuracy: int = 100_000, with_count: bool = False) -> DataFrame:
+                    accuracy: int = 100_000, with_count: bool = False, position: float | None = None) -> DataFrame:
     """Exact linearly interpolated quantiles of ``value`` for every group of ``keys``.
 
     Returns ``(*keys, q, quantile)``, and n if asked for, with the value at
     position ``(n - 1) * q`` of each group's sorted non-null values, as Spark's
-    ``percentile`` does, but without holding any group in one task:
+    ``percentile`` does, but without holding any group in one task.  A given
+    ``position`` is taken as it is, and ``probs`` only says roughly where it lies:
 
     1. one sketch per group gives, for each ``q``, a range of values that holds
        the lower of the two wanted ranks;
@@ -55,9 +69,9 @@ def group_quantiles(values: DataFrame, keys: list[str], probs: list[float], valu
         brackets = sketch.select("_g", "_n", "_edges", F.inline(wanted))
         if todo is not None:
             brackets = brackets.join(todo, group, "left_semi")
-        position = (F.col("_n") - 1) * F.col("q")
+        place = (F.col("_n") - 1) * F.col("q") if position is None else F.lit(float(position))
         ranges = broadcast_if_small(cut_lineage(brackets.select(
-            *group, "q", "_n", F.floor(position).cast("long").alias("_k"), (position - F.floor(position)).alias("_frac"),
+            *group, "q", "_n", F.floor(place).cast("long").alias("_k"), (place - F.floor(place)).alias("_frac"),
             F.when(F.col("q") > margin, F.element_at("_edges", F.col("_qi") + 1)).otherwise(float("-inf")).alias("_lo"),
             F.when(F.col("q") + margin < 1, F.element_at("_edges", F.col("_qi") + len(probs) + 1)).otherwise(float("inf")).alias("_hi"))), 200_000)
         side = F.when(F.col("_v") < F.col("_lo"), -1).when(F.col("_v") > F.col("_hi"), 1).otherwise(0)
